@@ -59,7 +59,11 @@ def normalize_stop_words(words) -> tuple[str, ...]:
 
 TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("cls", T.StringType())])
 TOKENS = T.ArrayType(TOKEN)
-_EMPTY = F.array().cast(TOKENS)
+
+
+def _empty() -> Column:
+    return F.array().cast(TOKENS)
+
 
 # A chunk is a digit run joined to letters or digits by '/' or '.', or a run
 # of letters and digits joined by single hyphens. Everything else separates.
@@ -78,7 +82,7 @@ def _letters(x: Column) -> Column:
     )
     compound = F.concat(F.array(_tok(x, "compound")), parts)
     return (
-        F.when(~has_cyrillic, _EMPTY)
+        F.when(~has_cyrillic, _empty())
         .when(x.contains("-"), compound)
         .otherwise(F.array(_tok(x, "word")))
     )

@@ -171,16 +171,18 @@ class SearchIndex:
         return cls(docs, postings, lexeme_docs)
 
 
-CLAUSE_LEXEMES = F.expr(
-    "array_distinct(flatten(transform(filter(c.groups, g -> NOT g.negated), g -> transform(g.terms, t -> t.lexeme))))"
-)
+def clause_lexemes() -> Column:
+    """Distinct lexemes a clause requires: every term of its groups that are not negated."""
+    return F.expr(
+        "array_distinct(flatten(transform(filter(c.groups, g -> NOT g.negated), g -> transform(g.terms, t -> t.lexeme))))"
+    )
 
 
 def match(index: SearchIndex, plans: DataFrame, key: str = "text") -> DataFrame:
     """Matching ``(key, doc_id)`` pairs with ``fts`` and ``qlex``; each pair once."""
     clauses = plans.select(key, positive_lexemes().alias("qlex"), F.explode("clauses").alias("c")).select(
         key, "qlex", F.col("c.clause").alias("clause"), F.col("c.groups").alias("groups"),
-        CLAUSE_LEXEMES.alias("clex"),
+        clause_lexemes().alias("clex"),
     )
     positive = clauses.where(F.size("clex") > 0)
     exclusions_only = clauses.where(F.size("clex") == 0)
@@ -214,10 +216,12 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text") -> DataFrame:
     return checked.unionByName(every).dropDuplicates([key, "doc_id"])
 
 
-ORDER = [
-    F.col("rank").asc_nulls_last(), F.col("nlex").asc(), F.col("objectid").asc(),
-    F.col("hier_id").asc_nulls_last(),
-]
+def result_order() -> list[Column]:
+    """Best first: tightest relevance, shortest document, then stable ids."""
+    return [
+        F.col("rank").asc_nulls_last(), F.col("nlex").asc(), F.col("objectid").asc(),
+        F.col("hier_id").asc_nulls_last(),
+    ]
 
 
 def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | None = None) -> DataFrame:
@@ -229,7 +233,7 @@ def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | Non
     """
     m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
     full = m.join(index.docs.drop("fts"), "doc_id").join(index.docs.select("doc_id", "fts"), "doc_id")
-    w = Window.partitionBy(key).orderBy(*ORDER)
+    w = Window.partitionBy(key).orderBy(*result_order())
     out = full.withColumn("pos", F.row_number().over(w).cast("int"))
     if k is not None:
         out = out.where(F.col("pos") <= k)
