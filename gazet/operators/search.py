@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from gazet.functions.text import DEFAULT_CLASSES
 from gazet.operators.analysis import stemmed_token_rows
+from gazet.session import checkpoint_root
 
 NEG = "\u0001"
 GROUP_PATTERN = NEG + r'?(?:"[^"]*"?|[^\s"' + NEG + r"]+)"
@@ -165,6 +166,7 @@ class SearchIndex:
             F.size("fts").alias("nlex"),
         )
         if materialize:
+            checkpoint_root(documents.sparkSession)
             docs = docs.checkpoint(eager=True)
         postings = docs.select("doc_id", F.inline("fts"))
         lexeme_docs = postings.groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"))
