@@ -79,28 +79,30 @@ def _fold_fts(parts: str) -> Column:
 
 def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
                    broadcast_rows: int = BROADCAST_OBJECT_ROWS, hierarchy: DataFrame | None = None,
-                   comp: DataFrame | None = None) -> DataFrame:
+                   comp: DataFrame | None = None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per hierarchy row with a path: ``DOC_KEY`` columns and ``parts`` sorted by position.
 
     ``parts`` holds, for each path element, ``pos, label, term, geo, kind,
     level, toks, ntok`` (all NULL but ``pos`` when the element is unresolved).
-    One output row per input row, exact repeats included.
+    One output row per input row, exact repeats included. ``extra_keys``
+    carries more hierarchy columns through (a row id, for instance).
     """
+    keys = DOC_KEY + list(extra_keys)
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
-    h = h.select(*DOC_KEY)
+    h = h.select(*keys)
     if comp is None:
         comp = analysed_components(reg, stop_words, classes)
-    el = h.select(*DOC_KEY, F.posexplode_outer("path").alias("pos0", "element"))
+    el = h.select(*keys, F.posexplode_outer("path").alias("pos0", "element"))
     joined = resolve_elements(el, comp, reg, broadcast_rows)
     part = F.struct(
         (F.col("pos0") + 1).cast("int").alias("pos"), "label", "term", "geo", "kind", "level", "toks", "ntok",
     )
-    grouped = joined.groupBy(*DOC_KEY).agg(
+    grouped = joined.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.when(F.col("pos0").isNotNull(), part))).alias("parts"),
         F.count(F.lit(1)).alias("_n"),
     )
     copies = (F.col("_n") / F.greatest(F.size("path"), F.lit(1))).cast("int")
-    return grouped.select(*DOC_KEY, "parts", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")).drop("_copy")
+    return grouped.select(*keys, "parts", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")).drop("_copy")
 
 
 def document_columns(rows: DataFrame) -> DataFrame:

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from gazet.operators import ingest as I
 from gazet.operators.documents import search_documents
-from gazet.schemas import DICTIONARIES, FIRST_STAGE, SEARCH_SCHEMA, TABLES
+from gazet.schemas import ALL_TARGETS, DICTIONARIES, FIRST_STAGE, SEARCH_SCHEMA, TABLES
 from gazet.session import scratch_folder
 from gazet.sources.archive import child_elements, routed_files, scanned_records
 from gazet.sources.store import BatchTable
 from gazet.sources.tables import Registry, read_registry_files
 
-ALL_TARGETS = FIRST_STAGE + ("item_adm",)
 QUARANTINE_SCHEMA = "path string, target string, record_id string, rec_no int, reasons array<string>, attrs map<string,string>"
 
 

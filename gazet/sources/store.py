@@ -97,7 +97,9 @@ class BatchTable:
         """Write ``df`` as batch ``batch`` unless that batch is already committed."""
         if self.is_committed(batch):
             return False
-        data = f"data/{batch}-{uuid.uuid4().hex[:8]}"
+        # Batches of a partitioned table sit below one base folder as values of
+        # a hidden ``_batch`` partition, so any set of them reads as one table.
+        data = f"data/_batch={batch}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -106,13 +108,20 @@ class BatchTable:
         record = {"data": data, **(meta or {})}
         return self.fs.publish(f"{self._commits}/{batch}", json.dumps(record, ensure_ascii=False))
 
-    def read(self) -> DataFrame:
-        paths = [f"{self.root}/{c['data']}" for c in self.commits().values()]
+    def read(self, batches=None) -> DataFrame:
+        """Committed batches (all of them, or only those named in ``batches``)."""
+        chosen = {b: c for b, c in self.commits().items() if batches is None or b in batches}
+        paths = [f"{self.root}/{c['data']}" for c in chosen.values()]
         if not paths:
             if self.schema is None:
                 raise ValueError(f"{self.root} has no committed batch and no schema")
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read
+        if self.partition_by:
+            reader = reader.option("basePath", f"{self.root}/data")
+            if self.schema is not None:
+                reader = reader.schema(T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.StringType())]))
+            return reader.parquet(*paths).drop("_batch")
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
