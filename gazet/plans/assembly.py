@@ -170,3 +170,45 @@ def postings_build_job(spark: SparkSession, folder: str, out: str | None = None)
     write_postings(postings, out)
     return spark.read.parquet(out)
 
+
+
+# --- statements of the same results in plain SQL (DuckDB dialect) --------------
+# Used by the test suite to check the jobs on small tables.
+
+CURRENT_ROWS_SQL = """
+    SELECT DISTINCT 'object' AS kind, objectid, id_, updatedate, name AS value, level, typename AS type_value
+    FROM addr_objects WHERE isactive AND isactual
+    UNION ALL SELECT DISTINCT 'house', objectid, id_, updatedate, housenum, NULL, CAST(housetype AS VARCHAR)
+    FROM houses WHERE isactive AND isactual
+    UNION ALL SELECT DISTINCT 'apartment', objectid, id_, updatedate, number, NULL, CAST(aparttype AS VARCHAR)
+    FROM apartments WHERE isactive AND isactual
+    UNION ALL SELECT DISTINCT 'room', objectid, id_, updatedate, number, NULL, CAST(roomtype AS VARCHAR)
+    FROM rooms WHERE isactive AND isactual
+"""
+
+CURRENT_VERSIONS_SQL = f"""
+SELECT kind, objectid, id_, updatedate, value FROM ({CURRENT_ROWS_SQL}) r
+QUALIFY row_number() OVER (PARTITION BY kind, objectid ORDER BY updatedate DESC, id_ DESC) = 1
+"""
+
+ONE_PER_KEY_SQL = """
+SELECT family, level, shortname, key_id, id_, name FROM (
+    SELECT 'addr_object_types' AS family, level, shortname, CAST(NULL AS BIGINT) AS key_id, id_, name,
+           isactive, updatedate FROM addr_object_types
+    UNION ALL SELECT 'house_types', NULL, NULL, id_, id_, name, isactive, updatedate FROM house_types
+    UNION ALL SELECT 'apartment_types', NULL, NULL, id_, id_, name, isactive, updatedate FROM apartment_types
+    UNION ALL SELECT 'room_types', NULL, NULL, id_, id_, name, isactive, updatedate FROM room_types
+) d
+QUALIFY row_number() OVER (PARTITION BY family, level, shortname, key_id
+                           ORDER BY isactive DESC, updatedate DESC, id_ DESC) = 1
+"""
+
+OBJECT_LABELS_SQL = f"""
+WITH cur AS (
+    SELECT objectid, value, level, type_value FROM ({CURRENT_ROWS_SQL}) r WHERE kind = 'object'
+    QUALIFY row_number() OVER (PARTITION BY objectid ORDER BY updatedate DESC, id_ DESC) = 1
+), types AS ({ONE_PER_KEY_SQL})
+SELECT c.objectid, lower(t.name) || ' ' || c.value AS label
+FROM cur c JOIN types t
+  ON t.family = 'addr_object_types' AND TRY_CAST(c.level AS INTEGER) = t.level AND c.type_value = t.shortname
+"""

@@ -83,3 +83,50 @@ def approx_lexeme_frequency_job(spark: SparkSession, folder: str, phi: float = 0
 def stop_word_candidates_job(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     """Lexemes common enough to be stop-list candidates."""
     return U.stop_word_candidates(U.lexeme_document_frequency(_docs(spark, folder)), threshold)
+
+
+# --- statements of the same results in plain SQL (DuckDB dialect) --------------
+# Used by the test suite to check the jobs on small tables.
+
+PATH_CONSISTENCY_SQL = """
+SELECT hier_id, objectid, reasons FROM (
+    SELECT id_ AS hier_id, objectid,
+           CASE WHEN len(path) = 0 THEN ['empty'] ELSE list_filter([
+               CASE WHEN path[-1] IS DISTINCT FROM objectid THEN 'last' END,
+               CASE WHEN (CASE WHEN len(path) >= 2 THEN path[-2] END) IS DISTINCT FROM parentobjid
+                    THEN 'parent' END,
+               CASE WHEN len(list_distinct(path)) < len(path) THEN 'repeat' END], lambda x: x IS NOT NULL)
+           END AS reasons
+    FROM adm_hierarchy WHERE path IS NOT NULL
+) WHERE len(reasons) > 0
+"""
+
+DUPLICATE_LOADS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, r.id_, r.objectid, copies FROM "
+    f"(SELECT r, count(*) AS copies FROM {t} r GROUP BY r HAVING count(*) > 1)"
+    for t in ("addr_objects", "houses", "apartments", "rooms", "adm_hierarchy")
+)
+
+
+def _descendant_counts_sql() -> str:
+    from gazet.plans.assembly import CURRENT_VERSIONS_SQL
+
+    return f"""
+WITH cur AS ({CURRENT_VERSIONS_SQL}),
+h AS (SELECT DISTINCT objectid, path FROM adm_hierarchy WHERE isactive AND path IS NOT NULL),
+pairs AS (
+    SELECT DISTINCT a.ancestor, c.kind, h.objectid
+    FROM h, LATERAL (SELECT unnest(list_distinct(list_slice(h.path, 1, len(h.path) - 1))) AS ancestor) a,
+         cur c
+    WHERE c.objectid = h.objectid AND c.kind <> 'object' AND len(h.path) > 1
+)
+SELECT o.objectid,
+       count(p.kind) FILTER (WHERE p.kind = 'house') AS houses,
+       count(p.kind) FILTER (WHERE p.kind = 'apartment') AS apartments,
+       count(p.kind) FILTER (WHERE p.kind = 'room') AS rooms
+FROM (SELECT objectid FROM cur WHERE kind = 'object') o LEFT JOIN pairs p ON p.ancestor = o.objectid
+GROUP BY o.objectid
+"""
+
+
+DESCENDANT_COUNTS_SQL = _descendant_counts_sql()

@@ -313,3 +313,10 @@ def family_union_job(spark: SparkSession, folder: str) -> DataFrame:
         part = reg.table(target).select(F.lit(TABLES[target].stored).alias("family"), *shared)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# The dictionary union in plain SQL (DuckDB dialect), used by the test suite.
+FAMILY_UNION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS family, id_, name, shortname, desc_, updatedate, startdate, enddate, isactive FROM {t}"
+    for t in ("addr_object_types", "apartment_types", "house_types", "room_types", "param_types")
+)
