@@ -222,21 +222,45 @@ def result_order() -> list[Column]:
     """Best first: tightest relevance, shortest document, then stable ids."""
     return [
         F.col("rank").asc_nulls_last(), F.col("nlex").asc(), F.col("objectid").asc(),
-        F.col("hier_id").asc_nulls_last(),
+        F.col("hier_id").asc_nulls_last(), F.col("doc_id").asc(),
     ]
 
 
+def dense_positions(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Add ``pos``, the 1-based place of each row within its ``key`` under ``order``.
+
+    A window over ``key`` would sort each key's rows in one task, and one
+    popular query may match a large share of all documents. Instead the rows
+    are sorted globally (range partitioning splits a hot key over many
+    tasks), each row's global index is its partition's offset plus its index
+    inside the partition, and ``pos`` is that index minus the key's first
+    index. The sorted rows are checkpointed so both uses see the same order.
+    """
+    checkpoint_root(df.sparkSession)
+    ranked = df.orderBy(F.col(key).asc_nulls_first(), *order).select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    ranked = ranked.checkpoint(eager=True)
+    sizes = ranked.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: prefix sums over them are cheap.
+    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
+    indexed = ranked.join(F.broadcast(offsets), "_p").withColumn(
+        "_g", F.col("_off") + F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33))
+    first = indexed.groupBy(key).agg(F.min("_g").alias("_first"))
+    return indexed.join(first, key).withColumn("pos", (F.col("_g") - F.col("_first") + 1).cast("int")).drop(
+        "_p", "_m", "_off", "_g", "_first")
+
+
 def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | None = None) -> DataFrame:
     """Ranked matches per query key: ``key, pos, doc_id, rank`` plus document columns.
 
-    With ``k`` only the first ``k`` per key are kept; the limit is applied
-    inside the window so each partition keeps its own top rows before the
-    shuffle.
+    With ``k`` only the first ``k`` per key are kept: ``row_number`` under a
+    limit is planned as a group limit, so each map task forwards at most
+    ``k`` rows per key before the shuffle. Without ``k`` every match is
+    numbered with ``dense_positions``, which never sorts a key in one task.
     """
     m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
     full = m.join(index.docs.drop("fts"), "doc_id").join(index.docs.select("doc_id", "fts"), "doc_id")
+    if k is None:
+        return dense_positions(full, key, result_order())
     w = Window.partitionBy(key).orderBy(*result_order())
-    out = full.withColumn("pos", F.row_number().over(w).cast("int"))
-    if k is not None:
-        out = out.where(F.col("pos") <= k)
-    return out
+    return full.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
