@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from gazet.functions.text import DEFAULT_CLASSES
 from gazet.operators.analysis import lexemes_of
 from gazet.operators.registry import components, is_current
+from gazet.session import checkpoint_root
 from gazet.sources.tables import Registry
 
 # Columns that decide a document; rows equal on them give equal documents.
@@ -91,7 +92,12 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
     h = h.select(*keys)
     if comp is None:
+        # Components feed both sides of the element join and the broadcast
+        # check; computing them once (and cutting their lineage) keeps the
+        # four entity tables from being scanned and grouped again per use.
         comp = analysed_components(reg, stop_words, classes)
+        checkpoint_root(comp.sparkSession)
+        comp = comp.checkpoint(eager=True)
     el = h.select(*keys, F.posexplode_outer("path").alias("pos0", "element"))
     joined = resolve_elements(el, comp, reg, broadcast_rows)
     part = F.struct(
