@@ -132,20 +132,26 @@ def search_table_build_job(spark: SparkSession, folder: str, out: str | None = N
     return read_search_table(spark, out, "flat")
 
 
+def largest_regions(hierarchy: DataFrame, n: int = 3) -> list[str]:
+    """The ``n`` region codes with the most hierarchy rows (ties by code), as a list."""
+    top = (hierarchy.where(F.col("regioncode").isNotNull()).groupBy("regioncode").count()
+           .orderBy(F.col("count").desc(), "regioncode").limit(n).collect())
+    return [r.regioncode for r in top]
+
+
 def region_partition_job(spark: SparkSession, folder: str, codes=None, out: str | None = None) -> DataFrame:
     """Documents of chosen regions, read back from the region-partitioned table.
 
-    With no ``codes`` the three smallest region codes in the hierarchy are used.
+    The codes are literal partition values, so the read lists and scans only
+    their partitions. With no ``codes`` the three largest regions are used.
     """
     out = out or scratch_folder(spark, "search-table")
     reg = Registry.from_folder(spark, folder)
     docs = search_documents(reg)
     write_search_tables(docs, out, flat=False)
+    codes = largest_regions(reg.item_adm) if codes is None else list(codes)
     stored = read_search_table(spark, out, "by_region")
-    if codes is None:
-        chosen = reg.item_adm.select("regioncode").distinct().orderBy("regioncode").limit(3)
-        return stored.join(F.broadcast(chosen), "regioncode", "left_semi").select(*docs.columns)
-    return stored.where(F.col("regioncode").isin(list(codes))).select(*docs.columns)
+    return stored.where(F.col("regioncode").isin(codes)).select(*docs.columns)
 
 
 def address_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -94,19 +94,33 @@ def relevance_rank_job(spark: SparkSession, folder: str, q: str | None = None) -
     return m.join(index.docs, "doc_id").select("objectid", "hier_id", "rank")
 
 
-def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None, codes=None) -> DataFrame:
-    """Ranked search restricted to chosen regions (default: the region with most documents)."""
+def regions_with_most_matches(index: S.SearchIndex, plans: DataFrame, n: int = 3) -> list[str]:
+    """Region codes with the most matching documents (ties by code), as a short list."""
+    m = S.match(index, plans).select("doc_id").join(index.docs.select("doc_id", "regioncode"), "doc_id")
+    top = m.groupBy("regioncode").count().orderBy(F.col("count").desc(), "regioncode").limit(n).collect()
+    return [r.regioncode for r in top]
+
+
+def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None, codes=None,
+                          out: str | None = None) -> DataFrame:
+    """Ranked search over the stored partitions of chosen regions only.
+
+    With no ``codes`` the three regions holding most matches of the query are
+    chosen, so the restricted answer is the part of the full one a regional
+    user would see.
+    """
+    from gazet.session import scratch_folder
+    from gazet.sources.store import read_search_table, write_search_tables
+
+    out = out or scratch_folder(spark, "search-table")
     reg = Registry.from_folder(spark, folder)
-    docs = search_documents(reg)
-    if codes is None:
-        chosen = (reg.item_adm.groupBy("regioncode").count()
-                  .orderBy(F.col("count").desc(), "regioncode").limit(1).select("regioncode"))
-        docs = docs.join(F.broadcast(chosen), "regioncode", "left_semi")
-    else:
-        docs = docs.where(F.col("regioncode").isin(list(codes)))
-    index = S.SearchIndex.build(docs)
+    write_search_tables(search_documents(reg), out, flat=False)
+    stored = read_search_table(spark, out, "by_region")
     plans = S.query_plans(_query(spark, folder, q, None))
-    out = S.ranked(index, plans)
+    if codes is None:
+        codes = regions_with_most_matches(S.SearchIndex.build(stored), plans)
+    docs = stored.where(F.col("regioncode").isin(list(codes)))
+    out = S.ranked(S.SearchIndex.build(docs), plans)
     return out.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
 
 
