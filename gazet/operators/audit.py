@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from gazet.operators import registry as R
 from gazet.schemas import KIND_ORDER, ENTITY_KINDS, TABLES
+from gazet.session import checkpoint_root
 from gazet.sources.tables import Registry
 
 # Tables checked for repeated loads, in the order they are reported.
@@ -130,6 +131,8 @@ def geocoder_export(docs: DataFrame) -> DataFrame:
 
 def lexeme_document_frequency(docs: DataFrame) -> DataFrame:
     """Per lexeme: documents holding it, total positions and share of all documents."""
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select("fts").checkpoint(eager=True)  # built once for both the count and the counts
     n = docs.count()
     freq = (docs.select(F.inline("fts"))
             .groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"),
@@ -195,6 +198,8 @@ def approx_lexeme_frequency(docs: DataFrame, phi: float = 0.001, error: float =
     summaries = docs.select(F.col("fts.lexeme").alias("lexemes")).mapInPandas(
         _frequent_summary(error), FREQUENT_SCHEMA)
     merged = summaries.groupBy("lexeme").agg(F.sum("count").alias("est_docs"), F.sum("n_docs").alias("n"))
+    checkpoint_root(docs.sparkSession)
+    merged = merged.checkpoint(eager=True)
     n = merged.where(F.col("lexeme").isNull()).select("n").first()
     total = (n[0] or 0) if n else 0
     return (merged.where(F.col("lexeme").isNotNull() & (F.col("est_docs") >= (phi - error) * total))

@@ -259,8 +259,11 @@ def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | Non
     numbered with ``dense_positions``, which never sorts a key in one task.
     """
     m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
-    full = m.join(index.docs.drop("fts"), "doc_id").join(index.docs.select("doc_id", "fts"), "doc_id")
+    # Order on the few columns the ranking needs; the documents join after.
+    lean = m.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
     if k is None:
-        return dense_positions(full, key, result_order())
-    w = Window.partitionBy(key).orderBy(*result_order())
-    return full.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
+        numbered = dense_positions(lean, key, result_order())
+    else:
+        w = Window.partitionBy(key).orderBy(*result_order())
+        numbered = lean.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
+    return numbered.join(index.docs.drop("nlex", "objectid", "hier_id"), "doc_id")
