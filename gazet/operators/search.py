@@ -250,19 +250,33 @@ def dense_positions(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
         "_p", "_m", "_off", "_g", "_first")
 
 
+# Largest number of matches of one query that is still numbered by a window
+# (one task sorts them); above it the global-sort numbering is used.
+WINDOW_GROUP_ROWS = 2_000_000
+
+
 def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | None = None) -> DataFrame:
     """Ranked matches per query key: ``key, pos, doc_id, rank`` plus document columns.
 
     With ``k`` only the first ``k`` per key are kept: ``row_number`` under a
     limit is planned as a group limit, so each map task forwards at most
     ``k`` rows per key before the shuffle. Without ``k`` every match is
-    numbered with ``dense_positions``, which never sorts a key in one task.
+    numbered: by a window while the largest query's matches stay within
+    ``WINDOW_GROUP_ROWS`` (measured on the checkpointed matches), else with
+    ``dense_positions``, which never sorts a key in one task.
     """
     m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
     # Order on the few columns the ranking needs; the documents join after.
     lean = m.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
     if k is None:
-        numbered = dense_positions(lean, key, result_order())
+        checkpoint_root(lean.sparkSession)
+        lean = lean.checkpoint(eager=True)
+        biggest = lean.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+        if biggest <= WINDOW_GROUP_ROWS:
+            w = Window.partitionBy(key).orderBy(*result_order())
+            numbered = lean.withColumn("pos", F.row_number().over(w).cast("int"))
+        else:
+            numbered = dense_positions(lean, key, result_order())
     else:
         w = Window.partitionBy(key).orderBy(*result_order())
         numbered = lean.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)

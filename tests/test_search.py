@@ -59,3 +59,14 @@ def test_ranked_positions_are_dense_and_ordered(spark, data_dir):
         assert [p for p, _ in mine] == list(range(1, len(mine) + 1))
         ranks = [r for _, r in mine]
         assert ranks == sorted(ranks, key=lambda x: (x is None, x))
+
+
+def test_global_sort_numbering_equals_window(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    index = S.SearchIndex.build(search_documents(Registry.from_folder(spark, folder)))
+    q = spark.createDataFrame([("ленина",), ("садовая",), ("москва",)], "text string")
+    plans = S.query_plans(q)
+    by_window = {(r.text, r.doc_id, r.pos) for r in S.ranked(index, plans).collect()}
+    monkeypatch.setattr(S, "WINDOW_GROUP_ROWS", 0)
+    by_sort = {(r.text, r.doc_id, r.pos) for r in S.ranked(index, plans).collect()}
+    assert by_sort == by_window
