@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import line_dedup
+from gazet.llm import line_dedup, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +27,12 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
         line_dedup.dropped_count(dropped).alias("n_dropped"),
         F.sha2(line_dedup.kept_lines(F.col("text"), dropped), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id of the near copies it belongs to."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return found.select(
+        F.col("doc").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
