@@ -6,16 +6,24 @@ returns one row for each document, query or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import line_dedup, simhash
+from gazet.llm import byte_bpe, line_dedup, simhash, token_counts, token_files
+from gazet.session import scratch_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of public tokenizers that TOKENIZER_DIR names; it lies on the driver."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines found in ten or more documents go everywhere; counts and a digest of what stays."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -36,3 +44,27 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
         F.col("doc").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def paragraph_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its paragraphs; a token over a line's end counts where it starts."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as spec:
+        counted = token_counts.count_tokens(table(spark, folder, "documents"), spec.read(), crossing="start")
+    return counted.select(F.col("doc").alias("doc_id"), "n_tokens", F.col("sections").cast("array<bigint>").alias("paragraph_tokens"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids to files in order of doc_id, find each by key and read it back."""
+    docs = table(spark, folder, "documents")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as spec:
+        encoded = token_files.encode_documents(docs, spec.read(), end_id=2)
+    path = scratch_folder(spark, "token-files")
+    token_files.write_shards(encoded, path, id_bytes=2)
+    places = token_files.read_shards(spark, path).checkpoint()
+    buckets = places.count() // token_files.BUCKET_KEYS + 1
+    index = token_files.build_index(places, buckets)
+    found = token_files.look_up(docs.select("doc_id"), index, buckets)
+    return (
+        found.join(places.drop("key"), ["shard", "place"]).join(F.broadcast(token_files.shard_starts(places)), "shard")
+        .select(F.col("key").alias("doc_id"), (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    )
