@@ -8,6 +8,7 @@ Each worker keeps the ids of words it has met; the library sees each word once.
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -32,6 +33,7 @@ def byte_lengths(spec: str) -> np.ndarray:
 
 class Encoder:
     def __init__(self, spec: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -52,7 +54,7 @@ class Encoder:
             for words in parts:
                 if words:
                     words[0] = " " + words[0]
-            new = list(set().union(*(p for p in parts if p)) - self.words.keys())
+            new = [w for w in set().union(*(p for p in parts if p)) if w not in self.words]
             self.words.update(zip(new, self._ids([w[1:] if w[:1] == " " else " " + w for w in new])))
             of = self.words.__getitem__
             found += [np.frombuffer(b"".join(map(of, p)) if p else self._ids([t])[0], self.kind) for t, p in zip(some, parts)]

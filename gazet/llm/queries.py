@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import byte_bpe, line_dedup, simhash, token_counts, token_files
+from gazet.llm import language, line_dedup, quality, simhash, token_counts, token_files, vector_search
 from gazet.session import scratch_folder
 
 
@@ -68,3 +68,27 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
         found.join(places.drop("key"), ["shard", "place"]).join(F.broadcast(token_files.shard_starts(places)), "shard")
         .select(F.col("key").alias("doc_id"), (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models of three quarters of the documents whose language is known."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = language.id_part(F.col("doc_id"), 4) == 2
+    found = language.identify(docs, language.learn(docs.where(~held_out)))
+    return found.select(
+        F.col("doc").alias("doc_id"), (language.id_part(F.col("doc"), 4) == 2).alias("held_out"), "lang_pred", "score", "nats", "rejected")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by its nearest labelled documents, from a sample of four fifths of the labels."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    space = quality.fit(docs, labels.where(language.id_part(F.col("doc_id"), 5) != 0))
+    return quality.score(docs, space).select(
+        F.col("doc").alias("doc_id"), (language.id_part(F.col("doc"), 5) == 0).alias("held_out"),
+        "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best partners, by inner product, of every twentieth vector among all others."""
+    found = vector_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
