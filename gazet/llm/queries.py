@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import language, line_dedup, quality, simhash, token_counts, token_files, vector_search
+from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, simhash, token_counts, token_files, vector_search
+from gazet.llm.license_notices import NOTICES
 from gazet.session import scratch_folder
 
 
@@ -92,3 +93,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best partners, by inner product, of every twentieth vector among all others."""
     found = vector_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with each benchmark item of which it holds three fifths of the words, in any order."""
+    found = decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage", "tiles")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in every document: which license, how much of the notice matches, and where it stands."""
+    found = license_scan.find_licenses(table(spark, folder, "documents"), NOTICES)
+    return found.select(F.col("doc").alias("doc_id"), F.explode("finds").alias("find")).select("doc_id", "find.*")
