@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, simhash, token_counts, token_files, vector_search
+from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, sentence_pieces, simhash, token_counts, token_files, vector_search
 from gazet.llm.license_notices import NOTICES
 from gazet.session import scratch_folder
 
@@ -105,3 +105,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in every document: which license, how much of the notice matches, and where it stands."""
     found = license_scan.find_licenses(table(spark, folder, "documents"), NOTICES)
     return found.select(F.col("doc").alias("doc_id"), F.explode("finds").alias("find")).select("doc_id", "find.*")
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and a digest of the text that they decode to."""
+    model = sentence_pieces.load(tokenizer_file("piece_bpe_32k.model"), unigram=False)
+    found = sentence_pieces.encode(table(spark, folder, "documents"), model)
+    return found.select(F.col("doc").alias("doc_id"), F.col("ids").alias("piece_ids"), F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("text_sha256"))
