@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from gazet.llm.known_words import KnownWords, lookup, windows
+from gazet.llm.rows import keep_rows
 
 # Characters of test items that one pass takes to every task.
 PART_CHARS = 16_000_000
@@ -82,13 +83,20 @@ class Benchmark:
         return found
 
 
+def _parts(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list]:
+    """Test items (``item``, ``text``) in parts of about ``PART_CHARS``; one part if there are none."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1
+    for n in range(parts):
+        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == n).orderBy("item", "text").collect()
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
     seed_words: int = 5, coverage: float = 0.6,
 ) -> DataFrame:
     """``doc``, ``item``, ``coverage`` and ``tiles`` (starts in words, lengths) of each leaked item in each document."""
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
-    doc_type, item_type = (frame.schema[c].dataType for frame, c in ((docs, id_col), (items, "item")))
+    doc_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
     schema = f"doc {doc_type.simpleString()}, item {item_type.simpleString()}, coverage double, tiles array<struct<at_doc:int,at_item:int,words:int>>"
     tile = pa.list_(pa.struct([("at_doc", pa.int32()), ("at_item", pa.int32()), ("words", pa.int32())]))
 
@@ -104,10 +112,21 @@ def find_leaks(
 
         return docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)
 
-    parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1
     found = None
-    for n in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == n).orderBy("item", "text").collect()
+    for part in _parts(benchmark, item_col, item_text_col):
         leaks = scan([r["item"] for r in part], [r["text"] for r in part])
         found = leaks if found is None else found.union(leaks)
     return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text", seed_words: int = 5, coverage: float = 0.6) -> DataFrame:
+    """The rows of ``docs`` that hold no leaked item."""
+    for part in _parts(benchmark, item_text_col, item_text_col):
+        texts = [r["text"] for r in part]
+
+        def start(texts: list[str] = texts):
+            held = Benchmark(texts, seed_words)
+            return lambda rows: np.array([not held.leaks(t or "", coverage) for t in rows], bool)
+
+        docs = keep_rows(docs, text_col, start)
+    return docs

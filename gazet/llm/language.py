@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazet.llm.rows import keep_rows
+
 UNKNOWN = "und"
 ORDER = 4
 # Hashes keep this many bits, so an array holds at most 2**20 numbers: 8 MB with its values.
@@ -232,33 +234,48 @@ class Scorer:
         return np.array([self.table[list(map(of, p))].sum(0, dtype=np.float64) if p else np.zeros(self.table.shape[1]) for p in parts])
 
 
-def identify(docs: DataFrame, models: list[Model], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc``, ``lang_pred``, ``score`` (0 to 1), ``nats`` (a letter) and ``rejected`` of every row."""
+def _judge(models: list[Model], scorer: Scorer, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, nats a letter and whether it is rejected, of each text."""
+    if not models:
+        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts)), np.ones(len(texts), bool)
     names = np.array([*(m.language for m in models), UNKNOWN], object)
     mean, deviation = (np.array([getattr(m, k) for m in models]) for k in ("mean", "deviation"))
+    nats = scorer.nats(texts)
+    letters = nats[:, -1]
+    known = letters > 0
+    each = nats[:, :-1] / np.maximum(letters, 1)[:, None]
+    best, least = each.argmin(1), each.min(1)
+    # Odds between the languages, as if a text had 64 letters at most: more don't make it surer.
+    score = 1 / np.exp((least[:, None] - each) * np.minimum(letters, 64)[:, None]).sum(1)
+    far = least > mean[best] + deviation[best] * (SLACK + SHORT_SLACK / np.sqrt(np.maximum(letters, 1)))
+    return names[np.where(known, best, -1)], np.where(known, score, 0.0), np.where(known, least, 0.0), ~known | far
 
+
+def identify(docs: DataFrame, models: list[Model], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc``, ``lang_pred``, ``score`` (0 to 1), ``nats`` (a letter) and ``rejected`` of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(models)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 some = batch.slice(at, 512)
-                nats = scorer.nats(some.column(1).to_pylist())
-                letters = nats[:, -1]
-                known = (letters > 0) & bool(models)
-                each = nats[:, :-1] / np.maximum(letters, 1)[:, None] if models else np.zeros((len(nats), 1))
-                best = each.argmin(1)
-                least = each.min(1)
-                # Odds between the languages, as if a text had 64 letters at most: more don't make it surer.
-                score = 1 / np.exp((least[:, None] - each) * np.minimum(letters, 64)[:, None]).sum(1)
-                far = least > (mean[best] + deviation[best] * (SLACK + SHORT_SLACK / np.sqrt(np.maximum(letters, 1)))) if models else True
-                yield pa.record_batch([
-                    some.column(0), pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0)),
-                    pa.array(np.where(known, least, 0.0)), pa.array(~known | far)], ["doc", "lang_pred", "score", "nats", "rejected"])
+                lang, score, nats, rejected = _judge(models, scorer, some.column(1).to_pylist())
+                yield pa.record_batch(
+                    [some.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(nats), pa.array(rejected)],
+                    ["doc", "lang_pred", "score", "nats", "rejected"])
 
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     return docs.mapInArrow(run, f"doc {docs.schema['doc'].dataType.simpleString()}, lang_pred string, score double, nats double, rejected boolean")
 
 
+def in_known_languages(docs: DataFrame, models: list[Model], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't rejected."""
+    def start():
+        scorer = Scorer(models)
+        return lambda texts: np.concatenate([~_judge(models, scorer, texts[n:n + 512])[3] for n in range(0, len(texts), 512)] or [np.zeros(0, bool)])
+
+    return keep_rows(docs, text_col, start)
+
+
 def id_part(key: Column, parts: int) -> Column:
     """A fixed part, 0 to ``parts`` - 1, of the rows by their key."""
     return F.crc32(key.cast("string").cast("binary")) % parts

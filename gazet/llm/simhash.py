@@ -111,10 +111,10 @@ def _cell_links(max_bits: int):
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct fingerprints ``print`` within ``max_bits`` bits."""
-    pairs = F.col("print").bitwiseAND(F.lit(0x5555555555555555))
+    even = F.col("print").bitwiseAND(F.lit(0x5555555555555555))
     odd = F.shiftrightunsigned("print", 1).bitwiseAND(F.lit(0x5555555555555555))
     # The count of a segment's set bits, 0 to 2, stands in the segment's own two bits.
-    grid = prints.select("print", (pairs + odd).alias("counts"))
+    grid = prints.select("print", even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1)).alias("counts"))
     groups = [sum(3 << 2 * s for s in range(32) if s % (max_bits + 3) == g) for g in range(max_bits + 3)]
     masks = [a | b | c for a, b, c in combinations(groups, 3)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]

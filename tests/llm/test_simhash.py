@@ -39,7 +39,7 @@ def test_fingerprint(text):
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
     rng = np.random.default_rng(1)
-    prints = [int(x) for x in rng.integers(0, 1 << 62, 20)]
+    prints = [int(x) for x in rng.integers(0, 1 << 64, 20, np.uint64)]
     for _ in range(60):  # chains of fingerprints that differ in up to six bits
         prints.append(prints[rng.integers(len(prints))] ^ sum({1 << int(b) for b in rng.integers(0, 64, rng.integers(1, 7))}))
     prints = sorted({p - (1 << 64) if p >> 63 else p for p in prints})
