@@ -120,18 +120,20 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     cells = grid.select("print", F.explode(F.array(*[
         F.xxhash64(F.lit(n), F.col("counts").bitwiseAND(F.lit(mask))) for n, mask in enumerate(signed)])).alias("cell"))
-    in_cell = Window.partitionBy("cell")
+    # The window deals the rows out by cell and sorts them, so a cell can be read where it lies.
+    sized = cells.withColumn("size", F.count("*").over(Window.partitionBy("cell")))
+    small = sized.where(F.col("size").between(2, BLOCK)).select("cell", "print").sortWithinPartitions("cell")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    return (
-        cells.withColumn("size", F.count("*").over(in_cell)).where("size > 1")
-        .select("print", "cell", blocks.alias("blocks"))
+    large = (
+        sized.where(F.col("size") > BLOCK).select("print", "cell", blocks.alias("blocks"))
         .select("print", "cell", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        # Of a cell of one block this is the cell; else each two blocks meet once.
+        # Each two blocks of a cell meet once.
         .select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "print")
-        .repartition("cell").sortWithinPartitions("cell", "print")
-        .mapInArrow(_cell_links(max_bits), "a long, b long").distinct()
+        .repartition("cell").sortWithinPartitions("cell")
     )
+    links = [part.mapInArrow(_cell_links(max_bits), "a long, b long") for part in (small, large)]
+    return links[0].union(links[1]).distinct()
 
 
 def near_duplicates(
