@@ -1,8 +1,9 @@
 """Whole-text encoding with a byte-level BPE file of the ``tokenizers`` library.
 
 Such a tokenizer cuts a text before each space that a non-space follows, whatever
-stands around it, so a text's ids are those of its space-separated words in a row.
-Each worker keeps the ids of words it has met; the library sees each word once.
+stands around it, so a text's ids are those of its space-separated words in a row. Words
+are cut further, as the tokenizer does it, into letters, digits and marks. Each worker
+keeps the ids of words and of such parts; the library sees each part once.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-# Words kept by a worker before it starts anew: about 150 MB.
-KEPT_WORDS = 700_000
+# The parts that a byte-level tokenizer tells apart.
+PART = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+MARKS = set(".,;:!?")
+# Words, and parts, that a worker keeps before it starts anew: about 70 MB each.
+KEPT_WORDS = 400_000
 # A space before white space or the end isn't the start of a word.
 LONE_SPACE = re.compile(r" (?=\s|$)")
 
@@ -31,6 +36,15 @@ def byte_lengths(spec: str) -> np.ndarray:
     return lengths
 
 
+def parts(word: str) -> list[str]:
+    """A word with the space before it, in parts; plain words and words with a mark behind are the most."""
+    if word.isalpha():
+        return [" " + word]
+    if word[-1:] in MARKS and word[:-1].isalpha():
+        return [" " + word[:-1], word[-1]]
+    return PART.findall(" " + word)
+
+
 class Encoder:
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
@@ -38,10 +52,21 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        if len(self.parts) > KEPT_WORDS:
+            self.parts = {}
+        # A word stands for itself and the space before it, but for a text's first word.
+        cut = [PART.findall(w[1:]) if w[:1] == " " else parts(w) for w in words]
+        new = [p for p in set().union(*cut) if p not in self.parts]
+        self.parts.update(zip(new, self._ids(new)))
+        of = self.parts.__getitem__
+        self.words.update((w, b"".join(map(of, c))) for w, c in zip(words, cut))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as 16-bit numbers where the vocabulary allows."""
         found: list[np.ndarray] = []
@@ -50,14 +75,13 @@ class Encoder:
             if len(self.words) > KEPT_WORDS:
                 self.words = {}
             # The first word has no space before it: it is kept under a key that no other word can have.
-            parts = [None if LONE_SPACE.search(t) else t.split(" ") for t in some]
-            for words in parts:
+            rows = [None if LONE_SPACE.search(t) else t.split(" ") for t in some]
+            for words in rows:
                 if words:
                     words[0] = " " + words[0]
-            new = [w for w in set().union(*(p for p in parts if p)) if w not in self.words]
-            self.words.update(zip(new, self._ids([w[1:] if w[:1] == " " else " " + w for w in new])))
+            self._learn([w for w in set().union(*(r for r in rows if r)) if w not in self.words])
             of = self.words.__getitem__
-            found += [np.frombuffer(b"".join(map(of, p)) if p else self._ids([t])[0], self.kind) for t, p in zip(some, parts)]
+            found += [np.frombuffer(b"".join(map(of, r)) if r else self._ids([t])[0], self.kind) for t, r in zip(some, rows)]
         return found
 
 

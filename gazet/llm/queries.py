@@ -57,10 +57,9 @@ def paragraph_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's ids to files in order of doc_id, find each by key and read it back."""
     docs = table(spark, folder, "documents")
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as spec:
-        encoded = token_files.encode_documents(docs, spec.read(), end_id=2)
     path = scratch_folder(spark, "token-files")
-    token_files.write_shards(encoded, path, id_bytes=2)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as spec:
+        token_files.write_shards(docs, path, spec.read(), end_id=2)
     places = token_files.read_shards(spark, path).checkpoint()
     buckets = places.count() // token_files.BUCKET_KEYS + 1
     index = token_files.build_index(places, buckets)

@@ -31,44 +31,40 @@ from gazet.llm.byte_bpe import encoder
 MARK = 0x31534449_4E4B4F54  # "TOKNIDS1"
 NO_KEY = -(1 << 63)
 # Bytes of ids after which a shard is closed, and keys of one index bucket on average.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 BUCKET_KEYS = 4096
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key`` and ``ids`` (raw numbers, the end id last) of every row."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
-        end = np.array([end_id], own.kind).tobytes()
-        for batch in batches:
-            ids = own.encode([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() + end for x in ids], pa.binary())], ["key", "ids"])
-
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_KEY))
-    return docs.select(key.alias("key"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, "key long, ids binary")
-
+def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write the ids of every row, the end id last, in ascending order of the keys to files below ``path``.
 
-def write_shards(encoded: DataFrame, path: str, id_bytes: int) -> None:
-    """Write ``encoded`` in ascending order of its keys to files below ``path``."""
-    def shard(keys: list[int], ids: list[bytes], part: int, n: int) -> pa.RecordBatch:
-        ends = np.cumsum([len(x) // id_bytes for x in ids])
-        head = np.concatenate(([MARK, id_bytes, len(keys), ends[-1]], keys, ends)).astype("<i8")
-        return pa.record_batch([pa.array([f"{part:06d}-{n:06d}"]), pa.array([head.tobytes() + b"".join(ids)], pa.binary())], ["shard", "file"])
+    The texts are dealt out by key first, so each is encoded once, where its shard is written.
+    """
+    def shard(keys: list[int], ids: list[np.ndarray], part: int, n: int) -> pa.RecordBatch:
+        ends = np.cumsum([len(x) for x in ids])
+        head = np.concatenate(([MARK, ids[0].itemsize, len(keys), ends[-1]], keys, ends)).astype("<i8")
+        file = b"".join([head.tobytes(), *(x.tobytes() for x in ids)])
+        return pa.record_batch([pa.array([f"{part:06d}-{n:06d}"]), pa.array([file], pa.binary())], ["shard", "file"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, n, size, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
+        own, part, n = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        size, keys, ids = 0, [], []
         for batch in batches:
-            for key, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                keys.append(key)
-                ids.append(own)
-                size += len(own)
+            for at in range(0, batch.num_rows, 256):
+                some = batch.slice(at, 256)
+                found = [np.append(x, x.dtype.type(end_id)) for x in own.encode([t or "" for t in some.column(1).to_pylist()])]
+                keys += some.column(0).to_pylist()
+                ids += found
+                size += sum(x.nbytes for x in found)
                 if size >= SHARD_BYTES:
                     yield shard(keys, ids, part, n)
                     n, size, keys, ids = n + 1, 0, [], []
         if keys:
             yield shard(keys, ids, part, n)
 
-    files = encoded.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, "shard string, file binary")
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_KEY))
+    dealt = docs.select(key.alias("key"), F.col(text_col).cast("string").alias("text")).repartitionByRange("key").sortWithinPartitions("key")
+    files = dealt.mapInArrow(run, "shard string, file binary")
     files.select("shard", F.col("file").cast("string")).write.partitionBy("shard").text(path)
 
 

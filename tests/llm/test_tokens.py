@@ -82,8 +82,10 @@ def test_files_read_back(spark, scratch, whole, monkeypatch):
 
 def test_unknown_repeated_and_missing_keys(spark, scratch, spec):
     docs = spark.createDataFrame([(5, "a", 1), (5, "a b", 2), (None, "c", 3)], "doc_id long, text string, key long")
-    token_files.write_shards(token_files.encode_documents(docs, spec, 2), f"{scratch}/ids", 2)
+    token_files.write_shards(docs, f"{scratch}/ids", spec, 2)
     places = token_files.read_shards(spark, f"{scratch}/ids")
     assert places.count() == 3
+    token_files.write_shards(docs.limit(0), f"{scratch}/none", spec, 2)
+    assert token_files.read_shards(spark, f"{scratch}/none").count() == 0
     keys = spark.createDataFrame([(5,), (None,), (6,), (5,)], "k long")
     assert {r.key for r in token_files.look_up(keys, token_files.build_index(places, 2), 2).collect()} == {5, token_files.NO_KEY}
