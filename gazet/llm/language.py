@@ -35,7 +35,7 @@ HASH_BITS = 20
 OPEN, CLOSE = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Distinct words that a task holds before it passes on their counts or starts its table anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 # A rejected text needs more nats a letter than the language's own by this many standard
 # deviations of a letter: some for any text, and some that fade with its length.
 SLACK, SHORT_SLACK = 1.2, 6.0
@@ -79,6 +79,15 @@ def _positions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(of)) + of * (ORDER - 1), of
 
 
+def distinct_groups(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the groups of ``ORDER`` letters that start at ``at``: the first of each kind, and each one's kind."""
+    keys = np.zeros(len(at), np.uint64)  # 64-bit hashes stand for the groups
+    for n in range(ORDER):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + points[at + n] + np.uint64(1)
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    return first, which
+
+
 def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """``lang``, ``gram``, ``n``: how often each group of ``ORDER`` letters occurs, over all texts."""
     def groups(words: Counter[str]) -> tuple[list[str], np.ndarray]:
@@ -89,13 +98,9 @@ def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         if not runs:
             return [], np.zeros(0, np.int64)
         points, (at, of) = _code_points(list(runs)), _positions(list(runs))
-        windows = np.lib.stride_tricks.sliding_window_view(points, ORDER)[at]
-        exact = np.zeros(len(at), np.uint64)  # 64-bit hashes stand for the groups while they are counted
-        for n in range(ORDER):
-            exact = exact * np.uint64(0x9E3779B97F4A7C15) + windows[:, n] + np.uint64(1)
-        _, first, which = np.unique(exact, return_index=True, return_inverse=True)
+        first, which = distinct_groups(points, at)
         weight = np.fromiter(runs.values(), np.int64, len(runs))[of]
-        text = windows[first].astype("<u4").tobytes().decode("utf-32-le")
+        text = np.lib.stride_tricks.sliding_window_view(points, ORDER)[at[first]].astype("<u4").tobytes().decode("utf-32-le")
         return [text[n:n + ORDER] for n in range(0, len(text), ORDER)], np.bincount(which, weight).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +222,10 @@ class Scorer:
         if flat:
             points, (at, of) = _code_points(flat), _positions(flat)
             word = np.repeat(np.arange(len(words)), [len(own) for own in runs])[of]
+            # Words are many, groups of letters few: each group is looked up once.
+            first, which = distinct_groups(points, at)
             for n, model in enumerate(self.models):
-                rows[:, n] = np.bincount(word, letter_nats(model, points, at), len(words))
+                rows[:, n] = np.bincount(word, letter_nats(model, points, at[first])[which], len(words))
             rows[:, -1] = np.bincount(word, minlength=len(words))
         self.index.update(zip(words, range(len(self.table), len(self.table) + len(words))))
         self.table = np.concatenate((self.table, rows))

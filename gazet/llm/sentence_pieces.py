@@ -32,7 +32,7 @@ SPACE = "▁"
 WORD = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 LONGEST = 60
 # Documents that are encoded together, on average, and words that a task holds while it looks for distinct ones.
-BLOCK, KEPT_WORDS = 4096, 500_000
+BLOCK, KEPT_WORDS = 4096, 250_000
 
 
 @dataclass(frozen=True)
