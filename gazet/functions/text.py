@@ -65,9 +65,10 @@ def _empty() -> Column:
     return F.array().cast(TOKENS)
 
 
-# A chunk is a digit run joined to letters or digits by '/' or '.', or a run
-# of letters and digits joined by single hyphens. Everything else separates.
-CHUNK = r"\p{N}+(?:[/.][\p{L}\p{N}]+)+|[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*"
+# A chunk is digit runs joined by '/' or '.' (letters may follow the digits, as in
+# 12/3а, but '5.кв' is a number and a word), or a run of letters and digits joined by single hyphens. Everything else separates.
+JOINED_DIGITS = r"\p{N}+(?:[/.]\p{N}[\p{L}\p{N}]*)+"
+CHUNK = JOINED_DIGITS + r"|[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*"
 
 
 def _tok(x: Column, cls: str) -> Column:
@@ -93,7 +94,7 @@ def _chunk_tokens(c: Column) -> Column:
     signed = F.transform(F.regexp_extract_all(c, F.lit(r"-[0-9]+"), 0), lambda s: _tok(s, "int"))
     head_tokens = F.when(head.rlike("^[0-9]+$"), F.array(_tok(head, "uint"))).otherwise(_letters(head))
     return (
-        F.when(c.rlike(r"^\p{N}+(?:[/.][\p{L}\p{N}]+)+$"), F.array(_tok(c, "file")))
+        F.when(c.rlike(f"^{JOINED_DIGITS}$"), F.array(_tok(c, "file")))
         .when(c.rlike(r"^\p{L}+(?:-\p{L}+)*$"), _letters(c))
         .when(c.rlike("^[0-9]+$"), F.array(_tok(c, "uint")))
         .when(c.rlike(r"^(?:\p{L}+(?:-\p{L}+)*|[0-9]+)(?:-[0-9]+)+$"), F.concat(head_tokens, signed))

@@ -14,11 +14,9 @@ used. Exact repeated hierarchy rows are grouped together and re-expanded, so
 every input row still yields one document.
 
 Skew: every path of a region starts with the region's id, so the element join
-has a few very hot keys, all of them address objects. When the current
-objects are few enough (a bound taken from the object table itself), their
-components are broadcast and the hot keys never shuffle; the remaining
-elements (houses, flats, rooms) shuffle with bounded fan-in. Otherwise the
-join relies on adaptive skew-join splitting.
+has a few very hot keys. Each meets one row of components, so adaptive execution
+may split a hot key's elements over many tasks, or send the components to every
+task where they turn out small.
 """
 
 from __future__ import annotations
@@ -28,13 +26,12 @@ from pyspark.sql import functions as F
 
 from gazet.functions.text import DEFAULT_CLASSES
 from gazet.operators.analysis import lexemes_of
-from gazet.operators.registry import components, is_current
+from gazet.operators.registry import components
 from gazet.session import checkpoint_root
 from gazet.sources.tables import Registry
 
 # Columns that decide a document; rows equal on them give equal documents.
 DOC_KEY = ["id_", "objectid", "isactive", "updatedate", "regioncode", "path"]
-BROADCAST_OBJECT_ROWS = 2_000_000
 
 
 def analysed_components(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES) -> DataFrame:
@@ -44,22 +41,10 @@ def analysed_components(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES)
     return comp.join(lex, "term", "left")
 
 
-def resolve_elements(elements: DataFrame, comp: DataFrame, reg: Registry,
-                     broadcast_rows: int = BROADCAST_OBJECT_ROWS) -> DataFrame:
+def resolve_elements(elements: DataFrame, comp: DataFrame) -> DataFrame:
     """Left-join exploded path elements (column ``element``) to their components."""
-    comp_cols = [c for c in comp.columns if c != "objectid"]
     renamed = comp.withColumnRenamed("objectid", "_cid")
-    bound = reg.object.where(is_current()).select("objectid").count() if broadcast_rows else None
-    if bound is not None and bound <= broadcast_rows:
-        objects = F.broadcast(renamed.where(F.col("is_object")))
-        rest = renamed.where(~F.col("is_object"))
-        first = elements.join(objects, elements["element"] == objects["_cid"], "left")
-        hit = first.where(F.col("_cid").isNotNull()).drop("_cid")
-        miss = first.where(F.col("_cid").isNull()).select(*elements.columns)
-        second = miss.join(rest, miss["element"] == rest["_cid"], "left").drop("_cid")
-        return hit.unionByName(second)
-    joined = elements.join(renamed, elements["element"] == renamed["_cid"], "left")
-    return joined.drop("_cid").select(*elements.columns, *comp_cols)
+    return elements.join(renamed, elements["element"] == renamed["_cid"], "left").drop("_cid")
 
 
 def _fold_fts(parts: str) -> Column:
@@ -79,7 +64,7 @@ def _fold_fts(parts: str) -> Column:
 
 
 def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
-                   broadcast_rows: int = BROADCAST_OBJECT_ROWS, hierarchy: DataFrame | None = None,
+                   hierarchy: DataFrame | None = None,
                    comp: DataFrame | None = None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per hierarchy row with a path: ``DOC_KEY`` columns and ``parts`` sorted by position.
 
@@ -92,14 +77,13 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
     h = h.select(*keys)
     if comp is None:
-        # Components feed both sides of the element join and the broadcast
-        # check; computing them once (and cutting their lineage) keeps the
-        # four entity tables from being scanned and grouped again per use.
+        # Cutting the lineage keeps the four entity tables from being scanned
+        # and grouped again if an executor is lost later.
         comp = analysed_components(reg, stop_words, classes)
         checkpoint_root(comp.sparkSession)
         comp = comp.checkpoint(eager=True)
     el = h.select(*keys, F.posexplode_outer("path").alias("pos0", "element"))
-    joined = resolve_elements(el, comp, reg, broadcast_rows)
+    joined = resolve_elements(el, comp)
     part = F.struct(
         (F.col("pos0") + 1).cast("int").alias("pos"), "label", "term", "geo", "kind", "level", "toks", "ntok",
     )
@@ -127,14 +111,13 @@ def document_columns(rows: DataFrame) -> DataFrame:
 
 
 def search_documents(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
-                     broadcast_rows: int = BROADCAST_OBJECT_ROWS,
                      hierarchy: DataFrame | None = None) -> DataFrame:
     """The search table: ``fulladdress, fts, for_nominatim, struct, regioncode``.
 
     One document per hierarchy row whose path is not NULL, active or not,
     exact repeats included.
     """
-    rows = assembled_rows(reg, stop_words, classes, broadcast_rows, hierarchy)
+    rows = assembled_rows(reg, stop_words, classes, hierarchy)
     return document_columns(rows).select("fulladdress", "fts", "for_nominatim", "struct", "regioncode")
 
 

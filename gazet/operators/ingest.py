@@ -136,12 +136,16 @@ def checked_records(files: DataFrame, with_children: bool = False) -> DataFrame:
     return rows.select(*cols)
 
 
-def file_status(checked: DataFrame) -> DataFrame:
-    """Per path: ``target, records, rejected`` (records failing a check)."""
-    return checked.groupBy("path", "target").agg(
+def file_status(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """Per routed path of ``files``: ``target, records, rejected`` (records failing a check); 0 for files without records."""
+    from gazet.sources.archive import route
+
+    counts = checked.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("rejected"),
     )
+    routed = files.select("path", route(F.col("path"))[0].alias("target")).where(F.col("target").isNotNull()).distinct()
+    return routed.join(counts, "path", "left").na.fill(0, ["records", "rejected"])
 
 
 def valid_records(checked: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazet.functions.text import DEFAULT_CLASSES
@@ -172,6 +172,26 @@ class SearchIndex:
         lexeme_docs = postings.groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"))
         return cls(docs, postings, lexeme_docs)
 
+    def save(self, path: str) -> None:
+        """Write the three tables below ``path``, postings and counts sorted by lexeme."""
+        self.docs.write.parquet(f"{path}/docs")
+        stored = self.load(self.docs.sparkSession, path, ("docs",)).docs
+        # With the document in the key, a lexeme that most documents hold fills many files.
+        postings = stored.select("doc_id", F.inline("fts")).repartitionByRange("lexeme", "doc_id").sortWithinPartitions("lexeme", "doc_id")
+        postings.write.parquet(f"{path}/postings")
+        counts = self.docs.sparkSession.read.parquet(f"{path}/postings").groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"))
+        counts.repartitionByRange("lexeme").sortWithinPartitions("lexeme").write.parquet(f"{path}/lexeme_docs")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, tables: tuple[str, ...] = ("docs", "postings", "lexeme_docs")) -> "SearchIndex":
+        return cls(**{t: spark.read.parquet(f"{path}/{t}") if t in tables else None for t in ("docs", "postings", "lexeme_docs")})
+
+    def of_query(self, plans: DataFrame) -> "SearchIndex":
+        """The index with only the lexemes that one query's plan requires, so files of others are skipped."""
+        wanted = [r.lexeme for r in plans.select(F.explode(positive_lexemes()).alias("lexeme")).distinct().collect()]
+        own = F.col("lexeme").isin(wanted)
+        return SearchIndex(self.docs, self.postings.where(own), self.lexeme_docs.where(own))
+
 
 def clause_lexemes() -> Column:
     """Distinct lexemes a clause requires: every term of its groups that are not negated."""
@@ -250,33 +270,19 @@ def dense_positions(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
         "_p", "_m", "_off", "_g", "_first")
 
 
-# Largest number of matches of one query that is still numbered by a window
-# (one task sorts them); above it the global-sort numbering is used.
-WINDOW_GROUP_ROWS = 2_000_000
-
-
 def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | None = None) -> DataFrame:
     """Ranked matches per query key: ``key, pos, doc_id, rank`` plus document columns.
 
     With ``k`` only the first ``k`` per key are kept: ``row_number`` under a
     limit is planned as a group limit, so each map task forwards at most
     ``k`` rows per key before the shuffle. Without ``k`` every match is
-    numbered: by a window while the largest query's matches stay within
-    ``WINDOW_GROUP_ROWS`` (measured on the checkpointed matches), else with
-    ``dense_positions``, which never sorts a key in one task.
+    numbered by ``dense_positions``, which never sorts a key in one task.
     """
     m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
     # Order on the few columns the ranking needs; the documents join after.
     lean = m.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
     if k is None:
-        checkpoint_root(lean.sparkSession)
-        lean = lean.checkpoint(eager=True)
-        biggest = lean.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-        if biggest <= WINDOW_GROUP_ROWS:
-            w = Window.partitionBy(key).orderBy(*result_order())
-            numbered = lean.withColumn("pos", F.row_number().over(w).cast("int"))
-        else:
-            numbered = dense_positions(lean, key, result_order())
+        numbered = dense_positions(lean, key, result_order())
     else:
         w = Window.partitionBy(key).orderBy(*result_order())
         numbered = lean.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)

@@ -80,10 +80,11 @@ def conform_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return I.conform_rows(I.checked_records(_files(spark, folder)))
 
 
-def validate_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be loaded, with every reason."""
-    checked = I.checked_records(_files(spark, folder))
-    return checked.where(F.size("reasons") > 0).select("path", "target", "record_id", "reasons")
+def validate_records_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Records that cannot be loaded, with every reason, kept as a quarantine table below ``out``."""
+    rejects = RegistryStore(spark, out or scratch_folder(spark, "rejects")).quarantine()
+    rejects.append(I.quarantine(I.checked_records(_files(spark, folder))), "check")
+    return rejects.read().select("path", "target", "record_id", "reasons")
 
 
 def file_row_cap_job(spark: SparkSession, folder: str, cap: int = -1) -> DataFrame:
@@ -96,54 +97,57 @@ def file_row_cap_job(spark: SparkSession, folder: str, cap: int = -1) -> DataFra
 
 # --- typed loads -------------------------------------------------------------
 
-def loaded_rows(checked: DataFrame, target: str) -> DataFrame:
-    return I.typed_rows(I.valid_records(checked), target)
-
-
-def _load(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    return loaded_rows(I.checked_records(_files(spark, folder)), target)
+def _loaded(spark: SparkSession, folder: str, targets: tuple[str, ...], out: str | None) -> "RegistryStore":
+    """Append the valid files of ``targets`` to their tables below ``out``, rejects to its quarantine."""
+    store = RegistryStore(spark, out or scratch_folder(spark, "registry-tables"))
+    checked = I.checked_records(_files(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_stage(store, checked, targets, "load", _Budget(None))
+    finally:
+        checked.unpersist()
+    return store
 
 
-def load_dictionaries_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the five type dictionaries from valid files, appended as delivered."""
-    checked = I.checked_records(_files(spark, folder))
-    parts = []
+def load_dictionaries_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the valid files of the five type dictionaries to their tables; returns the tables' rows as one."""
+    store = _loaded(spark, folder, tuple(DICTIONARIES), out)
+    found = None
     for target in DICTIONARIES:
-        rows = loaded_rows(checked, target)
+        rows = store.table(target).read()
         level = F.col("level") if "level" in rows.columns else F.lit(None).cast("int")
         code = F.col("code") if "code" in rows.columns else F.lit(None).cast("string")
-        parts.append(rows.select(F.lit(target).alias("target"), "id_", "name", "shortname", "desc_",
-                                 level.alias("level"), code.alias("code"), "updatedate", "startdate",
-                                 "enddate", "isactive"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = rows.select(F.lit(target).alias("target"), "id_", "name", "shortname", "desc_",
+                           level.alias("level"), code.alias("code"), "updatedate", "startdate", "enddate", "isactive")
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
-def load_objects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed address-object rows of valid files."""
-    return _load(spark, folder, "object")
+def load_objects_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the valid address-object files to the object table; returns the table."""
+    return _loaded(spark, folder, ("object",), out).table("object").read()
 
 
-def load_houses_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed house rows of valid files."""
-    return _load(spark, folder, "house")
+def load_houses_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the valid house files to the house table; returns the table."""
+    return _loaded(spark, folder, ("house",), out).table("house").read()
 
 
-def load_apartments_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed apartment rows of valid files."""
-    return _load(spark, folder, "apartment")
+def load_apartments_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the valid apartment files to the apartment table; returns the table."""
+    return _loaded(spark, folder, ("apartment",), out).table("apartment").read()
 
 
-def load_rooms_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed room rows of valid files."""
-    return _load(spark, folder, "room")
+def load_rooms_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Append the valid room files to the room table; returns the table."""
+    return _loaded(spark, folder, ("room",), out).table("room").read()
 
 
-def load_hierarchy_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed hierarchy rows of valid files (written partitioned by region when loaded)."""
-    return _load(spark, folder, "item_adm")
+def load_hierarchy_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load dictionaries and entities, then append the valid hierarchy files to the table kept by region; returns it."""
+    out = out or scratch_folder(spark, "registry-tables")
+    _loaded(spark, folder, FIRST_STAGE, out)
+    columns = TABLES["item_adm"].names
+    return _loaded(spark, folder, ("item_adm",), out).table("item_adm").read().select(*columns)
 
 
 # --- staged, restartable loading -----------------------------------------------
@@ -220,7 +224,7 @@ def _append_targets(store: RegistryStore, checked: DataFrame, targets, batch: st
 def load_stage(store: RegistryStore, checked: DataFrame, targets, batch: str, budget: _Budget) -> None:
     _append_targets(store, checked, targets, batch, budget)
     q = store.quarantine()
-    qbatch = f"{batch}-{'-'.join(sorted(set(targets)))}"[:120]
+    qbatch = f"{batch}-{'-'.join(sorted(set(targets)))}"
     stage_rejects = I.quarantine(checked.where(F.col("target").isin(list(targets))))
     if not q.is_committed(qbatch):
         budget.spend()
@@ -251,9 +255,10 @@ def registry_load(spark: SparkSession, files: DataFrame, out: str, stop_after: i
             if not table.is_committed(batch):
                 budget.spend()
                 table.append(search_documents(reg, hierarchy=reg.item_adm), batch)
-        status = I.file_status(checked)
+        status = I.file_status(checked, files).persist()
+        status.count()
     finally:
-        pass
+        checked.unpersist()
     summary = status.groupBy("target").agg(
         F.sum(F.when(F.col("rejected") == 0, 1).otherwise(0)).cast("bigint").alias("files_loaded"),
         F.sum(F.when(F.col("rejected") > 0, 1).otherwise(0)).cast("bigint").alias("files_rejected"),

@@ -7,6 +7,8 @@ an exclusion, a quoted phrase), so that routine runs exercise real traffic.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from gazet.functions.text import DEFAULT_CLASSES, stem_vocabulary
 from gazet.operators import search as S
 from gazet.operators.analysis import stemmed_token_rows
 from gazet.operators.documents import search_documents
+from gazet.schemas import ALL_TARGETS
+from gazet.session import checkpoint_root, scratch_folder
+from gazet.sources.store import FileSystem, read_search_table, table_version, write_search_tables
 from gazet.sources.tables import Registry, read_queries
 
 QUERY_FORMS = {
@@ -24,8 +29,20 @@ QUERY_FORMS = {
 }
 
 
-def _index(spark: SparkSession, folder: str) -> S.SearchIndex:
-    return S.SearchIndex.build(search_documents(Registry.from_folder(spark, folder)))
+def stored_index(spark: SparkSession, folder: str) -> S.SearchIndex:
+    """The search index of the folder's registry, built on first use and kept below the shared folder.
+
+    It is found again by the version of the registry's files, so an index of older
+    files is never read. It becomes visible only once it is whole.
+    """
+    registry = Registry.from_folder(spark, folder)
+    root = f"{checkpoint_root(spark)}/search-index"
+    fs, mark = FileSystem(spark, root), f"{root}/{table_version(spark, [registry.table(t) for t in ALL_TARGETS])}"
+    if not fs.exists(mark):
+        path = f"{root}/data-{uuid.uuid4().hex}"
+        S.SearchIndex.build(search_documents(registry), materialize=False).save(path)
+        fs.publish(mark, path)
+    return S.SearchIndex.load(spark, fs.read_text(mark))
 
 
 def _texts(spark: SparkSession, q: str) -> DataFrame:
@@ -53,16 +70,16 @@ def _query(spark, folder, q, form):
 
 def ranked_search_job(spark: SparkSession, folder: str, q: str | None = None) -> DataFrame:
     """All documents matching ``q``, ranked: best first, houses before their flats."""
-    index = _index(spark, folder)
-    plans = S.query_plans(_query(spark, folder, q, None))
-    out = S.ranked(index, plans)
+    index = stored_index(spark, folder)
+    plans = S.query_plans(_query(spark, folder, q, None)).persist()
+    out = S.ranked(index.of_query(plans), plans)
     return out.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "rank")
 
 
 def _matches(spark, folder, q, form):
-    index = _index(spark, folder)
-    plans = S.query_plans(_query(spark, folder, q, form))
-    m = S.match(index, plans).select("text", "doc_id")
+    index = stored_index(spark, folder)
+    plans = S.query_plans(_query(spark, folder, q, form)).persist()
+    m = S.match(index.of_query(plans), plans).select("text", "doc_id")
     return m.join(index.docs, "doc_id").select("objectid", "hier_id", "fulladdress", "fts", "for_nominatim")
 
 
@@ -88,9 +105,9 @@ def search_phrase_job(spark: SparkSession, folder: str, q: str | None = None) ->
 
 def relevance_rank_job(spark: SparkSession, folder: str, q: str | None = None) -> DataFrame:
     """Cover-density distance of every match of ``q``."""
-    index = _index(spark, folder)
-    plans = S.query_plans(_query(spark, folder, q, None))
-    m = S.match(index, plans).select("doc_id", S.relevance().alias("rank"))
+    index = stored_index(spark, folder)
+    plans = S.query_plans(_query(spark, folder, q, None)).persist()
+    m = S.match(index.of_query(plans), plans).select("doc_id", S.relevance().alias("rank"))
     return m.join(index.docs, "doc_id").select("objectid", "hier_id", "rank")
 
 
@@ -109,16 +126,13 @@ def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None
     chosen, so the restricted answer is the part of the full one a regional
     user would see.
     """
-    from gazet.session import scratch_folder
-    from gazet.sources.store import read_search_table, write_search_tables
-
     out = out or scratch_folder(spark, "search-table")
     reg = Registry.from_folder(spark, folder)
     write_search_tables(search_documents(reg), out, flat=False)
     stored = read_search_table(spark, out, "by_region")
     plans = S.query_plans(_query(spark, folder, q, None))
     if codes is None:
-        codes = regions_with_most_matches(S.SearchIndex.build(stored), plans)
+        codes = regions_with_most_matches(stored_index(spark, folder).of_query(plans), plans)
     docs = stored.where(F.col("regioncode").isin(list(codes)))
     out = S.ranked(S.SearchIndex.build(docs), plans)
     return out.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
@@ -126,7 +140,7 @@ def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None
 
 def _bulk(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     """Ranked results per query id: texts are searched once and fanned out to their ids."""
-    index = _index(spark, folder)
+    index = stored_index(spark, folder)
     queries = read_queries(spark, folder)
     texts = queries.where(F.col("text").isNotNull()).select("text").distinct()
     plans = S.query_plans(texts)
@@ -146,22 +160,25 @@ def search_top_k_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def bulk_geocode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Best address and geocoder string of every stored query, with its match count."""
-    index = _index(spark, folder)
+    index = stored_index(spark, folder)
     queries = read_queries(spark, folder)
     texts = queries.where(F.col("text").isNotNull()).select("text").distinct()
-    per_text = S.ranked(index, S.query_plans(texts))
-    counts = per_text.groupBy("text").agg(F.count(F.lit(1)).alias("matches"))
-    best = per_text.where(F.col("pos") == 1).select(
-        "text", "objectid", "hier_id", "fulladdress", "for_nominatim", "rank")
+    found = S.match(index, S.query_plans(texts)).select("text", "doc_id", S.relevance().alias("rank"))
+    lean = found.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
+    # The least row in the order of results, in one aggregation: NULLs come last there, so a flag stands before them.
+    place = F.struct(F.col("rank").isNull(), "rank", "nlex", "objectid", F.col("hier_id").isNull(), "hier_id", "doc_id")
+    first = lean.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("matches"))
+    best = first.select("text", "matches", "first.rank", "first.doc_id").join(
+        index.docs.select("doc_id", "objectid", "hier_id", "fulladdress", "for_nominatim"), "doc_id")
     return (queries.select("query_id", "text")
-            .join(best, "text", "left").join(counts, "text", "left")
+            .join(best, "text", "left")
             .select("query_id", "objectid", "hier_id", "fulladdress", "for_nominatim", "rank",
                     F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
 def unmatched_queries_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored queries that find nothing: empty text, nothing left after analysis, or no match."""
-    index = _index(spark, folder)
+    index = stored_index(spark, folder)
     queries = read_queries(spark, folder)
     texts = queries.where(F.col("text").isNotNull()).select("text").distinct()
     plans = S.query_plans(texts)
@@ -178,8 +195,9 @@ def unmatched_queries_job(spark: SparkSession, folder: str) -> DataFrame:
 def flagship_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked addresses for the most frequently asked query."""
     q = most_asked(spark, folder)
-    index = _index(spark, folder)
-    out = S.ranked(index, S.query_plans(q))
+    index = stored_index(spark, folder)
+    plans = S.query_plans(q).persist()
+    out = S.ranked(index.of_query(plans), plans)
     return out.select(F.col("text").alias("q"), "pos", "objectid", "fulladdress", "for_nominatim")
 
 

@@ -48,11 +48,11 @@ def route(path: Column) -> tuple[Column, Column]:
 
 
 def routed_files(files: DataFrame) -> DataFrame:
-    """Distinct routed files: ``path, modified, target, tag, body``; a repeated path counts once."""
+    """Distinct routed files: ``path, modified, target, tag, body``; of a repeated path the earliest delivery counts."""
     target, tag = route(F.col("path"))
-    return (files.dropDuplicates(["path"])
-            .select("path", "modified", target.alias("target"), tag.alias("tag"), "body")
-            .where(F.col("target").isNotNull()))
+    first = (files.where(target.isNotNull()).groupBy("path")
+             .agg(F.min(F.struct("modified", "body")).alias("first")).select("path", "first.*"))
+    return first.select("path", "modified", target.alias("target"), tag.alias("tag"), "body")
 
 
 def decode_value(quoted: Column) -> Column:

@@ -11,6 +11,7 @@ job safe. Nothing is ever deleted: abandoned attempts stay invisible.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from gazet.schemas import SEARCH_SCHEMA
 
 
-class _FS:
+class FileSystem:
     """Minimal Hadoop file-system access through the session's JVM."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -67,6 +68,16 @@ class _FS:
         return bool(self.fs.rename(self.Path(tmp), self.Path(path)))
 
 
+def table_version(spark: SparkSession, tables: list[DataFrame]) -> str:
+    """A name that changes when a file of ``tables`` is added, removed or written anew."""
+    found = []
+    for path in sorted({p for t in tables for p in t.inputFiles()}):
+        fs = FileSystem(spark, path)
+        status = fs.fs.getFileStatus(fs.Path(path))
+        found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()
+
+
 class BatchTable:
     """An append-only table made of committed batches."""
 
@@ -76,7 +87,7 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
-        self.fs = _FS(spark, self.root)
+        self.fs = FileSystem(spark, self.root)
 
     @property
     def _commits(self) -> str:
@@ -149,6 +160,9 @@ def read_search_table(spark: SparkSession, out: str, which: str = "flat") -> Dat
 
 
 def write_postings(postings: DataFrame, out: str) -> None:
-    """Store postings range-partitioned and sorted by lexeme, so lookups skip by min/max."""
-    (postings.repartitionByRange("lexeme").sortWithinPartitions("lexeme")
+    """Store postings range-partitioned and sorted by lexeme, so lookups skip by min/max.
+
+    The row id in the key lets a lexeme that most documents hold fill many files.
+    """
+    (postings.repartitionByRange("lexeme", "hier_id").sortWithinPartitions("lexeme", "hier_id")
      .write.mode("errorifexists").parquet(out))

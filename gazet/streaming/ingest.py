@@ -48,7 +48,7 @@ def ingest_file_stream(spark: SparkSession, source: str, store, checkpoint: str,
             for target in ALL_TARGETS:
                 store.table(target).append(I.typed_rows(valid, target), name)
             store.quarantine().append(I.quarantine(checked), name)
-            status = I.file_status(checked).select(
+            status = I.file_status(checked, fresh).select(
                 "path", "target",
                 F.when(F.col("rejected") == 0, F.col("records")).otherwise(0).cast("bigint").alias("rows_appended"),
                 F.col("rejected").cast("bigint").alias("records_rejected"))
