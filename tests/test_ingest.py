@@ -62,7 +62,7 @@ def test_invalid_records_are_rejected_with_reasons_and_files_load_wholly(spark):
     bad = {r.target: r.reasons for r in I.quarantine(checked).collect()}
     assert bad["object"]  # non-numeric id and a DD.MM.YYYY date
     assert len(bad["object"]) >= 2
-    status = {r.target: (r.records, r.rejected) for r in I.file_status(checked).collect()}
+    status = {r.target: (r.records, r.rejected) for r in I.file_status(checked, _files(spark)).collect()}
     assert status["object"] == (1, 1)
     valid = I.valid_records(checked)
     assert valid.where(F.col("target") == "object").count() == 0

@@ -1,9 +1,11 @@
 """Query parsing and matching, checked against a direct evaluation over collected documents."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gazet.operators import search as S
 from gazet.operators.documents import search_documents
+from gazet.plans import search
 from gazet.sources.tables import Registry
 
 
@@ -61,12 +63,35 @@ def test_ranked_positions_are_dense_and_ordered(spark, data_dir):
         assert ranks == sorted(ranks, key=lambda x: (x is None, x))
 
 
-def test_global_sort_numbering_equals_window(spark, data_dir, monkeypatch):
+def test_numbering_spreads_a_hot_query_and_equals_a_window(spark):
+    # Nearly all rows belong to one query.
+    rows = [("hot" if n % 50 else "rare", (n * 7919) % 4001) for n in range(4000)]
+    frame = spark.createDataFrame(rows, "text string, score long").repartition(8)
+    numbered = S.dense_positions(frame, "text", [F.col("score")])
+    want = frame.withColumn("pos", F.row_number().over(Window.partitionBy("text").orderBy("score")))
+    assert {tuple(r) for r in numbered.select("text", "score", "pos").collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_a_second_search_builds_nothing(spark, data_dir, monkeypatch):
     folder = f"{data_dir}/sf0.001"
-    index = S.SearchIndex.build(search_documents(Registry.from_folder(spark, folder)))
-    q = spark.createDataFrame([("ленина",), ("садовая",), ("москва",)], "text string")
-    plans = S.query_plans(q)
-    by_window = {(r.text, r.doc_id, r.pos) for r in S.ranked(index, plans).collect()}
-    monkeypatch.setattr(S, "WINDOW_GROUP_ROWS", 0)
-    by_sort = {(r.text, r.doc_id, r.pos) for r in S.ranked(index, plans).collect()}
-    assert by_sort == by_window
+    text = search.most_asked(spark, folder).first().text
+    first = {tuple(r)[:4] for r in search.ranked_search_job(spark, folder, text).collect()}
+    assert first
+
+    def refuse(*_, **__):
+        raise AssertionError("documents are built again")
+
+    monkeypatch.setattr(search, "search_documents", refuse)
+    assert {tuple(r)[:4] for r in search.ranked_search_job(spark, folder, text).collect()} == first
+    fresh = S.SearchIndex.build(search_documents(Registry.from_folder(spark, folder)))
+    plans = S.query_plans(spark.createDataFrame([(text,)], "text string"))
+    assert S.match(fresh, plans).count() == len(S.match(search.stored_index(spark, folder), plans).collect())
+
+
+def test_rank_of_hand_made_documents(spark):
+    vector = lambda *words: [(w, [n]) for n, w in enumerate(words, 1)]
+    docs = [("a", vector("ленин", "5")), ("b", vector("ленин", "дом", "5")), ("c", vector("5")), ("d", vector("дом"))]
+    frame = spark.createDataFrame(docs, "name string, fts array<struct<lexeme:string,positions:array<int>>>")
+    ranks = frame.withColumn("qlex", F.array(F.lit("ленин"), F.lit("5"))).select("name", S.relevance().alias("rank")).collect()
+    # (span - words + 1) / words: nearer words, smaller distance.
+    assert {r.name: r["rank"] for r in ranks} == {"a": 0.5, "b": 1.0, "c": 1.0, "d": None}
