@@ -9,7 +9,6 @@ keeps the ids of words and of such parts; the library sees each part once.
 from __future__ import annotations
 
 import json
-import os
 import re
 from array import array
 from functools import lru_cache
@@ -45,43 +44,56 @@ def parts(word: str) -> list[str]:
     return PART.findall(" " + word)
 
 
+def byte_characters() -> dict[int, str]:
+    """How such a vocabulary writes bytes: printable ones as themselves, the others from code point 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [n for n in range(256) if n not in printable]
+    return {n: chr(256 + k) for k, n in enumerate(others)}
+
+
+class _Parts(dict):
+    """The ids of parts, as raw bytes; the library's model is asked for each new one."""
+    def __init__(self, tokenizer: Tokenizer, kind: str):
+        self.tokenize, self.kind, self.characters = tokenizer.model.tokenize, kind, byte_characters()
+
+    def __missing__(self, part: str) -> bytes:
+        written = part.encode().decode("latin-1").translate(self.characters)
+        found = self[part] = array(self.kind, [t.id for t in self.tokenize(written)]).tobytes()
+        return found
+
+
+class _Words(dict):
+    """The ids of words with the space before them."""
+    def __init__(self, known: _Parts):
+        self.known = known
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = b"".join([self.known[p] for p in parts(word)])
+        return found
+
+
 class Encoder:
     def __init__(self, spec: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.parts) > KEPT_WORDS:
-            self.parts = {}
-        # A word stands for itself and the space before it, but for a text's first word.
-        cut = [PART.findall(w[1:]) if w[:1] == " " else parts(w) for w in words]
-        new = [p for p in set().union(*cut) if p not in self.parts]
-        self.parts.update(zip(new, self._ids(new)))
-        of = self.parts.__getitem__
-        self.words.update((w, b"".join(map(of, c))) for w, c in zip(words, cut))
+        tokenizer = Tokenizer.from_str(spec)
+        self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.parts = _Parts(tokenizer, self.kind)
+        self.words = _Words(self.parts)
+
+    def _ids(self, text: str) -> bytes:
+        if LONE_SPACE.search(text):
+            return b"".join([self.parts[p] for p in PART.findall(text)])
+        first, *rest = text.split(" ")
+        # The first word has no space before it.
+        return b"".join([*(self.parts[p] for p in PART.findall(first)), *map(self.words.__getitem__, rest)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as 16-bit numbers where the vocabulary allows."""
-        found: list[np.ndarray] = []
-        for at in range(0, len(texts), 256):
-            some = texts[at:at + 256]
-            if len(self.words) > KEPT_WORDS:
-                self.words = {}
-            # The first word has no space before it: it is kept under a key that no other word can have.
-            rows = [None if LONE_SPACE.search(t) else t.split(" ") for t in some]
-            for words in rows:
-                if words:
-                    words[0] = " " + words[0]
-            self._learn([w for w in set().union(*(r for r in rows if r)) if w not in self.words])
-            of = self.words.__getitem__
-            found += [np.frombuffer(b"".join(map(of, r)) if r else self._ids([t])[0], self.kind) for t, r in zip(some, rows)]
+        """The ids of each text, as 16-bit numbers where the vocabulary allows; special tokens' strings are ordinary text."""
+        found = []
+        for text in texts:
+            for kept in (self.words, self.parts):
+                if len(kept) > KEPT_WORDS:
+                    kept.clear()
+            found.append(np.frombuffer(self._ids(text), self.kind))
         return found
 
 
