@@ -162,10 +162,9 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     blocked = docs.select(
         F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"), F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"),
     ).repartition("block")
-    own = blocked.mapInArrow(distinct_words, "block long, word string").repartition("word")
-    # With its block in use, the vocabulary is read from the same shuffle as the blocks' words.
-    vocabulary = own.groupBy("word").agg(F.min("block").alias("block")).where("block >= 0")
-    known = own.join(segment(vocabulary, model.pieces(), model.unigram), "word", "left")
+    own = blocked.mapInArrow(distinct_words, "block long, word string")
+    cuts = segment(own.select("word").distinct(), model.pieces(), model.unigram)
+    known = own.join(cuts, "word", "left")  # a word that a block has twice does no harm
     return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(apply, f"doc {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
