@@ -4,8 +4,7 @@ Raw records are maps from attribute name to string. ``normalized`` maps the
 names to column names (lower case; exactly ``id`` and ``desc`` become ``id_``
 and ``desc_``). ``typed_value`` casts one raw value to its declared type and
 says whether the cast worked; ``reasons`` lists every reason a record cannot
-be loaded. Both are plain column expressions, usable on exploded record rows
-and inside array lambdas over a whole file's records.
+be loaded. Both are plain column expressions over one row per record.
 """
 
 from __future__ import annotations
@@ -101,39 +100,16 @@ def map_getter(norm: Column) -> Getter:
     return lambda name: F.try_element_at(norm, F.lit(name))
 
 
-def checked_records(files: DataFrame, with_children: bool = False) -> DataFrame:
-    """Every record of every routed file, checked, one row per record.
+def checked_records(files: DataFrame) -> DataFrame:
+    """Every record of every routed file with the reasons why it cannot be loaded, one row per record.
 
-    Columns: ``path, modified, target, rec_no, attrs, norm, record_id,
-    reasons, file_ok`` (and ``element`` with children). ``file_ok`` says that
-    no record of the file fails; it is computed on the file's record array
-    before exploding, so no shuffle is needed to load files wholly or not at all.
+    Columns: ``path, modified, target, rec_no, attrs, norm, record_id, reasons``.
     """
-    from gazet.sources.archive import records, routed_files
-
-    routed = routed_files(files)
-    target = F.col("target")
-
-    def check(r: Column) -> Column:
-        norm = normalized(r["attrs"])
-        fields = [r["attrs"].alias("attrs"), norm.alias("norm"),
-                  reasons(target, map_getter(norm)).alias("reasons")]
-        if with_children:
-            fields.append(r["element"].alias("element"))
-        return F.struct(*fields)
-
-    recs = F.transform(records(F.col("body"), F.col("tag"), with_children), check)
-    per_file = routed.select("path", "modified", "target", recs.alias("recs"))
-    per_file = per_file.withColumn("file_ok", F.forall("recs", lambda r: F.size(r["reasons"]) == 0))
-    rows = per_file.select("path", "modified", "target", "file_ok",
-                           F.posexplode("recs").alias("rec_no", "r"))
-    cols = ["path", "modified", "target", "rec_no", F.col("r.attrs").alias("attrs"),
-            F.col("r.norm").alias("norm"),
-            F.try_element_at(F.col("r.attrs"), F.lit("ID")).alias("record_id"),
-            F.col("r.reasons").alias("reasons"), "file_ok"]
-    if with_children:
-        cols.append(F.col("r.element").alias("element"))
-    return rows.select(*cols)
+    from gazet.sources.archive import scanned_records
+
+    named = scanned_records(files).withColumn("norm", normalized(F.col("attrs")))
+    return named.select("*", F.try_element_at("attrs", F.lit("ID")).alias("record_id"),
+                        reasons(F.col("target"), map_getter(F.col("norm"))).alias("reasons"))
 
 
 def file_status(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -150,7 +126,7 @@ def file_status(checked: DataFrame, files: DataFrame) -> DataFrame:
 
 def valid_records(checked: DataFrame) -> DataFrame:
     """Records of files none of whose records fails: a file loads wholly or not at all."""
-    return checked.where(F.col("file_ok"))
+    return checked.join(checked.where(F.size("reasons") > 0).select("path"), "path", "left_anti")
 
 
 def quarantine(checked: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ it holds, so a stopped load can simply be started again.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazet.operators import ingest as I
 from gazet.operators.documents import search_documents
-from gazet.schemas import ALL_TARGETS, DICTIONARIES, FIRST_STAGE, SEARCH_SCHEMA, TABLES
+from gazet.schemas import ALL_TARGETS, DICTIONARIES, FIRST_STAGE, SEARCH_COLUMNS, SEARCH_SCHEMA, TABLES
 from gazet.session import scratch_folder
 from gazet.sources.archive import child_elements, routed_files, scanned_records
-from gazet.sources.store import BatchTable
+from gazet.sources.store import BatchTable, staged
 from gazet.sources.tables import Registry, read_registry_files
 
 QUARANTINE_SCHEMA = "path string, target string, record_id string, rec_no int, reasons array<string>, attrs map<string,string>"
@@ -97,14 +96,15 @@ def file_row_cap_job(spark: SparkSession, folder: str, cap: int = -1) -> DataFra
 
 # --- typed loads -------------------------------------------------------------
 
+def staged_records(files: DataFrame) -> DataFrame:
+    """The checked records of ``files``, parsed once and kept by target table."""
+    return staged(I.checked_records(files), "checked-records", "target")
+
+
 def _loaded(spark: SparkSession, folder: str, targets: tuple[str, ...], out: str | None) -> "RegistryStore":
     """Append the valid files of ``targets`` to their tables below ``out``, rejects to its quarantine."""
     store = RegistryStore(spark, out or scratch_folder(spark, "registry-tables"))
-    checked = I.checked_records(_files(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load_stage(store, checked, targets, "load", _Budget(None))
-    finally:
-        checked.unpersist()
+    load_stage(store, staged_records(_files(spark, folder)), targets, "load", _Budget(None))
     return store
 
 
@@ -144,10 +144,11 @@ def load_rooms_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def load_hierarchy_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load dictionaries and entities, then append the valid hierarchy files to the table kept by region; returns it."""
-    out = out or scratch_folder(spark, "registry-tables")
-    _loaded(spark, folder, FIRST_STAGE, out)
-    columns = TABLES["item_adm"].names
-    return _loaded(spark, folder, ("item_adm",), out).table("item_adm").read().select(*columns)
+    store = RegistryStore(spark, out or scratch_folder(spark, "registry-tables"))
+    checked = staged_records(_files(spark, folder))
+    load_stage(store, checked, FIRST_STAGE, "load", _Budget(None))
+    load_stage(store, checked, ("item_adm",), "load", _Budget(None))
+    return store.table("item_adm").read().select(*TABLES["item_adm"].names)
 
 
 # --- staged, restartable loading -----------------------------------------------
@@ -177,12 +178,6 @@ class RegistryStore:
         return BatchTable(self.spark, f"{self.root}/search_{which}", SEARCH_SCHEMA,
                           ["regioncode"] if which == "by_region" else None)
 
-    def loaded_paths(self, target: str) -> set[str]:
-        paths = set()
-        for record in self.table(target).commits().values():
-            paths.update(record.get("paths", []))
-        return paths
-
     def registry(self, base: Registry | None = None) -> Registry:
         tables = {}
         for target in ALL_TARGETS:
@@ -208,17 +203,13 @@ class _Budget:
 
 
 def _append_targets(store: RegistryStore, checked: DataFrame, targets, batch: str, budget: _Budget) -> None:
-    valid = I.valid_records(checked)
     for target in targets:
         table = store.table(target)
         if table.is_committed(batch):
             continue
-        files = [r.path for r in valid.where(F.col("target") == target).select("path").distinct().collect()]
-        done = store.loaded_paths(target)
-        fresh = [p for p in files if p not in done]
-        rows = I.typed_rows(valid.where(F.col("path").isin(fresh)), target)
+        fresh = I.valid_records(checked.where(F.col("target") == target)).join(table.loaded_files(), "path", "left_anti")
         budget.spend()
-        table.append(rows, batch, {"paths": sorted(fresh)})
+        table.append(I.typed_rows(fresh, target), batch, fresh.select("path").distinct())
 
 
 def load_stage(store: RegistryStore, checked: DataFrame, targets, batch: str, budget: _Budget) -> None:
@@ -243,22 +234,18 @@ def registry_load(spark: SparkSession, files: DataFrame, out: str, stop_after: i
     """
     store = RegistryStore(spark, out)
     budget = _Budget(stop_after)
-    checked = I.checked_records(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load_stage(store, checked, FIRST_STAGE, batch, budget)
-        if not all(store.table(t).is_committed(batch) for t in FIRST_STAGE):
-            raise Interrupted("first stage incomplete")
-        load_stage(store, checked, ("item_adm",), batch, budget)
+    checked = staged_records(files)
+    load_stage(store, checked, FIRST_STAGE, batch, budget)
+    load_stage(store, checked, ("item_adm",), batch, budget)
+    by_region, flat = store.search("by_region"), store.search("flat")
+    if not by_region.is_committed(batch):
+        budget.spend()
         reg = store.registry()
-        for which in ("by_region", "flat"):
-            table = store.search(which)
-            if not table.is_committed(batch):
-                budget.spend()
-                table.append(search_documents(reg, hierarchy=reg.item_adm), batch)
-        status = I.file_status(checked, files).persist()
-        status.count()
-    finally:
-        checked.unpersist()
+        by_region.append(search_documents(reg, hierarchy=reg.item_adm), batch)
+    if not flat.is_committed(batch):
+        budget.spend()
+        flat.append(by_region.read([batch]).select(*SEARCH_COLUMNS), batch)
+    status = I.file_status(checked, files)
     summary = status.groupBy("target").agg(
         F.sum(F.when(F.col("rejected") == 0, 1).otherwise(0)).cast("bigint").alias("files_loaded"),
         F.sum(F.when(F.col("rejected") > 0, 1).otherwise(0)).cast("bigint").alias("files_rejected"),
@@ -302,7 +289,7 @@ def append_sink_job(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or scratch_folder(spark, "append-sink")
     reg = Registry.from_folder(spark, folder)
     store = RegistryStore(spark, out)
-    checked = I.checked_records(_files(spark, folder))
+    checked = staged_records(_files(spark, folder))
     _append_targets(store, checked, ("house",), "deliveries", _Budget(None))
     # Delivering the same files again appends nothing: their paths are recorded.
     _append_targets(store, checked, ("house",), "deliveries-again", _Budget(None))

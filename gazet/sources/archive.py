@@ -8,8 +8,8 @@ Records are cut out of a file body with regular expressions evaluated in the
 JVM: one element per record tag (any namespace prefix), its attributes as a
 map of strings, child elements by tag. Values are XML-decoded but otherwise
 kept exactly; nothing is type-inferred, so ``PATH="1.10"`` stays ``'1.10'``.
-All of a file's records are extracted inside one row, so a file's checks
-(is any record invalid?) need no shuffle.
+A file's elements become rows before their attributes are read, so no row holds
+more than a file's text.
 """
 
 from __future__ import annotations
@@ -85,21 +85,6 @@ def _start_attrs(element: Column) -> Column:
     return F.regexp_extract(element, r"^<[^\s/>]+" + _ATTRS, 1)
 
 
-def records(body: Column, tag: Column, with_children: bool = False) -> Column:
-    """Records of a file: ``array<struct<attrs: map<string,string>[, element]>>``.
-
-    Elements without attributes are not records and are left out, so the
-    array index is the record's number in the file.
-    """
-    def one(e: Column) -> Column:
-        fields = [attribute_map(_start_attrs(e)).alias("attrs")]
-        if with_children:
-            fields.append(e.alias("element"))
-        return F.struct(*fields)
-
-    return F.filter(F.transform(record_elements(body, tag), one), lambda r: F.size(r["attrs"]) > 0)
-
-
 def child_elements(element: Column) -> Column:
     """Children of a record element: ``array<struct<tag, attrs>>`` in document order."""
     content = F.regexp_extract(element, r"(?s)^<[^>]*?(?<!/)>(.*)</[^>]+>\s*$", 1)
@@ -111,11 +96,11 @@ def child_elements(element: Column) -> Column:
 
 
 def scanned_records(files: DataFrame, with_children: bool = False) -> DataFrame:
-    """One row per record of every routed file: ``path, modified, target, rec_no, attrs``."""
-    routed = routed_files(files)
-    rows = routed.select("path", "modified", "target",
-                         F.posexplode(records(F.col("body"), F.col("tag"), with_children)).alias("rec_no", "r"))
-    cols = ["path", "modified", "target", "rec_no", F.col("r.attrs").alias("attrs")]
-    if with_children:
-        cols.append(F.col("r.element").alias("element"))
-    return rows.select(*cols)
+    """One row per record of every routed file: ``path, modified, target, rec_no, attrs`` (and ``element``).
+
+    Elements without attributes are not records; ``rec_no`` doesn't count them.
+    """
+    elements = F.filter(record_elements(F.col("body"), F.col("tag")), lambda e: _start_attrs(e) != "")
+    rows = routed_files(files).select("path", "modified", "target", F.posexplode(elements).alias("rec_no", "element"))
+    found = rows.withColumn("attrs", attribute_map(_start_attrs(F.col("element"))))
+    return found.select("path", "modified", "target", "rec_no", "attrs", *(["element"] if with_children else []))

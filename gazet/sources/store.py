@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gazet.schemas import SEARCH_SCHEMA
+from gazet.session import scratch_folder
 
 
 class FileSystem:
@@ -78,6 +79,13 @@ def table_version(spark: SparkSession, tables: list[DataFrame]) -> str:
     return hashlib.sha256("\n".join(found).encode()).hexdigest()
 
 
+def staged(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read from there, so later jobs only read the parts they need."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.partitionBy(partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class BatchTable:
     """An append-only table made of committed batches."""
 
@@ -104,21 +112,30 @@ class BatchTable:
     def is_committed(self, batch: str) -> bool:
         return self.fs.exists(f"{self._commits}/{batch}")
 
-    def append(self, df: DataFrame, batch: str, meta: dict | None = None) -> bool:
-        """Write ``df`` as batch ``batch`` unless that batch is already committed."""
+    def append(self, df: DataFrame, batch: str, files: DataFrame | None = None) -> bool:
+        """Write ``df`` as batch ``batch`` unless that batch is already committed; ``files`` are the paths it comes from."""
         if self.is_committed(batch):
             return False
         # Batches of a partitioned table sit below one base folder as values of
         # a hidden ``_batch`` partition, so any set of them reads as one table.
-        data = f"data/_batch={batch}-{uuid.uuid4().hex[:8]}"
+        attempt = f"{batch}-{uuid.uuid4().hex[:8]}"
+        data = f"data/_batch={attempt}"
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/{data}")
         self.fs.mkdirs(self._commits)
-        record = {"data": data, **(meta or {})}
+        record = {"data": data}
+        if files is not None:
+            record["files"] = f"files/{attempt}"
+            files.select("path").write.parquet(f"{self.root}/{record['files']}")
         return self.fs.publish(f"{self._commits}/{batch}", json.dumps(record, ensure_ascii=False))
 
+    def loaded_files(self) -> DataFrame:
+        """``path`` of every file in a committed batch."""
+        folders = [f"{self.root}/{c['files']}" for c in self.commits().values() if "files" in c]
+        return self.spark.read.schema("path string").parquet(*folders) if folders else self.spark.createDataFrame([], "path string")
+
     def read(self, batches=None) -> DataFrame:
         """Committed batches (all of them, or only those named in ``batches``)."""
         chosen = {b: c for b, c in self.commits().items() if batches is None or b in batches}

@@ -11,13 +11,12 @@ what it already committed and no file is appended twice.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazet.operators import ingest as I
 from gazet.schemas import ALL_TARGETS
-from gazet.sources.store import BatchTable
+from gazet.sources.store import BatchTable, staged
 
 FILE_LOG_SCHEMA = "path string, target string, rows_appended bigint, records_rejected bigint"
 
@@ -42,19 +41,15 @@ def ingest_file_stream(spark: SparkSession, source: str, store, checkpoint: str,
             return
         seen = log.read().select("path")
         fresh = batch.join(seen, "path", "left_anti")
-        checked = I.checked_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid = I.valid_records(checked)
-            for target in ALL_TARGETS:
-                store.table(target).append(I.typed_rows(valid, target), name)
-            store.quarantine().append(I.quarantine(checked), name)
-            status = I.file_status(checked, fresh).select(
-                "path", "target",
-                F.when(F.col("rejected") == 0, F.col("records")).otherwise(0).cast("bigint").alias("rows_appended"),
-                F.col("rejected").cast("bigint").alias("records_rejected"))
-            log.append(status, name)
-        finally:
-            checked.unpersist()
+        checked = staged(I.checked_records(fresh), "checked-records", "target")
+        for target in ALL_TARGETS:
+            store.table(target).append(I.typed_rows(I.valid_records(checked.where(F.col("target") == target)), target), name)
+        store.quarantine().append(I.quarantine(checked), name)
+        status = I.file_status(checked, fresh).select(
+            "path", "target",
+            F.when(F.col("rejected") == 0, F.col("records")).otherwise(0).cast("bigint").alias("rows_appended"),
+            F.col("rejected").cast("bigint").alias("records_rejected"))
+        log.append(status, name)
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
