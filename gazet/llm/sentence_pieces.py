@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of whole texts.
 
-A text is cut into words that no piece crosses: a word starts at white space. The distinct
+A text is cut into words that no piece crosses: a word starts at white space, and where no
+piece holds two neighbouring letters, the word is cut between them. The distinct
 words of all texts make a lattice: every substring of bounded length is joined to the piece
 table, and the edges found are grouped by word. A higher-order fold then picks each
 word's pieces: for unigram models the path of the highest score (Viterbi), for BPE
@@ -17,10 +18,12 @@ encoded each; other columns are not read.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +59,22 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
+def letter_pairs(pieces: list[tuple[str, int, float]]) -> frozenset[str]:
+    """Every two letters side by side in a piece."""
+    return frozenset(p[n : n + 2] for p, *_ in pieces for n in range(len(p) - 1))
+
+
+def parts(word: str, pairs: frozenset[str]) -> list[str]:
+    """``word`` cut between letters that are no pair; long words stay whole."""
+    if len(word) > LONGEST:
+        return [word]
+    joined = list(map(pairs.__contains__, map(add, word, word[1:])))
+    if all(joined):
+        return [word]
+    at = [0, *(n for n, known in enumerate(joined, 1) if not known), len(word)]
+    return [word[a:b] for a, b in zip(at, at[1:])]
+
+
 def lattice(vocabulary: DataFrame, pieces: DataFrame, longest_piece: int, least: int) -> DataFrame:
     """``word`` and ``edges`` (piece start, end, score) of the words of ``least`` characters or more that hold pieces so long."""
     length = F.length("word")
@@ -112,33 +131,49 @@ def segment(vocabulary: DataFrame, pieces: list[tuple[str, int, float]], unigram
     return found.select("word", cuts.alias("cuts"))
 
 
-class _Ids:
-    """The ids of words, from their cuts."""
-    def __init__(self, model: PieceModel):
+class _Ids(dict):
+    """The ids of words, put together from those of their parts, which ``found`` gives the cuts of."""
+    def __init__(self, model: PieceModel, pairs: frozenset[str], found: dict[str, int | None]):
+        self.pairs, self.found = pairs, found
         self.own = processor(model.content)
         self.ids = {p: n for p, n, _ in model.pieces()}
         self.bytes = [self.own.piece_to_id(f"<0x{n:02X}>") for n in range(256)]
 
-    def __call__(self, word: str, cuts: int | None) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        self[word] = b"".join(self.part(p, self.found.get(p)) for p in parts(word, self.pairs))
+        return self[word]
+
+    def part(self, word: str, cuts: int | None) -> bytes:
         if len(word) > LONGEST:
             # The library puts a space before a text; before a newline it's a piece by itself.
             ids = self.own.encode(word[1:]) if word[0] == SPACE else self.own.encode(word)[1:]
-            return np.array(ids, np.int32).tobytes()
-        at = [n for n in range(len(word) + 1) if cuts is None or cuts >> n & 1]
-        ids: list[int] = []
-        for a, b in zip(at, at[1:]):
-            known = self.ids.get(word[a:b])
-            ids += [self.bytes[x] for x in word[a:b].encode()] if known is None else [known]
-        return np.array(ids, np.int32).tobytes()
+            return array("i", ids).tobytes()
+        if cuts is None:
+            pieces = word
+        else:
+            at = [n for n in range(len(word) + 1) if cuts >> n & 1]
+            pieces = [word[a:b] for a, b in zip(at, at[1:])]
+        ids = []
+        for piece in pieces:
+            known = self.ids.get(piece)
+            if known is None:
+                ids += [self.bytes[x] for x in piece.encode()]
+            else:
+                ids.append(known)
+        return array("i", ids).tobytes()
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc`` and ``ids`` of every row."""
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = model.pieces()
+    pairs = letter_pairs(pieces)
+
+    def distinct_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[int, set[str]] = defaultdict(set)
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for block, own in held.items():
+            for block, whole in held.items():
+                own = {p for word in whole for p in parts(word, pairs) if 1 < len(p) <= LONGEST}
                 yield pa.record_batch([pa.array([block] * len(own), pa.int64()), pa.array(list(own), pa.string())], ["block", "word"])
             held.clear()
 
@@ -150,9 +185,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
         yield from rows()
 
     def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
-        ids_of = _Ids(model)
-        known = {w: ids_of(w, c) for w, c in zip(found.column("word").to_pylist(), found.column("cuts").to_pylist())}
-        of = known.__getitem__
+        of = _Ids(model, pairs, dict(zip(found.column("word").to_pylist(), found.column("cuts").to_pylist()))).__getitem__
         ids = [b"".join(map(of, words(t))) for t in texts.column("text").to_pylist()]
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -162,9 +195,10 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     blocked = docs.select(
         F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"), F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"),
     ).repartition("block")
-    own = blocked.mapInArrow(distinct_words, "block long, word string")
-    cuts = segment(own.select("word").distinct(), model.pieces(), model.unigram)
-    known = own.join(cuts, "word", "left")  # a word that a block has twice does no harm
+    own = blocked.mapInArrow(distinct_parts, "block long, word string").repartition("word")
+    # With its block in use, the vocabulary is read from the same shuffle as the blocks' words.
+    vocabulary = own.groupBy("word").agg(F.min("block").alias("block")).where("block >= 0")
+    known = own.join(segment(vocabulary, pieces, model.unigram), "word")  # a word that a block has twice does no harm
     return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(apply, f"doc {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
