@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from gazet.functions.text import DEFAULT_CLASSES
 from gazet.operators.analysis import lexemes_of
-from gazet.operators.registry import components
+from gazet.operators.registry import KIND_ORDER, components
 from gazet.session import checkpoint_root
+from gazet.sources.store import staged
 from gazet.sources.tables import Registry
 
 # Columns that decide a document; rows equal on them give equal documents.
@@ -41,6 +42,15 @@ def analysed_components(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES)
     return comp.join(lex, "term", "left")
 
 
+def on_paths(reg: Registry, hierarchy: DataFrame) -> Registry:
+    """``reg`` with the entities alone that stand on a path of ``hierarchy``.
+
+    The ids are written first, so Spark knows their size when it chooses how to join them.
+    """
+    ids = staged(hierarchy.select(F.explode("path").alias("objectid")).distinct(), "path-elements")
+    return reg.replace(**{kind: reg.table(kind).join(ids, "objectid", "left_semi") for kind in KIND_ORDER})
+
+
 def resolve_elements(elements: DataFrame, comp: DataFrame) -> DataFrame:
     """Left-join exploded path elements (column ``element``) to their components."""
     renamed = comp.withColumnRenamed("objectid", "_cid")
@@ -71,7 +81,8 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     ``parts`` holds, for each path element, ``pos, label, term, geo, kind,
     level, toks, ntok`` (all NULL but ``pos`` when the element is unresolved).
     One output row per input row, exact repeats included. ``extra_keys``
-    carries more hierarchy columns through (a row id, for instance).
+    carries more hierarchy columns through (a row id, for instance). For a
+    ``hierarchy`` of its own, only entities on its paths are read further.
     """
     keys = DOC_KEY + list(extra_keys)
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
@@ -79,7 +90,7 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     if comp is None:
         # Cutting the lineage keeps the four entity tables from being scanned
         # and grouped again if an executor is lost later.
-        comp = analysed_components(reg, stop_words, classes)
+        comp = analysed_components(reg if hierarchy is None else on_paths(reg, h), stop_words, classes)
         checkpoint_root(comp.sparkSession)
         comp = comp.checkpoint(eager=True)
     el = h.select(*keys, F.posexplode_outer("path").alias("pos0", "element"))

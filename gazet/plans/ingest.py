@@ -240,8 +240,7 @@ def registry_load(spark: SparkSession, files: DataFrame, out: str, stop_after: i
     by_region, flat = store.search("by_region"), store.search("flat")
     if not by_region.is_committed(batch):
         budget.spend()
-        reg = store.registry()
-        by_region.append(search_documents(reg, hierarchy=reg.item_adm), batch)
+        by_region.append(search_documents(store.registry()), batch)
     if not flat.is_committed(batch):
         budget.spend()
         flat.append(by_region.read([batch]).select(*SEARCH_COLUMNS), batch)

@@ -79,10 +79,10 @@ def table_version(spark: SparkSession, tables: list[DataFrame]) -> str:
     return hashlib.sha256("\n".join(found).encode()).hexdigest()
 
 
-def staged(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+def staged(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read from there, so later jobs only read the parts they need."""
     path = scratch_folder(df.sparkSession, name)
-    df.write.partitionBy(partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
