@@ -86,6 +86,21 @@ def validate_records_job(spark: SparkSession, folder: str, out: str | None = Non
     return rejects.read().select("path", "target", "record_id", "reasons")
 
 
+def region_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive and region: files loaded and rejected, records loaded, rejected, and withheld with a rejected file."""
+    files = _files(spark, folder)
+    steps = F.split("path", "/")
+    good = F.col("rejected") == 0
+    total = lambda value: F.sum(value).cast("bigint")
+    return (
+        I.file_status(I.checked_records(files), files)
+        .groupBy(steps[0].alias("archive"), F.when(F.size(steps) > 2, steps[1]).alias("region"))
+        .agg(total(F.when(good, 1).otherwise(0)).alias("files_loaded"), total(F.when(good, 0).otherwise(1)).alias("files_rejected"),
+             total(F.when(good, F.col("records")).otherwise(0)).alias("records_loaded"), total("rejected").alias("records_rejected"),
+             total(F.when(good, 0).otherwise(F.col("records") - F.col("rejected"))).alias("records_withheld"))
+    )
+
+
 def file_row_cap_job(spark: SparkSession, folder: str, cap: int = -1) -> DataFrame:
     """Trial read keeping at most ``cap`` records of each file (-1: all)."""
     recs = scanned_records(_files(spark, folder))

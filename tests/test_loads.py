@@ -46,6 +46,28 @@ def test_files_without_records_are_counted(spark, folder):
     assert {(r.path, r.records, r.rejected) for r in status} == {(path("good"), 2, 0), (path("bad"), 2, 1), (path("none"), 0, 0), (path("twice"), 1, 0)}
 
 
+def test_report_by_archive_and_region(spark, folder):
+    assert [tuple(r) for r in ingest.region_load_report_job(spark, folder).collect()] == [("delta_20260101", "01", 3, 1, 3, 1, 1)]
+
+
+def test_a_stopped_load_ends_like_a_whole_one(spark, folder, tmp_path):
+    files = spark.read.parquet(f"{folder}/registry_files.parquet")
+
+    def state(out, *stops):
+        for stop in stops:
+            with pytest.raises(ingest.Interrupted):
+                ingest.registry_load(spark, files, out, stop_after=stop)
+        summary = ingest.registry_load(spark, files, out)
+        store = ingest.RegistryStore(spark, out)
+        return [sorted(map(str, t.collect())) for t in (summary, store.table("room").read(), store.quarantine().read(), store.table("room").loaded_files())]
+
+    stopped = str(tmp_path / "stopped")
+    # Made-up remains of a write that was lost before its commit.
+    spark.createDataFrame([(9, "lost")], "id_ long, number string").write.parquet(f"{stopped}/room/data/_batch=load-0")
+    whole = state(str(tmp_path / "whole"))
+    assert len(whole[1]) == 3 and state(stopped, 4, 5) == whole
+
+
 def test_refreshed_tables_equal_a_fresh_build(spark, data_dir, tmp_path):
     folder, out = f"{data_dir}/sf0.001", str(tmp_path / "refresh")
     updates.search_refresh_job(spark, folder, out)
