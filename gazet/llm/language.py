@@ -1,10 +1,11 @@
 """Language identification by character language models.
 
 For each language an interpolated Kneser-Ney model of letters is counted over all its
-texts. A model is a set of sorted hash arrays: one of discounted probabilities and one of
-back-off weights for each order. A text goes to the language whose model needs the
-fewest nats a letter; it is rejected if even that is far above what the language's own
-texts need.
+texts. Discounted probabilities and back-off weights of all languages and orders lie under
+64-bit hashes in sorted files below the shared folder. They grow with the letter groups
+counted; tasks map them into memory and read what they look up. A text goes to the
+language whose model needs the fewest nats a letter; it is rejected if even that is far
+above what the language's own texts need.
 
 Letters are lower-cased, runs of them are words, and a model sees no letter beyond a
 word's ends. So each distinct word is scored once and texts add up their words.
@@ -16,6 +17,7 @@ nothing was learned all texts are ``und``; repeated rows are counted and scored
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,15 +25,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazet.llm.rows import keep_rows
+from gazet.session import scratch_folder
 
 UNKNOWN = "und"
 ORDER = 4
-# Hashes keep this many bits, so an array holds at most 2**20 numbers: 8 MB with its values.
-HASH_BITS = 20
+# Numbers in a file of the stored models, on average, until there are 2**MOST_BITS files.
+FILE_NUMBERS, MOST_BITS = 1 << 17, 10
 OPEN, CLOSE = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Distinct words that a task holds before it passes on their counts or starts its table anew.
@@ -41,21 +45,48 @@ KEPT_WORDS = 250_000
 SLACK, SHORT_SLACK = 1.2, 6.0
 
 
-@dataclass
-class Level:
-    """Arrays of one order: sorted hashes of letter groups and of what stands before the last letter."""
-    grams: np.ndarray
-    shares: np.ndarray
-    befores: np.ndarray
-    weights: np.ndarray
+class Stored:
+    """Numbers under 64-bit hashes, in sorted files by the hashes' leading ``bits``."""
+    def __init__(self, files: dict[int, str], bits: int):
+        self.files, self.bits, self.open = files, bits, {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"open": {}}
+
+    def _file(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n not in self.open:
+            if n not in self.files:
+                self.open[n] = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+            else:
+                store, path = pa.fs.FileSystem.from_uri(self.files[n])
+                if isinstance(store, pa.fs.LocalFileSystem):
+                    store = pa.fs.LocalFileSystem(use_mmap=True)
+                with store.open_input_file(path) as file:
+                    raw = file.read_buffer()
+                size = int(np.frombuffer(raw, "<i8", 1)[0])
+                self.open[n] = np.frombuffer(raw, "<u8", size, 8), np.frombuffer(raw, "<f4", size, 8 + 8 * size)
+        return self.open[n]
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The number under each hash, NaN where there is none."""
+        order = np.argsort(wanted)
+        wanted, found = wanted[order], np.full(len(wanted), np.nan)
+        edges = np.searchsorted(wanted >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
+        for n in np.flatnonzero(np.diff(edges)).tolist():
+            keys, values = self._file(n)
+            if len(keys):
+                some = wanted[edges[n]:edges[n + 1]]
+                at = np.minimum(np.searchsorted(keys, some), len(keys) - 1)
+                found[order[edges[n]:edges[n + 1]]] = np.where(keys[at] == some, values[at], np.nan)
+        return found
 
 
 @dataclass
 class Model:
     language: str
-    levels: list[Level]  # of one letter, two, ...
-    mean: float
-    deviation: float
+    stored: Stored
+    mean: float = 0.0
+    deviation: float = 0.0
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -63,13 +94,18 @@ def _code_points(words: list[str]) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _hashes(points: np.ndarray, order: int) -> np.ndarray:
-    """A hash of each ``order`` code points in a row; the one at n starts at n."""
-    total = np.zeros(len(points) - order + 1, np.uint64)
-    for n in range(order):
-        total = total * np.uint64(0x100000001B3) + points[n:len(points) - order + 1 + n]
-    total *= np.uint64(0x9E3779B97F4A7C15)
-    return total >> np.uint64(64 - HASH_BITS)
+def _seed(language: str, size: int, share: bool) -> int:
+    """Where the hashes of a language's shares, or else back-off weights, of one order begin."""
+    return int.from_bytes(hashlib.blake2b(f"{size} {share} {language}".encode(), digest_size=8).digest(), "little")
+
+
+def _hashes(seeds: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of code points."""
+    total = seeds
+    for column in letters.T:
+        total = (total ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        total = total ^ total >> np.uint64(32)
+    return total
 
 
 def _positions(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +160,45 @@ def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Model]:
-    """A model for each language; what reaches the driver is bounded by ``HASH_BITS`` a language and order."""
+    """A model for each language; the driver holds only their names and files."""
+    counts = count_groups(docs, text_col, lang_col).checkpoint()
+    names = sorted(r[0] for r in counts.select("lang").distinct().collect())
+    if not names:
+        return []
+    stored = _stored(counts)
+    return _calibrated(counts, [Model(name, stored) for name in names])
+
+
+def _stored(counts: DataFrame) -> Stored:
+    """The shares and back-off weights of all groups of letters, in files below the shared folder."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, size, share, gram, value = batch.columns
-            grams, found = gram.to_pylist(), np.zeros(batch.num_rows, np.int64)
-            lengths = np.array([len(g) for g in grams])
+            langs, size, share, grams = (c.to_pylist() for c in batch.columns[:4])
+            kinds = list(zip(langs, size, share))
+            seed = {k: _seed(*k) for k in set(kinds)}
+            seeds, lengths = np.array([seed[k] for k in kinds], np.uint64), np.array([len(g) for g in grams])
+            keys = seeds.copy()
             for length in set(lengths.tolist()) - {0}:
                 some = np.flatnonzero(lengths == length)
                 points = np.frombuffer("".join([grams[n] for n in some]).encode("utf-32-le"), np.uint32)
-                found[some] = _hashes(points, length)[::length]
-            yield pa.record_batch([lang, size, share, pa.array(found), value], ["lang", "size", "share", "hash", "value"])
+                keys[some] = _hashes(seeds[some], points.reshape(-1, length))
+            yield pa.record_batch([pa.array((keys >> np.uint64(64 - bits)).astype(np.int32)), pa.array(keys.view(np.int64)), batch.column(4)], ["part", "hash", "value"])
 
-    counts, parts = count_groups(docs, text_col, lang_col).checkpoint(), []
-    level = counts
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        for batch in batches:
+            parts, keys, values = (c.to_numpy() for c in batch.columns)
+            for part in np.unique(parts).tolist():
+                held[part].append((keys[parts == part].view(np.uint64), values[parts == part]))
+        for part, pieces in held.items():
+            keys, values = map(np.concatenate, zip(*pieces))
+            order = np.argsort(keys)
+            file = np.array([len(keys)], "<i8").tobytes() + keys[order].astype("<u8").tobytes() + values[order].astype("<f4").tobytes()
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([file], pa.binary())], ["part", "file"])
+
+    spark, parts, level = counts.sparkSession, [], counts
+    # All orders together have a few times the groups of the longest.
+    bits = min(max((3 * counts.count() // FILE_NUMBERS).bit_length(), 1), MOST_BITS)
     for size in range(ORDER, 0, -1):
         before = F.substring("gram", 1, size - 1)
         discount = F.count_if(F.col("n") == 1) / F.greatest(F.count_if(F.col("n") == 1) + 2 * F.count_if(F.col("n") == 2), F.lit(1))
@@ -156,19 +217,12 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> li
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.union(part)
-    arrays = rows.mapInArrow(hashed, "lang string, size int, share boolean, hash long, value double")
-    arrays = arrays.groupBy("lang", "size", "share", "hash").agg(F.max("value").alias("value")).toPandas()
-    models = []
-    for lang, own in sorted(arrays.groupby("lang"), key=lambda x: x[0]):
-        levels = []
-        for size in range(1, ORDER + 1):
-            pair = []
-            for share in (True, False):
-                some = own[(own["size"] == size) & (own["share"] == share)].sort_values("hash")
-                pair += [some["hash"].to_numpy(np.uint64), some["value"].to_numpy(np.float32)]
-            levels.append(Level(*pair))
-        models.append(Model(lang, levels, 0.0, 0.0))
-    return _calibrated(counts, models)
+    path = scratch_folder(spark, "letter-models")
+    dealt = rows.mapInArrow(hashed, "part int, hash long, value double").repartition(1 << bits, "part")
+    dealt.mapInArrow(files, "part int, file binary").select("part", F.col("file").cast("string")).write.partitionBy("part").text(path)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("path").collect()
+    # Spark names local files file:/..., Arrow file:///...
+    return Stored({int(re.search(r"/part=(\d+)/", r[0])[1]): re.sub("^file:/+", "file:///", r[0]) for r in found}, bits)
 
 
 def _calibrated(counts: DataFrame, models: list[Model]) -> list[Model]:
@@ -193,20 +247,17 @@ def _calibrated(counts: DataFrame, models: list[Model]) -> list[Model]:
     return models
 
 
-def _value(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
 def letter_nats(model: Model, points: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Nats that the last letter of each group starting at ``at`` takes."""
+    letters = points[at[:, None] + np.arange(ORDER)].astype(np.uint64)
+    keys = []
+    for size in range(1, ORDER + 1):
+        for share, group in ((True, letters[:, ORDER - size:]), (False, letters[:, ORDER - size:-1])):
+            keys.append(_hashes(np.full(len(at), _seed(model.language, size, share), np.uint64), group))
+    found = model.stored.find(np.concatenate(keys)).reshape(ORDER, 2, len(at))
     chance = np.full(len(at), 2.0 ** -17)  # any of the letters of all scripts
-    for size, level in enumerate(model.levels, 1):
-        start = at + ORDER - size
-        before = _hashes(points, size - 1)[start] if size > 1 else np.zeros(len(at), np.uint64)
-        chance = _value(level.grams, level.shares, _hashes(points, size)[start], 0.0) + chance * _value(level.befores, level.weights, before, 1.0)
+    for shares, weights in found:
+        chance = np.nan_to_num(shares, nan=0.0) + chance * np.nan_to_num(weights, nan=1.0)
     return -np.log(chance)
 
 

@@ -58,6 +58,16 @@ def test_models_agree_with_a_plain_kneser_ney(spark, rows):
         assert language.letter_nats(model, points, np.arange(0, 28, 4)) == pytest.approx([plain(g) for g in groups], rel=1e-4)
 
 
+def test_many_letter_groups_leave_unknown_ones_unknown(spark):
+    # Made-up words of a script with 3,000 letters.
+    letters = np.random.default_rng(1).integers(0x4E00, 0x4E00 + 3000, (200, 400, 4)).astype("<u4")
+    docs = spark.createDataFrame([(" ".join(w.tobytes().decode("utf-32-le") for w in text), "xx") for text in letters], "text string, lang string")
+    model, = language.learn(docs)
+    unknown = np.random.default_rng(2).integers(0x400, 0x500, 40_000).astype(np.uint32)
+    nats = language.letter_nats(model, unknown, np.arange(0, 40_000, 4))
+    assert nats.min() == pytest.approx(nats.max()) and nats.min() > 11
+
+
 def test_predictions_and_odd_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, nats string")
     got = language.identify(docs, language.learn(docs)).collect()
