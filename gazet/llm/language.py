@@ -7,6 +7,10 @@ counted; tasks map them into memory and read what they look up. A text goes to t
 language whose model needs the fewest nats a letter; it is rejected if even that is far
 above what the language's own texts need.
 
+What they need is measured on a tenth of the texts, by models of the other nine tenths, at
+each length: a long text's mean strays much less than a short one's. Where a language has few
+such texts, the spread of single letters sets the least that is borne.
+
 Letters are lower-cased, runs of them are words, and a model sees no letter beyond a
 word's ends. So each distinct word is scored once and texts add up their words.
 
@@ -21,7 +25,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +44,18 @@ OPEN, CLOSE = "\x02", "\x03"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Distinct words that a task holds before it passes on their counts or starts its table anew.
 KEPT_WORDS = 250_000
+# One text in so many is kept from the models that measure what a language's texts need.
+HELD_OUT = 10
+# Texts are measured at lengths of 1, 2, 4 ... letters.
+LENGTHS = 24
 # A rejected text needs more nats a letter than the language's own by this many standard
-# deviations of a letter: some for any text, and some that fade with its length.
-SLACK, SHORT_SLACK = 1.2, 6.0
+# deviations of texts of its length.
+LIMIT = 4.0
+# Texts spread by this many deviations of a letter at least, for odd ones like tables and keys that
+# the measured texts may lack: some at any length, and some that fades with it.
+SPREAD, SHORT_SPREAD = 0.225, 0.75
+# The mean of the learned text counts as this many measured texts.
+PRIOR_TEXTS = 2
 
 
 class Stored:
@@ -85,8 +98,13 @@ class Stored:
 class Model:
     language: str
     stored: Stored
-    mean: float = 0.0
-    deviation: float = 0.0
+    # Nats a letter of the language's texts of 1, 2, 4 ... letters.
+    means: np.ndarray = field(default_factory=lambda: np.zeros(LENGTHS))
+    deviations: np.ndarray = field(default_factory=lambda: np.zeros(LENGTHS))
+
+    def limits(self, letters: np.ndarray) -> np.ndarray:
+        """The most nats a letter that texts of so many letters may need."""
+        return np.interp(np.log2(np.maximum(letters, 1)), np.arange(LENGTHS), self.means + LIMIT * self.deviations)
 
 
 def _code_points(words: list[str]) -> np.ndarray:
@@ -124,8 +142,17 @@ def distinct_groups(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.
     return first, which
 
 
+def _known(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
+
+
+def _held_out() -> Column:
+    """Chosen by text, so that copies stay together."""
+    return F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+
+
 def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``lang``, ``gram``, ``n``: how often each group of ``ORDER`` letters occurs, over all texts."""
+    """``lang``, ``gram``, ``n``, ``rest``: how often each group of ``ORDER`` letters occurs, in all texts and in those not held out."""
     def groups(words: Counter[str]) -> tuple[list[str], np.ndarray]:
         runs: Counter[str] = Counter()
         for word, n in words.items():
@@ -140,33 +167,38 @@ def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         return [text[n:n + ORDER] for n in range(0, len(text), ORDER)], np.bincount(which, weight).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict[str, Counter[str]] = defaultdict(Counter)
+        held: defaultdict[tuple[str, bool], Counter[str]] = defaultdict(Counter)
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for lang, words in held.items():
+            for (lang, out), words in held.items():
                 grams, counts = groups(words)
-                yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.string()), pa.array(counts)], ["lang", "gram", "n"])
+                yield pa.record_batch(
+                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.string()), pa.array(counts), pa.array(counts * (not out))],
+                    ["lang", "gram", "n", "rest"])
             held.clear()
 
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held[lang].update(text.lower().split())
+            for lang, text, out in zip(*(c.to_pylist() for c in batch.columns)):
+                held[lang, out].update(text.lower().split())
                 if sum(map(len, held.values())) > KEPT_WORDS:
                     yield from rows()
         yield from rows()
 
-    known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    return known.mapInArrow(run, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    known = _known(docs, text_col, lang_col).select("lang", "text", _held_out())
+    return known.mapInArrow(run, "lang string, gram string, n long, rest long").groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("rest").alias("rest"))
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Model]:
-    """A model for each language; the driver holds only their names and files."""
+    """A model for each language; the driver holds only their names, files and limits."""
     counts = count_groups(docs, text_col, lang_col).checkpoint()
     names = sorted(r[0] for r in counts.select("lang").distinct().collect())
     if not names:
         return []
-    stored = _stored(counts)
-    return _calibrated(counts, [Model(name, stored) for name in names])
+    rest = _stored(counts.where("rest > 0").select("lang", "gram", F.col("rest").alias("n")))
+    own = _known(docs, text_col, lang_col).where(_held_out())
+    measured = _measured(own, [Model(name, rest) for name in names])
+    stored = _stored(counts.select("lang", "gram", "n"))
+    return _calibrated(counts, [Model(name, stored) for name in names], measured)
 
 
 def _stored(counts: DataFrame) -> Stored:
@@ -225,8 +257,30 @@ def _stored(counts: DataFrame) -> Stored:
     return Stored({int(re.search(r"/part=(\d+)/", r[0])[1]): re.sub("^file:/+", "file:///", r[0]) for r in found}, bits)
 
 
-def _calibrated(counts: DataFrame, models: list[Model]) -> list[Model]:
-    """The models with mean and deviation of a letter's nats over all the text they were learned from."""
+def _measured(docs: DataFrame, models: list[Model]) -> dict[str, np.ndarray]:
+    """For each language and length: texts that are as long, and sums of their nats a letter and of the squares."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = {m.language: Scorer([m]) for m in models}
+        sums: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros((3, LENGTHS)))
+        for batch in batches:
+            langs, texts = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
+            for lang in set(langs.tolist()) & set(scorers):
+                own = texts[langs == lang].tolist()
+                for at in range(0, len(own), 512):
+                    for nats, letters in scorers[lang].starts(own[at:at + 512]):
+                        each = nats / letters
+                        sums[lang][:, :len(each)] += [np.ones(len(each)), each, each ** 2]
+        yield pa.record_batch([pa.array(list(sums), pa.string()), pa.array([s.ravel().tolist() for s in sums.values()], pa.list_(pa.float64()))], ["lang", "sums"])
+
+    found: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros((3, LENGTHS)))
+    summed = docs.mapInArrow(run, "lang string, sums array<double>").select("lang", F.posexplode("sums").alias("at", "x")).groupBy("lang", "at").agg(F.sum("x"))
+    for lang, at, x in summed.collect():
+        found[lang].flat[at] = x
+    return found
+
+
+def _calibrated(counts: DataFrame, models: list[Model], measured: dict[str, np.ndarray]) -> list[Model]:
+    """The models with the means and deviations of texts, as measured and as the learned text lets expect."""
     by_name = {m.language: m for m in models}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,10 +294,15 @@ def _calibrated(counts: DataFrame, models: list[Model]) -> list[Model]:
                 sums[lang] += [n[own].sum(), (n[own] * nats).sum(), (n[own] * nats ** 2).sum()]
         yield pa.record_batch([pa.array(list(sums), pa.string()), *(pa.array([float(s[k]) for s in sums.values()], pa.float64()) for k in range(3))], ["lang", "n", "s", "q"])
 
-    for r in counts.mapInArrow(run, "lang string, n double, s double, q double").groupBy("lang").agg(F.sum("n"), F.sum("s"), F.sum("q")).collect():
+    spread = SPREAD + SHORT_SPREAD / np.sqrt(2.0 ** np.arange(LENGTHS))
+    for r in counts.select("lang", "gram", "n").mapInArrow(run, "lang string, n double, s double, q double").groupBy("lang").agg(F.sum("n"), F.sum("s"), F.sum("q")).collect():
         model = by_name[r[0]]
-        model.mean = r[2] / r[1]
-        model.deviation = max(r[3] / r[1] - model.mean ** 2, 0) ** 0.5
+        mean = r[2] / r[1]
+        least = max(r[3] / r[1] - mean ** 2, 0) * spread ** 2
+        n, total, squares = measured[model.language]
+        model.means = (total + PRIOR_TEXTS * mean) / (n + PRIOR_TEXTS)
+        some = np.maximum(n, 1)
+        model.deviations = np.sqrt(np.maximum(squares / some - (total / some) ** 2, least))
     return models
 
 
@@ -281,15 +340,28 @@ class Scorer:
         self.index.update(zip(words, range(len(self.table), len(self.table) + len(words))))
         self.table = np.concatenate((self.table, rows))
 
-    def nats(self, texts: list[str | None]) -> np.ndarray:
-        """For each text the nats by each model and, last, the letters that were predicted."""
+    def _words(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The rows of each text's words in the table."""
         if len(self.index) > KEPT_WORDS:
             self.index, self.table = {}, self.table[:0]
         parts = [(t or "").lower().split() for t in texts]
         if new := [w for w in set().union(*parts) if w not in self.index]:
             self._add(new)
         of = self.index.__getitem__
-        return np.array([self.table[list(map(of, p))].sum(0, dtype=np.float64) if p else np.zeros(self.table.shape[1]) for p in parts])
+        return (self.table[list(map(of, p))] for p in parts)
+
+    def nats(self, texts: list[str | None]) -> np.ndarray:
+        """For each text the nats by each model and, last, the letters that were predicted."""
+        return np.array([rows.sum(0, dtype=np.float64) for rows in self._words(texts)])
+
+    def starts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Nats by the first model, and letters, of each text's first words that have 1, 2, 4 ... letters."""
+        for rows in self._words(texts):
+            sums = rows.cumsum(0, dtype=np.float64)
+            if len(sums) and sums[-1, -1]:
+                lengths = 2.0 ** np.arange(min(int(np.log2(sums[-1, -1])) + 1, LENGTHS))
+                at = np.searchsorted(sums[:, -1], lengths)
+                yield sums[at, 0], sums[at, -1]
 
 
 def _judge(models: list[Model], scorer: Scorer, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -297,7 +369,6 @@ def _judge(models: list[Model], scorer: Scorer, texts: list[str | None]) -> tupl
     if not models:
         return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts)), np.ones(len(texts), bool)
     names = np.array([*(m.language for m in models), UNKNOWN], object)
-    mean, deviation = (np.array([getattr(m, k) for m in models]) for k in ("mean", "deviation"))
     nats = scorer.nats(texts)
     letters = nats[:, -1]
     known = letters > 0
@@ -305,7 +376,7 @@ def _judge(models: list[Model], scorer: Scorer, texts: list[str | None]) -> tupl
     best, least = each.argmin(1), each.min(1)
     # Odds between the languages, as if a text had 64 letters at most: more don't make it surer.
     score = 1 / np.exp((least[:, None] - each) * np.minimum(letters, 64)[:, None]).sum(1)
-    far = least > mean[best] + deviation[best] * (SLACK + SHORT_SLACK / np.sqrt(np.maximum(letters, 1)))
+    far = least > np.array([m.limits(letters) for m in models])[best, np.arange(len(texts))]
     return names[np.where(known, best, -1)], np.where(known, score, 0.0), np.where(known, least, 0.0), ~known | far
 
 

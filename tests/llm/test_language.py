@@ -89,3 +89,11 @@ def test_held_out_accuracy(spark, data_dir):
     both = got.join(truth, "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in both) >= 0.97 * len(both) > 0
     assert sum(r.rejected for r in both) == 0
+
+
+@pytest.mark.parametrize("unlearned", ["en", "fr"])
+def test_long_texts_of_an_unlearned_language_are_rejected(spark, data_dir, unlearned):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    models = language.learn(docs.where(docs.lang != unlearned))
+    got = language.identify(docs.where((docs.lang == unlearned) & (docs.n_chars >= 250)), models).collect()
+    assert sum(r.rejected for r in got) >= 0.97 * len(got) > 0
