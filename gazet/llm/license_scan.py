@@ -81,18 +81,20 @@ class Templates:
         asked, held = lookup(self.keys, keys)
         if not len(asked):
             return []
-        # Fingerprints of one notice point at nearly the same start: one candidate for each stretch of starts.
-        starts = np.stack([self.template[held], places[asked] - self.at[held]], 1)
-        starts = np.unique(starts, axis=0)
-        new = np.concatenate(([True], (np.diff(starts[:, 0]) != 0) | (np.diff(starts[:, 1]) > self.band)))
-        found = []
-        for template, start in starts[new].tolist():
+        # Each start is tried, the one that most fingerprints point at first.
+        starts, times = np.unique(np.stack([self.template[held], places[asked] - self.at[held]], 1), axis=0, return_counts=True)
+        found, whole = [], []
+        for template, start in starts[np.argsort(-times, kind="stable")].tolist():
+            if any(template == t and abs(start - s) < len(self.words[t]) for t, s in whole):
+                continue  # overlaps a notice found whole
             words, begin = self.words[template], max(start - self.band, 0)
             # A notice cut off by the text's start keeps its place in the band.
             part = np.concatenate((np.full(begin - start + self.band, -3), numbers[begin:start + len(words) + self.band]))
             matches, first, last = aligned(words, part, self.band)
             if matches >= coverage * len(words):
                 shift = start - self.band
+                if matches == len(words):
+                    whole.append((template, start))
                 found.append((-matches, first + shift, template, last + shift, matches / len(words)))
         chosen = []
         for _, first, template, last, share in sorted(found):
