@@ -3,7 +3,8 @@
 Each notice is a template. Windows of words are hashed and the least hash of every few in a
 row is kept (winnowing); these fingerprints form an inverted index. A document's windows
 that the index knows name candidates: a template and the place where it would start. There
-the words are aligned within a narrow band, so changed, missing and added words are borne.
+the words are aligned within a narrow band, so changed, missing and added words are borne,
+but not if they are ``telling``: a find holds the same of these words as its template.
 
 Defined results: NULL and empty texts hold nothing; a template that is NULL or shorter than
 a window is never found; of overlapping finds the one with more matching words stays, then
@@ -14,7 +15,7 @@ other columns are not read.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,13 @@ def aligned(template: np.ndarray, words: np.ndarray, band: int) -> tuple[int, in
 
 
 class Templates:
-    def __init__(self, notices: list[tuple[str, str]], window: int, span: int, band: int):
+    def __init__(self, notices: list[tuple[str, str]], window: int, span: int, band: int, telling: Sequence[str] = ()):
         self.names, self.window, self.band = [n for n, _ in notices], window, band
         self.known = KnownWords([t for _, t in notices])
         self.words = [self.known.words(t)[0] for _, t in notices]
+        self.telling = np.array([self.known.numbers[w] for w in telling if w in self.known.numbers], np.int64)
+        self.told = [np.intersect1d(words, self.telling) for words in self.words]
+        self.counts = [np.unique(words, return_counts=True) for words in self.words]
         keys, template, at = [], [], []
         for n, words in enumerate(self.words):
             hashes, places = windows(words, window)
@@ -88,11 +92,19 @@ class Templates:
             if any(template == t and abs(start - s) < len(self.words[t]) for t, s in whole):
                 continue  # overlaps a notice found whole
             words, begin = self.words[template], max(start - self.band, 0)
+            own = numbers[begin:max(start + len(words) + self.band, 0)]
+            if len(own) < coverage * len(words):
+                continue
+            # No order of the words that stand there can match more than they have in common.
+            kinds, needed = self.counts[template]
+            there = np.bincount(own[own >= 0], minlength=len(self.known.numbers))[kinds]
+            if np.minimum(there, needed).sum() < coverage * len(words):
+                continue
             # A notice cut off by the text's start keeps its place in the band.
-            part = np.concatenate((np.full(begin - start + self.band, -3), numbers[begin:start + len(words) + self.band]))
+            part = np.concatenate((np.full(begin - start + self.band, -3), own))
             matches, first, last = aligned(words, part, self.band)
-            if matches >= coverage * len(words):
-                shift = start - self.band
+            shift = start - self.band
+            if matches >= coverage * len(words) and np.array_equal(np.intersect1d(numbers[first + shift:last + shift + 1], self.telling), self.told[template]):
                 if matches == len(words):
                     whole.append((template, start))
                 found.append((-matches, first + shift, template, last + shift, matches / len(words)))
@@ -107,12 +119,13 @@ class Templates:
 def find_licenses(
     docs: DataFrame, notices: list[tuple[str, str]], id_col: str = "doc_id", text_col: str = "text",
     coverage: float = 0.8, window: int = 3, span: int = 3, band: int = 4,
+    telling: Sequence[str] = (),
 ) -> DataFrame:
     """``doc`` and ``finds`` (license, matched share, first and last character) of each row that holds a notice."""
     struct = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates([(n, t or "") for n, t in notices], window, span, band)
+        templates = Templates([(n, t or "") for n, t in notices], window, span, band, telling)
         for batch in batches:
             finds = [templates.find(t or "", coverage) for t in batch.column(1).to_pylist()]
             some = [n for n, f in enumerate(finds) if f]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, sentence_pieces, simhash, token_counts, token_files, vector_search
-from gazet.llm.license_notices import NOTICES
+from gazet.llm.license_notices import NOTICES, TELLING
 from gazet.session import scratch_folder
 
 
@@ -102,7 +102,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in every document: which license, how much of the notice matches, and where it stands."""
-    found = license_scan.find_licenses(table(spark, folder, "documents"), NOTICES)
+    found = license_scan.find_licenses(table(spark, folder, "documents"), NOTICES, telling=TELLING)
     return found.select(F.col("doc").alias("doc_id"), F.explode("finds").alias("find")).select("doc_id", "find.*")
 
 
