@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, sentence_pieces, simhash, token_counts, token_files, vector_search
+from gazet.llm import decontaminate, language, license_scan, line_dedup, quality, secret_scan, sentence_pieces, simhash, token_counts, token_files, vector_search
 from gazet.llm.license_notices import NOTICES, TELLING
 from gazet.session import scratch_folder
 
@@ -111,3 +111,18 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = sentence_pieces.load(tokenizer_file("piece_bpe_32k.model"), unigram=False)
     found = sentence_pieces.encode(table(spark, folder, "documents"), model)
     return found.select(F.col("doc").alias("doc_id"), F.col("ids").alias("piece_ids"), F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("text_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the three general kinds with a digest of their places, and the places of all kinds."""
+    def places(finds: Column) -> Column:
+        return F.array_join(F.transform(finds, lambda f: F.concat_ws(":", f["kind"], f["start"], f["stop"])), ",")
+
+    general = [r.kind for r in (secret_scan.ASSIGNED, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)]
+    finds = F.col("finds")
+    return secret_scan.find_secrets(table(spark, folder, "documents")).select(
+        F.col("doc").alias("doc_id"),
+        *[F.size(F.filter(finds, lambda f, kind=kind: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in general],
+        F.sha2(places(F.filter(finds, lambda f: f["kind"].isin(general))), 256).alias("base_sha256"),
+        places(finds).alias("spans"),
+    )
