@@ -118,11 +118,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def places(finds: Column) -> Column:
         return F.array_join(F.transform(finds, lambda f: F.concat_ws(":", f["kind"], f["start"], f["stop"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("finds", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     general = [r.kind for r in (secret_scan.ASSIGNED, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)]
-    finds = F.col("finds")
     return secret_scan.find_secrets(table(spark, folder, "documents")).select(
         F.col("doc").alias("doc_id"),
-        *[F.size(F.filter(finds, lambda f, kind=kind: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in general],
-        F.sha2(places(F.filter(finds, lambda f: f["kind"].isin(general))), 256).alias("base_sha256"),
-        places(finds).alias("spans"),
+        *map(count, general),
+        F.sha2(places(F.filter("finds", lambda f: f["kind"].isin(general))), 256).alias("base_sha256"),
+        places(F.col("finds")).alias("spans"),
     )
