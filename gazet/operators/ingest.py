@@ -107,7 +107,12 @@ def checked_records(files: DataFrame) -> DataFrame:
     """
     from gazet.sources.archive import scanned_records
 
-    named = scanned_records(files).withColumn("norm", normalized(F.col("attrs")))
+    return with_reasons(scanned_records(files))
+
+
+def with_reasons(records: DataFrame) -> DataFrame:
+    """Add ``norm, record_id, reasons`` to rows of ``target, attrs``."""
+    named = records.withColumn("norm", normalized(F.col("attrs")))
     return named.select("*", F.try_element_at("attrs", F.lit("ID")).alias("record_id"),
                         reasons(F.col("target"), map_getter(F.col("norm"))).alias("reasons"))
 
@@ -131,15 +136,15 @@ def valid_records(checked: DataFrame) -> DataFrame:
 
 def quarantine(checked: DataFrame) -> DataFrame:
     """Rejected records with their reasons: ``path, target, record_id, rec_no, reasons, attrs``."""
-    return checked.where(F.size("reasons") > 0).select("path", "target", "record_id", "rec_no", "reasons", "attrs")
+    return checked.where(F.size("reasons") > 0).select("path", "target", "record_id", F.col("rec_no").cast("bigint").alias("rec_no"), "reasons", "attrs")
 
 
-def typed_rows(rows: DataFrame, target: str) -> DataFrame:
-    """Rows of one table typed per its declared columns (from ``norm``)."""
+def typed_rows(rows: DataFrame, target: str, *others: Column) -> DataFrame:
+    """Rows of one table typed per its declared columns (from ``norm``), after the ``others`` as they are."""
     table = TABLES[target]
     get = map_getter(F.col("norm"))
     return rows.where(F.col("target") == target).select(
-        *[typed_value(get(c.name), c).alias(c.name) for c in table.columns]
+        *others, *[typed_value(get(c.name), c).alias(c.name) for c in table.columns]
     )
 
 

@@ -15,11 +15,11 @@ from gazet.operators import ingest as I
 from gazet.operators.documents import search_documents
 from gazet.schemas import ALL_TARGETS, DICTIONARIES, FIRST_STAGE, SEARCH_COLUMNS, SEARCH_SCHEMA, TABLES
 from gazet.session import scratch_folder
-from gazet.sources.archive import child_elements, routed_files, scanned_records
+from gazet.sources.archive import child_elements, folder_records, outside_comments, routed_files, scanned_records
 from gazet.sources.store import BatchTable, staged
 from gazet.sources.tables import Registry, read_registry_files
 
-QUARANTINE_SCHEMA = "path string, target string, record_id string, rec_no int, reasons array<string>, attrs map<string,string>"
+QUARANTINE_SCHEMA = "path string, target string, record_id string, rec_no bigint, reasons array<string>, attrs map<string,string>"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,6 +166,27 @@ def load_hierarchy_job(spark: SparkSession, folder: str, out: str | None = None)
     return store.table("item_adm").read().select(*TABLES["item_adm"].names)
 
 
+def load_folder(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the archive files below the folder ``root`` into the registry tables below ``out``; one row per loaded record.
+
+    Files of any size are read in splits. A file with an invalid record is left out whole and
+    its rejects are kept. Hierarchy files are loaded after all others, as their paths refer to those.
+    """
+    store = RegistryStore(spark, out or scratch_folder(spark, "registry-tables"))
+    checked = outside_comments(staged(I.with_reasons(folder_records(spark, root)), "checked-records", "target"))
+    load_stage(store, checked, FIRST_STAGE, "load", _Budget(None))
+    load_stage(store, checked, ("item_adm",), "load", _Budget(None))
+    valid, found = I.valid_records(checked), None
+    for target in ALL_TARGETS:
+        table = TABLES[target].names
+        value = next((c for c in ("name", "housenum", "number") if c in table), None)
+        rows = I.typed_rows(valid, target, F.col("path").alias("file"))
+        part = rows.select(F.col("file").alias("path"), F.lit(target).alias("target"), "id_", (F.col("objectid") if "objectid" in table else F.lit(None).cast("bigint")).alias("objectid"),
+                           (F.col(value) if value else F.lit(None).cast("string")).alias("value"), "updatedate", "isactive")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 # --- staged, restartable loading -----------------------------------------------
 
 class Interrupted(RuntimeError):
@@ -203,6 +224,14 @@ class RegistryStore:
         return Registry(**tables)
 
 
+def checked_once(store: RegistryStore, files: DataFrame, batch: str) -> DataFrame:
+    """The checked records of ``files``, parsed the first time that ``batch`` runs and read again after a restart."""
+    checked = I.checked_records(files)
+    table = BatchTable(store.spark, f"{store.root}/_checked", checked.schema, ["target"])
+    table.append(checked, batch)
+    return table.read([batch])
+
+
 class _Budget:
     """Counts commits and stops the load after ``stop_after`` of them."""
 
@@ -249,7 +278,7 @@ def registry_load(spark: SparkSession, files: DataFrame, out: str, stop_after: i
     """
     store = RegistryStore(spark, out)
     budget = _Budget(stop_after)
-    checked = staged_records(files)
+    checked = checked_once(store, files, batch)
     load_stage(store, checked, FIRST_STAGE, batch, budget)
     load_stage(store, checked, ("item_adm",), batch, budget)
     by_region, flat = store.search("by_region"), store.search("flat")
