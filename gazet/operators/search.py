@@ -124,9 +124,13 @@ def _fits(g: str) -> str:
       ELSE forall({g}.terms, t -> exists(fts, e -> e.lexeme = t.lexeme)) END)"""
 
 
-def clause_matches(groups_col: str = "groups") -> Column:
-    """True when the document's ``fts`` satisfies every group of the clause."""
-    return F.expr(f"forall({groups_col}, g -> IF(g.negated, NOT {_fits('g')}, {_fits('g')}))")
+def clause_matches() -> Column:
+    """True when the document's ``fts`` satisfies every group of the clause and no clause before it.
+
+    So a document that several alternatives of a query match counts for the first of them alone.
+    """
+    whole = "forall({groups}, g -> IF(g.negated, NOT " + _fits("g") + ", " + _fits("g") + "))"
+    return F.expr(f"{whole.format(groups='groups')} AND NOT exists(prior, c -> {whole.format(groups='c.groups')})")
 
 
 def positive_lexemes(clauses_col: str = "clauses") -> Column:
@@ -200,14 +204,20 @@ def clause_lexemes() -> Column:
     )
 
 
-def match(index: SearchIndex, plans: DataFrame, key: str = "text") -> DataFrame:
-    """Matching ``(key, doc_id)`` pairs with ``fts`` and ``qlex``; each pair once."""
-    clauses = plans.select(key, positive_lexemes().alias("qlex"), F.explode("clauses").alias("c")).select(
+def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str) -> DataFrame:
+    """Matching ``(key, doc_id)`` pairs, each once, with ``rank`` and the columns that order results: ``nlex, objectid, hier_id``.
+
+    ``others`` are more columns of the documents.
+    """
+    clauses = plans.select(key, "clauses", positive_lexemes().alias("qlex"), F.explode("clauses").alias("c")).select(
         key, "qlex", F.col("c.clause").alias("clause"), F.col("c.groups").alias("groups"),
+        F.slice("clauses", 1, F.col("c.clause")).alias("prior"),
         clause_lexemes().alias("clex"),
     )
     positive = clauses.where(F.size("clex") > 0)
     exclusions_only = clauses.where(F.size("clex") == 0)
+    found = [key, "doc_id", relevance().alias("rank"), "nlex", "objectid", "hier_id", *others]
+    docs = index.docs.select("doc_id", "fts", "nlex", "objectid", "hier_id", *others)
 
     # Rarest required lexeme of each clause; a lexeme no document has ends the clause.
     lex = positive.select(key, "clause", F.explode("clex").alias("lexeme"))
@@ -216,26 +226,32 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text") -> DataFrame:
         F.min_by("lexeme", "docs").alias("lexeme"),
         F.sum(F.when(F.col("docs").isNull(), 1).otherwise(0)).alias("_absent"),
     ).where(F.col("_absent") == 0).drop("_absent")
-    candidates = rare.join(index.postings.select("lexeme", "doc_id"), "lexeme").select(key, "clause", "doc_id")
-    checked = (
-        candidates.join(positive.select(key, "clause", "groups", "qlex"), [key, "clause"])
-        .join(index.docs.select("doc_id", "fts"), "doc_id")
-        .where(clause_matches())
-        .select(key, "doc_id", "fts", "qlex")
-    )
+    driven = rare.join(positive.select(key, "clause", "groups", "prior", "qlex"), [key, "clause"])
+    candidates = driven.join(index.postings.select("lexeme", "doc_id"), "lexeme").select(key, "groups", "prior", "qlex", "doc_id")
+    # Candidates are dealt out by document, so that the match test, which costs the most, is
+    # shared by all tasks, and documents are read once.
+    checked = candidates.join(docs.hint("merge"), "doc_id").where(clause_matches()).select(*found)
     # A clause of exclusions only admits every document it does not exclude.
     # Each such clause is copied to every bucket of the documents, so the
     # check is an ordinary distributed equi-join over all documents.
     buckets = int(index.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replicated = exclusions_only.select(
-        key, "groups", "qlex", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
-    every = (
-        index.docs.select("doc_id", "fts", F.pmod("doc_id", F.lit(buckets)).alias("_b"))
-        .join(replicated, "_b")
-        .where(clause_matches())
-        .select(key, "doc_id", "fts", "qlex")
-    )
-    return checked.unionByName(every).dropDuplicates([key, "doc_id"])
+        key, "groups", "prior", "qlex", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
+    every = docs.withColumn("_b", F.pmod("doc_id", F.lit(buckets))).join(replicated, "_b").where(clause_matches()).select(*found)
+    return checked.unionByName(every)
+
+
+def best_matches(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str) -> DataFrame:
+    """The first document of each query that has one, and the number of its ``matches``: ``key, matches, rank, objectid, hier_id, fulladdress`` and ``others``.
+
+    Documents that tie in the order of results go by address. Each task passes on one row for a query.
+    """
+    found = match(index, plans, key, "fulladdress", *others)
+    # NULLs come last in the order of results, so a flag stands before them.
+    place = F.struct(F.col("rank").isNull(), "rank", "nlex", "objectid", F.col("hier_id").isNull(), "hier_id", "fulladdress")
+    first = found.groupBy(key).agg(F.min(F.struct(place, F.struct(*others) if others else F.lit(0).alias("none"))).alias("first"), F.count("*").alias("matches"))
+    best, rest = F.col("first").getField("col1"), F.col("first").getField("col2")
+    return first.select(key, "matches", *[best[c].alias(c) for c in ("rank", "objectid", "hier_id", "fulladdress")], *[rest[c].alias(c) for c in others])
 
 
 def result_order() -> list[Column]:
@@ -278,9 +294,8 @@ def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | Non
     ``k`` rows per key before the shuffle. Without ``k`` every match is
     numbered by ``dense_positions``, which never sorts a key in one task.
     """
-    m = match(index, plans, key).select(key, "doc_id", relevance().alias("rank"))
     # Order on the few columns the ranking needs; the documents join after.
-    lean = m.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
+    lean = match(index, plans, key)
     if k is None:
         numbered = dense_positions(lean, key, result_order())
     else:

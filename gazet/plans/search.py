@@ -107,8 +107,7 @@ def relevance_rank_job(spark: SparkSession, folder: str, q: str | None = None) -
     """Cover-density distance of every match of ``q``."""
     index = stored_index(spark, folder)
     plans = S.query_plans(_query(spark, folder, q, None)).persist()
-    m = S.match(index.of_query(plans), plans).select("doc_id", S.relevance().alias("rank"))
-    return m.join(index.docs, "doc_id").select("objectid", "hier_id", "rank")
+    return S.match(index.of_query(plans), plans).select("objectid", "hier_id", "rank")
 
 
 def regions_with_most_matches(index: S.SearchIndex, plans: DataFrame, n: int = 3) -> list[str]:
@@ -163,13 +162,7 @@ def bulk_geocode_job(spark: SparkSession, folder: str) -> DataFrame:
     index = stored_index(spark, folder)
     queries = read_queries(spark, folder)
     texts = queries.where(F.col("text").isNotNull()).select("text").distinct()
-    found = S.match(index, S.query_plans(texts)).select("text", "doc_id", S.relevance().alias("rank"))
-    lean = found.join(index.docs.select("doc_id", "nlex", "objectid", "hier_id"), "doc_id")
-    # The least row in the order of results, in one aggregation: NULLs come last there, so a flag stands before them.
-    place = F.struct(F.col("rank").isNull(), "rank", "nlex", "objectid", F.col("hier_id").isNull(), "hier_id", "doc_id")
-    first = lean.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("matches"))
-    best = first.select("text", "matches", "first.rank", "first.doc_id").join(
-        index.docs.select("doc_id", "objectid", "hier_id", "fulladdress", "for_nominatim"), "doc_id")
+    best = S.best_matches(index, S.query_plans(texts), "text", "for_nominatim")
     return (queries.select("query_id", "text")
             .join(best, "text", "left")
             .select("query_id", "objectid", "hier_id", "fulladdress", "for_nominatim", "rank",
