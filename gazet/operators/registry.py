@@ -65,11 +65,17 @@ def labelled_versions(reg: Registry, kind: str) -> DataFrame:
     """Current-candidate versions of one kind with their label.
 
     Returns ``objectid, id_, updatedate, value, type_value, label, level`` for
-    every active and actual row. The label is the lower-cased type name, a
-    space and the value; it is NULL when the type does not join.
+    every active and actual row.
     """
-    table, value_col, type_col, dict_name = ENTITY_KINDS[kind]
-    rows = reg.table(table).where(is_current())
+    return labelled(reg, kind, reg.table(ENTITY_KINDS[kind][0]).where(is_current()))
+
+
+def labelled(reg: Registry, kind: str, rows: DataFrame, *others: str) -> DataFrame:
+    """Rows of one entity table with their label, as ``labelled_versions`` returns them, and ``others``.
+
+    The label is the lower-cased type name, a space and the value; it is NULL when the type does not join.
+    """
+    _, value_col, type_col, dict_name = ENTITY_KINDS[kind]
     d = one_per_key(reg.table(dict_name), DICTIONARY_FAMILIES[dict_name][1])
     if kind == "object":
         d = d.select(F.col("level").alias("_dlevel"), F.col("shortname").alias("_dshort"),
@@ -87,7 +93,7 @@ def labelled_versions(reg: Registry, kind: str) -> DataFrame:
     label = F.when(F.col("_tname").isNotNull(), F.concat_ws(" ", F.lower("_tname"), F.col(value_col)))
     return joined.select(
         "objectid", "id_", "updatedate", F.col(value_col).alias("value"),
-        type_value.alias("type_value"), label.alias("label"), level.alias("level"),
+        type_value.alias("type_value"), label.alias("label"), level.alias("level"), *others,
     )
 
 

@@ -124,13 +124,26 @@ def _fits(g: str) -> str:
       ELSE forall({g}.terms, t -> exists(fts, e -> e.lexeme = t.lexeme)) END)"""
 
 
+def _whole(groups: str) -> str:
+    return f"forall({groups}, g -> IF(g.negated, NOT {_fits('g')}, {_fits('g')}))"
+
+
 def clause_matches() -> Column:
     """True when the document's ``fts`` satisfies every group of the clause and no clause before it.
 
     So a document that several alternatives of a query match counts for the first of them alone.
     """
-    whole = "forall({groups}, g -> IF(g.negated, NOT " + _fits("g") + ", " + _fits("g") + "))"
-    return F.expr(f"{whole.format(groups='groups')} AND NOT exists(prior, c -> {whole.format(groups='c.groups')})")
+    return F.expr(f"{_whole('groups')} AND NOT exists(prior, c -> {_whole('c.groups')})")
+
+
+def groups_match() -> str:
+    """SQL: the document's ``fts`` satisfies every one of ``groups``."""
+    return _whole("groups")
+
+
+def query_matches() -> Column:
+    """True when the document's ``fts`` satisfies one of the query's ``clauses``."""
+    return F.expr(f"exists(clauses, c -> {_whole('c.groups')})")
 
 
 def positive_lexemes(clauses_col: str = "clauses") -> Column:
@@ -140,12 +153,16 @@ def positive_lexemes(clauses_col: str = "clauses") -> Column:
 
 def relevance(qlex_col: str = "qlex") -> Column:
     """Cover-density distance: ``(span - m + 1) / m``; NULL when no query lexeme is present."""
+    return F.expr(relevance_sql(qlex_col))
+
+
+def relevance_sql(qlex_col: str) -> str:
     hits = f"filter(fts, e -> array_contains({qlex_col}, e.lexeme))"
     span = f"""array_min(transform(flatten(transform({hits}, h -> h.positions)), a ->
         CASE WHEN exists({hits}, h -> NOT exists(h.positions, p -> p >= a)) THEN NULL
              ELSE array_max(transform({hits}, h -> array_min(filter(h.positions, p -> p >= a)))) - a + 1 END))"""
-    return F.expr(f"""CASE WHEN size({hits}) = 0 THEN CAST(NULL AS DOUBLE)
-        ELSE CAST(({span}) - size({hits}) + 1 AS DOUBLE) / size({hits}) END""")
+    return f"""CASE WHEN size({hits}) = 0 THEN CAST(NULL AS DOUBLE)
+        ELSE CAST(({span}) - size({hits}) + 1 AS DOUBLE) / size({hits}) END"""
 
 
 @dataclass
@@ -204,10 +221,18 @@ def clause_lexemes() -> Column:
     )
 
 
-def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str) -> DataFrame:
+def lexeme_pairs(index: SearchIndex) -> DataFrame:
+    """Postings of every two lexemes of a document: ``lexeme, second, doc_id``."""
+    pairs = F.expr("""flatten(transform(fts, (a, i) -> transform(slice(fts, i + 2, size(fts)),
+        b -> named_struct('lexeme', a.lexeme, 'second', b.lexeme))))""")
+    return index.docs.select("doc_id", F.inline(pairs))
+
+
+def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str, by_pairs: bool = False) -> DataFrame:
     """Matching ``(key, doc_id)`` pairs, each once, with ``rank`` and the columns that order results: ``nlex, objectid, hier_id``.
 
-    ``others`` are more columns of the documents.
+    ``others`` are more columns of the documents. With ``by_pairs`` a clause starts from its two
+    rarest lexemes instead of one: that pays once there are about as many queries as documents.
     """
     clauses = plans.select(key, "clauses", positive_lexemes().alias("qlex"), F.explode("clauses").alias("c")).select(
         key, "qlex", F.col("c.clause").alias("clause"), F.col("c.groups").alias("groups"),
@@ -223,11 +248,16 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str)
     lex = positive.select(key, "clause", F.explode("clex").alias("lexeme"))
     counted = lex.join(index.lexeme_docs, "lexeme", "left")
     rare = counted.groupBy(key, "clause").agg(
-        F.min_by("lexeme", "docs").alias("lexeme"),
+        F.slice(F.sort_array(F.collect_list(F.struct("docs", "lexeme"))), 1, 2 if by_pairs else 1)["lexeme"].alias("rare"),
         F.sum(F.when(F.col("docs").isNull(), 1).otherwise(0)).alias("_absent"),
     ).where(F.col("_absent") == 0).drop("_absent")
     driven = rare.join(positive.select(key, "clause", "groups", "prior", "qlex"), [key, "clause"])
-    candidates = driven.join(index.postings.select("lexeme", "doc_id"), "lexeme").select(key, "groups", "prior", "qlex", "doc_id")
+    start = [key, "groups", "prior", "qlex", "doc_id"]
+    first = driven.withColumn("lexeme", F.get("rare", F.lit(0)))
+    candidates = first.where(F.size("rare") == 1).join(index.postings.select("lexeme", "doc_id"), "lexeme").select(*start)
+    if by_pairs:
+        two = driven.where(F.size("rare") == 2).withColumns({"lexeme": F.array_min("rare"), "second": F.array_max("rare")})
+        candidates = candidates.unionByName(two.join(lexeme_pairs(index), ["lexeme", "second"]).select(*start))
     # Candidates are dealt out by document, so that the match test, which costs the most, is
     # shared by all tasks, and documents are read once.
     checked = candidates.join(docs.hint("merge"), "doc_id").where(clause_matches()).select(*found)
@@ -241,14 +271,33 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str)
     return checked.unionByName(every)
 
 
+# The order of results as a value: the smaller comes first. NULLs come last, so a flag stands before them.
+PLACE = (F.expr("rank IS NULL"), "rank", "nlex", "objectid", F.expr("hier_id IS NULL"), "hier_id")
+
+
+def places(index: SearchIndex, targets: DataFrame) -> DataFrame:
+    """Where each query finds a known object: ``text, wanted, place`` (1: first) for rows of ``text, wanted`` that are found at all.
+
+    The object's own best match is looked up by its id. Then the query's better matches are
+    counted, so no list of results is sorted or kept.
+    """
+    plans = query_plans(targets.select("text").distinct()).checkpoint()
+    docs = index.docs.select("fts", "nlex", "objectid", "hier_id")
+    own = targets.select("text", "wanted").distinct().join(plans, "text").join(docs, F.col("wanted") == F.col("objectid")).where(query_matches())
+    ranked_own = own.withColumn("qlex", positive_lexemes()).withColumn("rank", relevance())
+    known = ranked_own.groupBy("text", "wanted").agg(F.min(F.struct(*PLACE)).alias("own")).checkpoint()
+    better = match(index, plans, by_pairs=True).select("text", F.struct(*PLACE).alias("other")).join(known, "text").where("other < own")
+    ahead = better.groupBy("text", "wanted").agg(F.count("*").alias("ahead"))
+    return known.join(ahead, ["text", "wanted"], "left").select("text", "wanted", (F.coalesce("ahead", F.lit(0)) + 1).alias("place"))
+
+
 def best_matches(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str) -> DataFrame:
     """The first document of each query that has one, and the number of its ``matches``: ``key, matches, rank, objectid, hier_id, fulladdress`` and ``others``.
 
     Documents that tie in the order of results go by address. Each task passes on one row for a query.
     """
     found = match(index, plans, key, "fulladdress", *others)
-    # NULLs come last in the order of results, so a flag stands before them.
-    place = F.struct(F.col("rank").isNull(), "rank", "nlex", "objectid", F.col("hier_id").isNull(), "hier_id", "fulladdress")
+    place = F.struct(*PLACE, "fulladdress")
     first = found.groupBy(key).agg(F.min(F.struct(place, F.struct(*others) if others else F.lit(0).alias("none"))).alias("first"), F.count("*").alias("matches"))
     best, rest = F.col("first").getField("col1"), F.col("first").getField("col2")
     return first.select(key, "matches", *[best[c].alias(c) for c in ("rank", "objectid", "hier_id", "fulladdress")], *[rest[c].alias(c) for c in others])

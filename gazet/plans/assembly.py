@@ -17,6 +17,7 @@ from gazet.operators.documents import (
     resolve_elements,
     search_documents,
 )
+from gazet.operators.history import address_history
 from gazet.session import scratch_folder
 from gazet.sources.store import write_search_tables, read_search_table
 from gazet.sources.tables import Registry
@@ -90,6 +91,11 @@ def search_text_job(spark: SparkSession, folder: str) -> DataFrame:
                                        F.col("search_text").alias("text"))
 
 
+def address_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object's full address from its first day on, with a row for each day that changes it."""
+    return address_history(Registry.from_folder(spark, folder))
+
+
 def geocoder_address_job(spark: SparkSession, folder: str) -> DataFrame:
     """Object names and house numbers of every hierarchy row, for a geocoder."""
     return _rows(spark, folder).select(F.col("id_").alias("hier_id"), "objectid", "for_nominatim")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from gazet.functions.text import DEFAULT_CLASSES, stem_vocabulary
 from gazet.operators import search as S
+from gazet.operators import typos
 from gazet.operators.analysis import stemmed_token_rows
 from gazet.operators.documents import search_documents
+from gazet.operators.registry import components
 from gazet.schemas import ALL_TARGETS
 from gazet.session import checkpoint_root, scratch_folder
 from gazet.sources.store import FileSystem, read_search_table, table_version, write_search_tables
@@ -194,6 +196,34 @@ def flagship_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("text").alias("q"), "pos", "objectid", "fulladdress", "for_nominatim")
 
 
+def search_typo_tolerant_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored query's matches, also where a word has two letters swapped, one missing, or Latin letters.
+
+    ``corrected`` is the number of words that had to be corrected; the fewest come first.
+    """
+    registry = Registry.from_folder(spark, folder)
+    on_paths = registry.item_adm.select(F.explode("path").alias("objectid")).distinct()
+    words = typos.document_words(components(registry).join(on_paths, "objectid", "left_semi"))
+    queries = read_queries(spark, folder)
+    found = typos.ranked(stored_index(spark, folder), queries.where("text IS NOT NULL").select("text").distinct(), words)
+    return queries.select("query_id", "text").join(found, "text").select("query_id", "pos", "objectid", "hier_id", "corrected", "rank")
+
+
+def search_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the search finds active addresses by their own full text, per region.
+
+    ``found`` addresses appear among their results, ``first`` of them at the top;
+    ``mean_reciprocal_rank`` is the mean of 1 / place, 0 where an address isn't found.
+    """
+    index = stored_index(spark, folder)
+    asked = (index.docs.where(F.col("struct.isactive") & (F.col("fulladdress") != ""))
+             .select("regioncode", F.col("objectid").alias("wanted"), F.col("fulladdress").alias("text")).distinct())
+    found = asked.join(S.places(index, asked), ["text", "wanted"], "left")
+    return found.groupBy("regioncode").agg(
+        F.count("*").alias("addresses"), F.count("place").alias("found"), F.count_if(F.col("place") == 1).alias("first"),
+        (F.sum(F.coalesce(1 / F.col("place"), F.lit(0.0))) / F.count("*")).alias("mean_reciprocal_rank"))
+
+
 # --- analysis reports over the stored queries --------------------------------
 
 def tokens_job(spark: SparkSession, folder: str, classes=DEFAULT_CLASSES) -> DataFrame:
