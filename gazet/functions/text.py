@@ -198,14 +198,14 @@ def stem_steps(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def stem_vocabulary(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """Map each distinct token to its lexeme; integers are their own lexeme.
+    """Map each distinct token to its lexeme; tokens with a digit are their own lexeme.
 
     Runs on the distinct vocabulary, so every word is stemmed once however
     often it occurs.
     """
     vocab = tokens.select(F.col(token_col).alias("token")).where(F.col("token").isNotNull()).distinct()
     stemmed = stem_steps(vocab, "token", "_stem")
-    is_number = F.col("token").rlike("^-?[0-9]+$")
+    is_number = F.col("token").rlike(r"\p{N}")
     return stemmed.select("token", F.when(is_number, F.col("token")).otherwise(F.col("_stem")).alias("lexeme"))
 
 

@@ -122,14 +122,21 @@ def document_columns(rows: DataFrame) -> DataFrame:
 
 
 def search_documents(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
-                     hierarchy: DataFrame | None = None) -> DataFrame:
-    """The search table: ``fulladdress, fts, for_nominatim, struct, regioncode``.
+                     hierarchy: DataFrame | None = None, others: tuple[str, ...] = ()) -> DataFrame:
+    """The search table: ``fulladdress, fts, for_nominatim, struct, regioncode`` and ``others`` of ``DOC_KEY``.
 
     One document per hierarchy row whose path is not NULL, active or not,
     exact repeats included.
     """
     rows = assembled_rows(reg, stop_words, classes, hierarchy)
-    return document_columns(rows).select("fulladdress", "fts", "for_nominatim", "struct", "regioncode")
+    return document_columns(rows).select("fulladdress", "fts", "for_nominatim", "struct", "regioncode", *others)
+
+
+def full_addresses(reg: Registry, hierarchy: DataFrame, *others: str) -> DataFrame:
+    """``objectid, fulladdress`` and ``others`` for each row of ``hierarchy``; only entities on its paths are read."""
+    comp = components(on_paths(reg, hierarchy)).withColumns({"toks": F.lit(None), "ntok": F.lit(None)})
+    rows = assembled_rows(reg, hierarchy=hierarchy, comp=comp, extra_keys=others)
+    return rows.select("objectid", F.array_join(F.transform("parts", lambda x: x["label"]), ", ").alias("fulladdress"), *others)
 
 
 def document_json(struct_col: str = "struct") -> Column:

@@ -93,7 +93,7 @@ def labelled(reg: Registry, kind: str, rows: DataFrame, *others: str) -> DataFra
     label = F.when(F.col("_tname").isNotNull(), F.concat_ws(" ", F.lower("_tname"), F.col(value_col)))
     return joined.select(
         "objectid", "id_", "updatedate", F.col(value_col).alias("value"),
-        type_value.alias("type_value"), label.alias("label"), level.alias("level"), *others,
+        type_value.alias("type_value"), label.alias("label"), level.alias("level"), F.lower("_tname").alias("type"), *others,
     )
 
 
@@ -110,7 +110,7 @@ def current_by_object(reg: Registry) -> DataFrame:
     for kind in KIND_ORDER:
         part = labelled_versions(reg, kind).withColumn("kind", F.lit(kind))
         union = part if union is None else union.unionByName(part)
-    payload = F.struct("id_", "updatedate", "value", "type_value", "label", "level")
+    payload = F.struct("id_", "updatedate", "value", "type_value", "label", "level", "type")
     order = F.struct("updatedate", "id_")
     aggs = [
         F.max_by(payload, F.when(F.col("kind") == kind, order)).alias(kind) for kind in KIND_ORDER
@@ -139,15 +139,16 @@ def components_from_current(cur: DataFrame) -> DataFrame:
     label_kind = _first_kind(cur, "label", KIND_ORDER)
     kind = F.coalesce(term_kind, label_kind)
     level = F.when(kind == "object", F.col("object.level"))
+    type_name = F.coalesce(*[F.when(kind == k, F.col(f"{k}.type")) for k in KIND_ORDER])
     return cur.select(
         "objectid", label.alias("label"), term.alias("term"), geo.alias("geo"),
-        kind.alias("kind"), level.alias("level"),
+        kind.alias("kind"), level.alias("level"), type_name.alias("type"),
         F.col("object").isNotNull().alias("is_object"),
     )
 
 
 def components(reg: Registry) -> DataFrame:
-    """``objectid, label, term, geo, kind, level, is_object`` for ids with any of the three."""
+    """``objectid, label, term, geo, kind, level, type, is_object`` for ids with any of the three."""
     comp = components_from_current(current_by_object(reg))
     return comp.where(
         F.col("label").isNotNull() | F.col("term").isNotNull() | F.col("geo").isNotNull()

@@ -23,6 +23,7 @@ checked against every document, as their meaning requires.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -196,7 +197,7 @@ class SearchIndex:
     def save(self, path: str) -> None:
         """Write the three tables below ``path``, postings and counts sorted by lexeme."""
         self.docs.write.parquet(f"{path}/docs")
-        stored = self.load(self.docs.sparkSession, path, ("docs",)).docs
+        stored = self.docs.sparkSession.read.parquet(f"{path}/docs")
         # With the document in the key, a lexeme that most documents hold fills many files.
         postings = stored.select("doc_id", F.inline("fts")).repartitionByRange("lexeme", "doc_id").sortWithinPartitions("lexeme", "doc_id")
         postings.write.parquet(f"{path}/postings")
@@ -204,8 +205,27 @@ class SearchIndex:
         counts.repartitionByRange("lexeme").sortWithinPartitions("lexeme").write.parquet(f"{path}/lexeme_docs")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, tables: tuple[str, ...] = ("docs", "postings", "lexeme_docs")) -> "SearchIndex":
-        return cls(**{t: spark.read.parquet(f"{path}/{t}") if t in tables else None for t in ("docs", "postings", "lexeme_docs")})
+    def load(cls, spark: SparkSession, *layers: str) -> "SearchIndex":
+        """The stored index; each layer after the first names documents to leave out (``gone``) and adds others.
+
+        Postings of documents that are gone find no document, so they stay where they are.
+        """
+        def every(name: str) -> DataFrame:
+            return reduce(DataFrame.unionByName, [spark.read.parquet(f"{layer}/{name}") for layer in layers])
+
+        if len(layers) == 1:
+            return cls(*map(every, ("docs", "postings", "lexeme_docs")))
+        gone = reduce(DataFrame.unionByName, [spark.read.parquet(f"{layer}/gone") for layer in layers[1:]])
+        counts = every("lexeme_docs").groupBy("lexeme").agg(F.sum("docs").alias("docs"))
+        return cls(every("docs").join(gone, "doc_id", "left_anti"), every("postings"), counts)
+
+    @classmethod
+    def add_layer(cls, path: str, number: int, gone: DataFrame, documents: DataFrame) -> None:
+        """Write a layer below ``path``: the ids of documents that are ``gone``, and new documents with their postings."""
+        gone.select("doc_id").distinct().write.parquet(f"{path}/gone")
+        new = cls.build(documents, materialize=False)
+        # Ids of a layer begin where no other layer's can be.
+        cls(new.docs.withColumn("doc_id", F.col("doc_id") + (number << 56)), new.postings, new.lexeme_docs).save(path)
 
     def of_query(self, plans: DataFrame) -> "SearchIndex":
         """The index with only the lexemes that one query's plan requires, so files of others are skipped."""

@@ -109,6 +109,18 @@ def file_row_cap_job(spark: SparkSession, folder: str, cap: int = -1) -> DataFra
     return recs.select("path", "target", "attrs")
 
 
+def valid_typed_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The typed rows of the folder's valid archive files for each table; the files are parsed once."""
+    valid = I.valid_records(staged_records(_files(spark, folder)))
+    return {t: I.typed_rows(valid, t) for t in ALL_TARGETS}
+
+
+def updated_registry(spark: SparkSession, folder: str) -> Registry:
+    """The folder's registry with every valid archive file appended."""
+    base = Registry.from_folder(spark, folder)
+    return Registry(**{t: base.table(t).unionByName(rows) for t, rows in valid_typed_rows(spark, folder).items()})
+
+
 # --- typed loads -------------------------------------------------------------
 
 def staged_records(files: DataFrame) -> DataFrame:

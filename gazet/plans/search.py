@@ -16,7 +16,7 @@ from gazet.functions.text import DEFAULT_CLASSES, stem_vocabulary
 from gazet.operators import search as S
 from gazet.operators import typos
 from gazet.operators.analysis import stemmed_token_rows
-from gazet.operators.documents import search_documents
+from gazet.operators.documents import on_paths, search_documents
 from gazet.operators.registry import components
 from gazet.schemas import ALL_TARGETS
 from gazet.session import checkpoint_root, scratch_folder
@@ -31,20 +31,26 @@ QUERY_FORMS = {
 }
 
 
-def stored_index(spark: SparkSession, folder: str) -> S.SearchIndex:
-    """The search index of the folder's registry, built on first use and kept below the shared folder.
+def index_layers(spark: SparkSession, folder: str, classes: tuple[str, ...] = DEFAULT_CLASSES) -> list[str]:
+    """The folders of the registry's search index, built on first use and kept below the shared folder.
 
     It is found again by the version of the registry's files, so an index of older
     files is never read. It becomes visible only once it is whole.
     """
     registry = Registry.from_folder(spark, folder)
     root = f"{checkpoint_root(spark)}/search-index"
-    fs, mark = FileSystem(spark, root), f"{root}/{table_version(spark, [registry.table(t) for t in ALL_TARGETS])}"
+    version = table_version(spark, [registry.table(t) for t in ALL_TARGETS])
+    fs, mark = FileSystem(spark, root), f"{root}/{version}-{'-'.join(classes)}"
     if not fs.exists(mark):
         path = f"{root}/data-{uuid.uuid4().hex}"
-        S.SearchIndex.build(search_documents(registry), materialize=False).save(path)
+        S.SearchIndex.build(search_documents(registry, classes=classes, others=("path",)), materialize=False).save(path)
         fs.publish(mark, path)
-    return S.SearchIndex.load(spark, fs.read_text(mark))
+    return fs.read_text(mark).split("\n")
+
+
+def stored_index(spark: SparkSession, folder: str, classes: tuple[str, ...] = DEFAULT_CLASSES) -> S.SearchIndex:
+    """The search index of the folder's registry, built on first use; ``classes`` are the kinds of tokens that it holds."""
+    return S.SearchIndex.load(spark, *index_layers(spark, folder, classes))
 
 
 def _texts(spark: SparkSession, q: str) -> DataFrame:
@@ -196,14 +202,32 @@ def flagship_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("text").alias("q"), "pos", "objectid", "fulladdress", "for_nominatim")
 
 
+def structured_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The best match of every stored query, as the parts of its address: level, type and name of each.
+
+    House numbers with letters (``40а``) are searched for, too.
+    """
+    registry, classes = Registry.from_folder(spark, folder), (*DEFAULT_CLASSES, "alnum")
+    queries = read_queries(spark, folder)
+    plans = S.query_plans(queries.where("text IS NOT NULL").select("text").distinct(), classes=classes)
+    best = S.best_matches(stored_index(spark, folder, classes), plans, "text", "path").select("text", "objectid", "path").checkpoint()
+    elements = best.select("text", F.posexplode("path").alias("pos", "element"))
+    level = F.when(F.col("kind") == "object", F.col("level")).otherwise(F.col("kind"))
+    parts = elements.join(components(on_paths(registry, best)), F.col("element") == F.col("objectid")).select(
+        "text", F.struct("pos", F.struct("objectid", level.alias("level"), "type", F.col("term").alias("name")).alias("part")).alias("p"))
+    found = parts.groupBy("text").agg(F.array_sort(F.collect_list("p"))["part"].alias("address"))
+    none = F.array().cast(found.schema["address"].dataType)
+    addressed = best.select("text", "objectid").join(found, "text", "left").withColumn("address", F.coalesce("address", none))
+    return queries.select("query_id", "text").join(addressed, "text", "left").select("query_id", "objectid", "address")
+
+
 def search_typo_tolerant_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored query's matches, also where a word has two letters swapped, one missing, or Latin letters.
 
     ``corrected`` is the number of words that had to be corrected; the fewest come first.
     """
     registry = Registry.from_folder(spark, folder)
-    on_paths = registry.item_adm.select(F.explode("path").alias("objectid")).distinct()
-    words = typos.document_words(components(registry).join(on_paths, "objectid", "left_semi"))
+    words = typos.document_words(components(on_paths(registry, registry.item_adm)).where("term IS NOT NULL"))
     queries = read_queries(spark, folder)
     found = typos.ranked(stored_index(spark, folder), queries.where("text IS NOT NULL").select("text").distinct(), words)
     return queries.select("query_id", "text").join(found, "text").select("query_id", "pos", "objectid", "hier_id", "corrected", "rank")

@@ -41,9 +41,12 @@ def route(path: Column) -> tuple[Column, Column]:
     return target, tag
 
 
-def routed_files(files: DataFrame) -> DataFrame:
-    """Distinct routed files: ``path, modified, target, tag, body``; of a repeated path the earliest delivery counts."""
-    target, tag = route(F.col("path"))
+def routed_files(files: DataFrame, only: tuple[str, str, str] | None = None) -> DataFrame:
+    """Distinct routed files: ``path, modified, target, tag, body``; of a repeated path the earliest delivery counts.
+
+    ``only`` routes by a rule of its own instead: target, record tag, and what a path must contain.
+    """
+    target, tag = route(F.col("path")) if only is None else (F.when(F.col("path").rlike(only[2]), F.lit(x)) for x in only[:2])
     first = (files.where(target.isNotNull()).groupBy("path")
              .agg(F.min(F.struct("modified", "body")).alias("first")).select("path", "first.*"))
     return first.select("path", "modified", target.alias("target"), tag.alias("tag"), "body")
@@ -94,13 +97,13 @@ def child_elements(element: Column) -> Column:
     ))
 
 
-def scanned_records(files: DataFrame, with_children: bool = False) -> DataFrame:
+def scanned_records(files: DataFrame, with_children: bool = False, only: tuple[str, str, str] | None = None) -> DataFrame:
     """One row per record of every routed file: ``path, modified, target, rec_no, attrs`` (and ``element``).
 
     Elements without attributes are not records; ``rec_no`` doesn't count them.
     """
     elements = F.filter(record_elements(without_comments(F.col("body")), F.col("tag")), lambda e: _start_attrs(e) != "")
-    rows = routed_files(files).select("path", "modified", "target", F.posexplode(elements).alias("rec_no", "element"))
+    rows = routed_files(files, only).select("path", "modified", "target", F.posexplode(elements).alias("rec_no", "element"))
     found = rows.withColumn("attrs", attribute_map(_start_attrs(F.col("element"))))
     return found.select("path", "modified", "target", "rec_no", "attrs", *(["element"] if with_children else []))
 
