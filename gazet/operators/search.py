@@ -291,8 +291,9 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str,
     return checked.unionByName(every)
 
 
-# The order of results as a value: the smaller comes first. NULLs come last, so a flag stands before them.
-PLACE = (F.expr("rank IS NULL"), "rank", "nlex", "objectid", F.expr("hier_id IS NULL"), "hier_id")
+def place(*others: str) -> Column:
+    """The order of results as a value: the smaller comes first. NULLs come last, so a flag stands before them."""
+    return F.struct(F.col("rank").isNull(), "rank", "nlex", "objectid", F.col("hier_id").isNull(), "hier_id", *others)
 
 
 def places(index: SearchIndex, targets: DataFrame) -> DataFrame:
@@ -305,8 +306,8 @@ def places(index: SearchIndex, targets: DataFrame) -> DataFrame:
     docs = index.docs.select("fts", "nlex", "objectid", "hier_id")
     own = targets.select("text", "wanted").distinct().join(plans, "text").join(docs, F.col("wanted") == F.col("objectid")).where(query_matches())
     ranked_own = own.withColumn("qlex", positive_lexemes()).withColumn("rank", relevance())
-    known = ranked_own.groupBy("text", "wanted").agg(F.min(F.struct(*PLACE)).alias("own")).checkpoint()
-    better = match(index, plans, by_pairs=True).select("text", F.struct(*PLACE).alias("other")).join(known, "text").where("other < own")
+    known = ranked_own.groupBy("text", "wanted").agg(F.min(place()).alias("own")).checkpoint()
+    better = match(index, plans, by_pairs=True).select("text", place().alias("other")).join(known, "text").where("other < own")
     ahead = better.groupBy("text", "wanted").agg(F.count("*").alias("ahead"))
     return known.join(ahead, ["text", "wanted"], "left").select("text", "wanted", (F.coalesce("ahead", F.lit(0)) + 1).alias("place"))
 
@@ -317,8 +318,7 @@ def best_matches(index: SearchIndex, plans: DataFrame, key: str = "text", *other
     Documents that tie in the order of results go by address. Each task passes on one row for a query.
     """
     found = match(index, plans, key, "fulladdress", *others)
-    place = F.struct(*PLACE, "fulladdress")
-    first = found.groupBy(key).agg(F.min(F.struct(place, F.struct(*others) if others else F.lit(0).alias("none"))).alias("first"), F.count("*").alias("matches"))
+    first = found.groupBy(key).agg(F.min(F.struct(place("fulladdress"), F.struct(*others) if others else F.lit(0).alias("none"))).alias("first"), F.count("*").alias("matches"))
     best, rest = F.col("first").getField("col1"), F.col("first").getField("col2")
     return first.select(key, "matches", *[best[c].alias(c) for c in ("rank", "objectid", "hier_id", "fulladdress")], *[rest[c].alias(c) for c in others])
 

@@ -1,9 +1,14 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gazet.schemas import TABLES
+
+DAY = dt.date(2026, 1, 1)
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -34,3 +39,16 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def write_registry(spark):
+    """Writes registry tables below a folder from rows that name only the columns that matter."""
+    def write(folder: str, **tables: list[dict]) -> str:
+        for target, table in TABLES.items():
+            usual = {"bigint": 1, "int": 1, "boolean": True, "date": DAY, "string": "", "path": []}
+            rows = [{c.name: usual[c.type] for c in table.columns} | row for row in tables.get(target, [])]
+            spark.createDataFrame([[r[n] for n in table.names] for r in rows], table.schema).write.parquet(f"{folder}/{table.stored}.parquet")
+        return folder
+
+    return write
