@@ -9,7 +9,7 @@ from gazet.llm import byte_bpe, queries, token_counts, token_files
 
 TEXTS = [
     "Plain words, twice twice.", "", " ", "  two  spaces ", " lead", "trail ", "a\n b\n\n  c \t d", "don't I'll 12 34.5%", "ünï çödé 日本 語 🙂🙂",
-    "<|endoftext|> is text", "tab\there  nbsp  em", "x" * 3000, "one two " * 5000, "end\n", " \n", "a \nb",
+    "<|endoftext|> is one token", "so is<|endoftext|>this <|endoftext|>", "<|endoftext|>", "a Ġb Ġ", "tab\there  nbsp  em", "x" * 3000, "one two " * 5000, "end\n", " \n", "a \nb",
 ]
 
 
@@ -23,7 +23,6 @@ def spec():
 def whole(spec):
     """Ids and character offsets by encoding each text at once."""
     own = Tokenizer.from_str(spec)
-    own.encode_special_tokens = True
     return lambda text: own.encode(text, add_special_tokens=False)
 
 
