@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ ORDER = 4
 # Numbers in a file of the stored models, on average, until there are 2**MOST_BITS files.
 FILE_NUMBERS, MOST_BITS = 1 << 17, 10
 OPEN, CLOSE = "\x02", "\x03"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 # Distinct words that a task holds before it passes on their counts or starts its table anew.
 KEPT_WORDS = 250_000
 # One text in so many is kept from the models that measure what a language's texts need.

@@ -105,6 +105,9 @@ def with_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", te
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule) -> DataFrame:
     """``docs`` with the repeated lines cut from its text; ``rule`` as in ``repeated_line_bitmaps``."""
-    marked = with_bitmaps(docs, repeated_line_bitmaps(docs, id_col, text_col, **rule), id_col, text_col)
-    text = F.when(F.col("__dropped").isNull(), F.col(text_col)).otherwise(kept_lines(F.col(text_col), F.col("__dropped")))
-    return marked.withColumn(text_col, text).select(*docs.columns)
+    # The row goes as one column, so no name of its own can clash.
+    bitmaps, row = repeated_line_bitmaps(docs, id_col, text_col, **rule), F.col("row")
+    marked = docs.select(F.struct("*").alias("row")).join(
+        bitmaps.hint("shuffle_hash"), (F.xxhash64(row[text_col]) == F.col("text_hash")) & row[id_col].eqNullSafe(F.col("doc")), "left")
+    text = F.when(F.col("dropped").isNull(), row[text_col]).otherwise(kept_lines(row[text_col], F.col("dropped")))
+    return marked.select(*[(text if c == text_col else row[c]).alias(c) for c in docs.columns])

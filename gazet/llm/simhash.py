@@ -151,9 +151,12 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rule) -> DataFrame:
-    """The rows of ``docs`` whose id names a component; of rows that share it one stays, and rows without an id all do."""
-    found = near_duplicates(docs, id_col, text_col, **rule)
-    stay = found.where("doc = component").select(F.col("doc").alias("__doc")).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(stay, F.col(id_col) == F.col("__doc"), "left_semi")
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
-    return known.withColumn("__row", first).where("__row = 1").select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    """One row of ``docs`` for each component: the one with the smallest id, then text hash; rows without an id come last.
+
+    Rows that share an id but not a text are documents of their own.
+    """
+    own = docs.select(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    stay = near_duplicates(own.select("key", "text"), "key", "text", **rule).where("doc = component").select("doc").distinct()
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    kept = own.select("key", "row").join(stay, F.col("key") == F.col("doc"), "left_semi").withColumn("copy", first).where("copy = 1")
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

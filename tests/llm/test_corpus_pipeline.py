@@ -2,6 +2,7 @@ import os
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
@@ -44,6 +45,21 @@ def test_each_stage_takes_effect(spark, folder):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_columns_of_any_name_pass_through(spark, folder):
+    names = ["__doc", "__row", "__dropped", "__hash", "row", "doc", "key", "copy", "dropped", "text_hash", "component", "print", "hash"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for stage in (corpus_pipeline.fresh_lines, corpus_pipeline.one_of_near_copies):
+        docs = stage(spark, docs, folder).checkpoint()
+    rows = docs.collect()
+    assert len(rows) > 20 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
+def test_copies_with_shared_and_missing_ids(spark, folder):
+    rows = [(1, text(1)), (1, text(2)), (None, text(1)), (None, text(3)), (None, text(3)), (2, text(2)), (2, text(2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, corpus_pipeline.one_of_near_copies(spark, docs, folder).collect())) == sorted(map(str, spark.createDataFrame([rows[0], rows[1], rows[3]], docs.schema).collect()))
+
+
 def test_whole_run_and_empty_table(spark, folder, tmp_path):
     found = corpus_pipeline.run(spark, folder).collect()
     assert len(found) == 23 and all(r.piece_ids for r in found)

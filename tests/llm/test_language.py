@@ -80,6 +80,8 @@ def test_predictions_and_odd_rows(spark, rows):
     assert by[44].lang_pred == by[None].lang_pred == "en" and not by[44].rejected
     assert sorted(r.rejected for r in got if r.doc == 45) == [False, True]
     assert {r.lang_pred for r in language.identify(docs, []).collect()} == {"und"}
+    signs = spark.createDataFrame([(1, "½ ² ① Ⅷ 12"), (2, "½ the")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identify(signs, language.learn(docs)).orderBy("doc").collect()] == [True, False]
     assert language.learn(docs.limit(0)) == []
 
 

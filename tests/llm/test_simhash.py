@@ -59,5 +59,5 @@ def test_components_and_odd_rows(spark):
     assert got == {(7, 3), (3, 3), (9, 3), (5, 5), (11, 11), (12, 11), (None, 3), (None, None)}
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["11", "3", "5", "None", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["11", "3", "5", "None"]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
