@@ -135,7 +135,7 @@ def search_documents(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
 def full_addresses(reg: Registry, hierarchy: DataFrame, *others: str) -> DataFrame:
     """``objectid, fulladdress`` and ``others`` for each row of ``hierarchy``; only entities on its paths are read."""
     comp = components(on_paths(reg, hierarchy)).withColumns({"toks": F.lit(None), "ntok": F.lit(None)})
-    rows = assembled_rows(reg, hierarchy=hierarchy, comp=comp, extra_keys=others)
+    rows = assembled_rows(reg, hierarchy=hierarchy, comp=comp, extra_keys=tuple(c for c in others if c not in DOC_KEY))
     return rows.select("objectid", F.array_join(F.transform("parts", lambda x: x["label"]), ", ").alias("fulladdress"), *others)
 
 

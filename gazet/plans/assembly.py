@@ -14,12 +14,13 @@ from gazet.operators.documents import (
     assembled_rows,
     document_columns,
     document_json,
+    full_addresses,
     resolve_elements,
     search_documents,
 )
 from gazet.operators.history import address_history
 from gazet.session import scratch_folder
-from gazet.sources.store import write_search_tables, read_search_table
+from gazet.sources.store import read_search_table, staged, write_search_tables
 from gazet.sources.tables import Registry
 
 
@@ -138,35 +139,12 @@ def search_table_build_job(spark: SparkSession, folder: str, out: str | None = N
     return read_search_table(spark, out, "flat")
 
 
-def largest_regions(hierarchy: DataFrame, n: int = 3) -> list[str]:
-    """The ``n`` region codes with the most hierarchy rows (ties by code), as a list."""
-    top = (hierarchy.where(F.col("regioncode").isNotNull()).groupBy("regioncode").count()
-           .orderBy(F.col("count").desc(), "regioncode").limit(n).collect())
-    return [r.regioncode for r in top]
-
-
-def region_partition_job(spark: SparkSession, folder: str, codes=None, out: str | None = None) -> DataFrame:
-    """Documents of chosen regions, read back from the region-partitioned table.
-
-    The codes are literal partition values, so the read lists and scans only
-    their partitions. With no ``codes`` the three largest regions are used.
-    """
-    out = out or scratch_folder(spark, "search-table")
-    reg = Registry.from_folder(spark, folder)
-    docs = search_documents(reg)
-    write_search_tables(docs, out, flat=False)
-    codes = largest_regions(reg.item_adm) if codes is None else list(codes)
-    stored = read_search_table(spark, out, "by_region")
-    return stored.where(F.col("regioncode").isin(codes)).select(*docs.columns)
-
-
 def address_preview_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Full addresses of the ``n`` hierarchy rows with the smallest ids."""
     reg = Registry.from_folder(spark, folder)
-    first = (reg.item_adm.where(F.col("path").isNotNull())
-             .orderBy(F.col("id_").asc_nulls_last()).limit(n))
-    rows = document_columns(assembled_rows(reg, hierarchy=first))
-    return rows.select("id_", "fulladdress")
+    # The rows are written once, so all that follows sees the same choice among equal ids.
+    first = staged(reg.item_adm.where(F.col("path").isNotNull()).orderBy(F.col("id_").asc_nulls_last()).limit(n), "first-rows")
+    return full_addresses(reg, first, "id_").select("id_", "fulladdress")
 
 
 def postings_build_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

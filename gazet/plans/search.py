@@ -8,6 +8,7 @@ an exclusion, a quoted phrase), so that routine runs exercise real traffic.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from gazet.operators import typos
 from gazet.operators.analysis import stemmed_token_rows
 from gazet.operators.documents import on_paths, search_documents
 from gazet.operators.registry import components
-from gazet.schemas import ALL_TARGETS
+from gazet.schemas import ALL_TARGETS, SEARCH_COLUMNS
 from gazet.session import checkpoint_root, scratch_folder
 from gazet.sources.store import FileSystem, read_search_table, table_version, write_search_tables
 from gazet.sources.tables import Registry, read_queries
@@ -31,21 +32,39 @@ QUERY_FORMS = {
 }
 
 
-def index_layers(spark: SparkSession, folder: str, classes: tuple[str, ...] = DEFAULT_CLASSES) -> list[str]:
-    """The folders of the registry's search index, built on first use and kept below the shared folder.
+def stored_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """What ``write`` has stored for the folder's registry: written on first use and kept below the shared folder.
 
-    It is found again by the version of the registry's files, so an index of older
-    files is never read. It becomes visible only once it is whole.
+    It is found again by the version of the registry's files, so nothing made from older
+    files is ever read. It becomes visible only once it is whole.
     """
     registry = Registry.from_folder(spark, folder)
     root = f"{checkpoint_root(spark)}/search-index"
     version = table_version(spark, [registry.table(t) for t in ALL_TARGETS])
-    fs, mark = FileSystem(spark, root), f"{root}/{version}-{'-'.join(classes)}"
+    fs, mark = FileSystem(spark, root), f"{root}/{version}-{name}"
     if not fs.exists(mark):
         path = f"{root}/data-{uuid.uuid4().hex}"
-        S.SearchIndex.build(search_documents(registry, classes=classes, others=("path",)), materialize=False).save(path)
+        write(path)
         fs.publish(mark, path)
-    return fs.read_text(mark).split("\n")
+    return fs.read_text(mark)
+
+
+def index_layers(spark: SparkSession, folder: str, classes: tuple[str, ...] = DEFAULT_CLASSES) -> list[str]:
+    """The folders of the registry's search index, which is built on first use."""
+    def write(path: str) -> None:
+        registry = Registry.from_folder(spark, folder)
+        S.SearchIndex.build(search_documents(registry, classes=classes, others=("path",)), materialize=False).save(path)
+
+    return stored_once(spark, folder, "-".join(classes), write).split("\n")
+
+
+def documents_by_region(spark: SparkSession, folder: str, codes: list[str]) -> DataFrame:
+    """The search documents of the regions ``codes``, from a table that is kept by region; only their files are read."""
+    def write(path: str) -> None:
+        write_search_tables(stored_index(spark, folder).docs.select(*SEARCH_COLUMNS), path, flat=False)
+
+    stored = read_search_table(spark, stored_once(spark, folder, "by-region", write), "by_region")
+    return stored.where(F.col("regioncode").isin(codes))
 
 
 def stored_index(spark: SparkSession, folder: str, classes: tuple[str, ...] = DEFAULT_CLASSES) -> S.SearchIndex:
@@ -125,24 +144,35 @@ def regions_with_most_matches(index: S.SearchIndex, plans: DataFrame, n: int = 3
     return [r.regioncode for r in top]
 
 
-def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None, codes=None,
-                          out: str | None = None) -> DataFrame:
+def largest_regions(hierarchy: DataFrame, n: int = 3) -> list[str]:
+    """The ``n`` region codes with the most hierarchy rows (ties by code), as a list."""
+    top = (hierarchy.where(F.col("regioncode").isNotNull()).groupBy("regioncode").count()
+           .orderBy(F.col("count").desc(), "regioncode").limit(n).collect())
+    return [r.regioncode for r in top]
+
+
+def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None, codes=None) -> DataFrame:
     """Ranked search over the stored partitions of chosen regions only.
 
     With no ``codes`` the three regions holding most matches of the query are
     chosen, so the restricted answer is the part of the full one a regional
     user would see.
     """
-    out = out or scratch_folder(spark, "search-table")
-    reg = Registry.from_folder(spark, folder)
-    write_search_tables(search_documents(reg), out, flat=False)
-    stored = read_search_table(spark, out, "by_region")
     plans = S.query_plans(_query(spark, folder, q, None))
     if codes is None:
         codes = regions_with_most_matches(stored_index(spark, folder).of_query(plans), plans)
-    docs = stored.where(F.col("regioncode").isin(list(codes)))
-    out = S.ranked(S.SearchIndex.build(docs), plans)
-    return out.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
+    found = S.ranked(S.SearchIndex.build(documents_by_region(spark, folder, list(codes))), plans)
+    return found.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
+
+
+def region_partition_job(spark: SparkSession, folder: str, codes=None) -> DataFrame:
+    """Documents of chosen regions, read from the table that is kept by region.
+
+    The codes are literal partition values, so only their partitions are listed and
+    read. With no ``codes`` the three largest regions are used.
+    """
+    codes = largest_regions(Registry.from_folder(spark, folder).item_adm) if codes is None else list(codes)
+    return documents_by_region(spark, folder, codes)
 
 
 def _bulk(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
