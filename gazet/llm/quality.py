@@ -31,6 +31,7 @@ DIRECTIONS = 64
 # Labelled documents in the space, at most half of them of the commoner label where both abound.
 SAMPLE = 4000
 NEIGHBOURS = 15
+STRETCH = 5000  # words
 KEPT_WORDS = 400_000
 UPPER, LOWER, DIGIT, REPEAT = re.compile(r"[^\W\d_a-zß-ÿ]+"), re.compile(r"[^\W\d_]+"), re.compile(r"\d+"), re.compile(r"(\W)\1+")
 
@@ -49,7 +50,7 @@ def _slot(feature: str) -> int:
 
 def shape(word: str) -> str:
     """A word's outline: A for capitals, a for other letters, 0 for digits, marks as they are (a run as two)."""
-    return REPEAT.sub(r"\1\1", DIGIT.sub("0", LOWER.sub("a", UPPER.sub("A", word))))[:24]
+    return REPEAT.sub(r"\1\1", DIGIT.sub("0", LOWER.sub("a", UPPER.sub("A", word))))
 
 
 class Features:
@@ -72,7 +73,9 @@ class Features:
         # How much a text repeats itself, in eight steps each.
         again = sum(map(str.__eq__, words, words[1:])) / len(words)
         found[_slot(f"again {int(8 * again)}")] += 1
-        found[_slot(f"fresh {int(8 * len(counts) / len(words))}")] += len(words) < 5000
+        # The longer a text, the fewer of its words are new, so stretches are judged one by one.
+        fresh = len(counts) if len(words) <= STRETCH else sum(len(set(words[n:n + STRETCH])) for n in range(0, len(words), STRETCH))
+        found[_slot(f"fresh {int(8 * fresh / len(words))}")] += 1
         some = np.flatnonzero(found)
         return some, np.sqrt(found[some])
 

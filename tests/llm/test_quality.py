@@ -37,3 +37,15 @@ def test_held_out_accuracy(spark, data_dir):
     for label in (0, 1):
         own = [r for r in both if r.quality == label]
         assert sum(r.predicted == label for r in own) >= 0.85 * len(own) > 0
+
+
+@pytest.mark.parametrize("words", [4_999, 5_000, 5_001, 40_000])
+def test_repetition_shows_at_any_length(words):
+    # Words share slots, but only a text's own step of repetition counts whole.
+    repeats = lambda text: dict(zip(*quality.Features()(text))).get(quality._slot("fresh 0"), 0) >= 1
+    assert repeats("a few words again " * (words // 4) + "x " * (words % 4))
+    assert not repeats(" ".join(f"w{n % 5000}" for n in range(words)))
+
+
+def test_long_words_keep_their_whole_shape():
+    assert quality.shape("a-" * 20 + "1") != quality.shape("a-" * 20 + "b") and quality.shape("a" * 500) == "aa"
