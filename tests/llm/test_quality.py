@@ -48,4 +48,4 @@ def test_repetition_shows_at_any_length(words):
 
 
 def test_long_words_keep_their_whole_shape():
-    assert quality.shape("a-" * 20 + "1") != quality.shape("a-" * 20 + "b") and quality.shape("a" * 500) == "aa"
+    assert quality.shape("a-" * 20 + "1") != quality.shape("a-" * 20 + "b") and quality.shape("a" * 500) == "a"
