@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding of whole texts.
 
-A text is cut into words that no piece crosses: a word starts at white space, and where no
-piece holds two neighbouring letters, the word is cut between them. The distinct
-words of all texts make a lattice: every substring of bounded length is joined to the piece
-table, and the edges found are grouped by word. A higher-order fold then picks each
+Where no piece holds two neighbouring letters, a text is cut between them. The distinct words
+that this leaves of all texts make a lattice: every substring of bounded length is joined to
+the piece table, and the edges found are grouped by word. A higher-order fold then picks each
 word's pieces: for unigram models the path of the highest score (Viterbi), for BPE
 models the pieces that merging by rank leaves, which is what such a model means by its
-scores. Words are sent back to the blocks of documents that hold them, once a block.
+scores. The words' cuts are stored under hashes in the shared folder, and the texts, which are
+never shuffled, are read a second time and look them up.
 
 Words of more than 60 characters are rare; the library encodes them itself.
 
@@ -17,13 +17,9 @@ encoded each; other columns are not read.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +27,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazet.llm.hash_files import HashFiles, store
+
 SPACE = "▁"
-WORD = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 LONGEST = 60
-# Documents that are encoded together, on average, and words that a task holds while it looks for distinct ones.
-BLOCK, KEPT_WORDS = 4096, 250_000
+# Characters of texts that a task encodes together, and words that it remembers while it looks for distinct ones.
+CHUNK_CHARS, KEPT_WORDS = 1 << 20, 1 << 22
+# A letter that no model has a piece for.
+APART = "\ue000"
 
 
 @dataclass(frozen=True)
@@ -55,24 +54,100 @@ def processor(content: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
-def words(text: str | None) -> list[str]:
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+def _letters(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+def _text(letters: np.ndarray) -> str:
+    return letters.tobytes().decode("utf-32-le")
+
+
+def _lengths(starts: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(starts, len(letters)))
+
+
+def _places(starts: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Each letter's place in the stretch that it belongs to."""
+    return np.arange(len(letters)) - np.repeat(starts, _lengths(starts, letters))
+
+
+def _hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of letters: the sum of hashes of its letters with their places."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    mixed = (_places(starts, letters).astype(np.uint64) << np.uint64(21)) + letters + np.uint64(1)
+    for shift, factor in (32, 0x9E3779B97F4A7C15), (29, 0xD6E8FEB86659FD93), (32, 0x9E3779B97F4A7C15):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return np.add.reduceat(mixed ^ mixed >> np.uint64(32), starts)
 
 
-def letter_pairs(pieces: list[tuple[str, int, float]]) -> frozenset[str]:
-    """Every two letters side by side in a piece."""
-    return frozenset(p[n : n + 2] for p, *_ in pieces for n in range(len(p) - 1))
+def _slots(letters: np.ndarray) -> np.ndarray:
+    """A 22-bit hash of every two letters side by side."""
+    return (letters[:-1] * np.uint32(0x9E3779B1) ^ letters[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(10)
 
 
-def parts(word: str, pairs: frozenset[str]) -> list[str]:
-    """``word`` cut between letters that are no pair; long words stay whole."""
-    if len(word) > LONGEST:
-        return [word]
-    joined = list(map(pairs.__contains__, map(add, word, word[1:])))
-    if all(joined):
-        return [word]
-    at = [0, *(n for n, known in enumerate(joined, 1) if not known), len(word)]
-    return [word[a:b] for a, b in zip(at, at[1:])]
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts in a row of ``CHUNK_CHARS`` or a little more together, and the place of the first."""
+    held, size, start = [], 0, 0
+    for n, text in enumerate(texts.to_pylist()):
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= CHUNK_CHARS or n == len(texts) - 1:
+            yield start, held
+            held, size, start = [], 0, n + 1
+
+
+class Pieces:
+    """A model's pieces under their hashes, and which letters stand side by side in a piece."""
+    def __init__(self, model: PieceModel):
+        self.own = processor(model.content)
+        names, ids, _ = zip(*model.pieces())
+        letters, starts = _letters(names), np.cumsum([0, *map(len, names[:-1])])
+        inside = np.ones(len(letters), bool)
+        inside[starts] = False
+        # Letters that share a slot with a pair aren't cut apart, which makes a word longer but no less right.
+        self.joined = np.zeros(1 << 22, bool)
+        self.joined[_slots(letters)[inside[1:]]] = True
+        keys = _hashes(letters, starts)
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], np.array(ids, np.int32)[order]
+        self.bytes = np.array([self.own.piece_to_id(f"<0x{n:02X}>") for n in range(256)], np.int32)
+
+    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All letters, where each text starts, with the last one's end, and where each word starts."""
+        texts = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        letters, edges = _letters(texts), np.cumsum([0, *map(len, texts)])
+        first = np.ones(len(letters), bool)
+        first[1:] = ~self.joined[_slots(letters)]
+        first[edges[edges < len(letters)]] = True
+        return letters, edges, np.flatnonzero(first)
+
+    def long(self, word: str) -> list[int]:
+        """The library's ids of a word within a text."""
+        return self.own.encode(APART + word)[len(self.own.encode(APART)):]
+
+    def encode(self, texts: list[str], cuts: HashFiles) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text's ids start, with the last one's end."""
+        letters, edges, starts = self.words(texts)
+        lengths = _lengths(starts, letters)
+        long = lengths > LONGEST
+        # A word without stored cuts falls into single letters: all bits are set.
+        found = np.where(long, 1, cuts.find(_hashes(letters, starts), -1))
+        first = np.repeat(found, lengths) >> np.minimum(_places(starts, letters), 63) & 1
+        pieces = np.flatnonzero(first)
+        keys = _hashes(letters, pieces)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        whole = np.repeat(long, lengths)[pieces]
+        unknown = (self.keys[at] != keys) & ~whole
+        others = [self.long(_text(letters[a:a + n])) for a, n in zip(starts[long], lengths[long])]
+        single = letters[pieces[unknown]]
+        counts = np.ones(len(pieces), np.int64)
+        counts[unknown] += (single > 0x7F).astype(np.int64) + (single > 0x7FF) + (single > 0xFFFF)
+        counts[whole] = [len(ids) for ids in others]
+        ids = np.repeat(self.numbers[at], counts)
+        ids[np.repeat(unknown, counts)] = self.bytes[np.frombuffer(_text(single).encode(), np.uint8)]
+        ids[np.repeat(whole, counts)] = [n for ids in others for n in ids]
+        return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(pieces, edges)]
 
 
 def lattice(vocabulary: DataFrame, pieces: DataFrame, longest_piece: int, least: int) -> DataFrame:
@@ -131,75 +206,46 @@ def segment(vocabulary: DataFrame, pieces: list[tuple[str, int, float]], unigram
     return found.select("word", cuts.alias("cuts"))
 
 
-class _Ids(dict):
-    """The ids of words, put together from those of their parts, which ``found`` gives the cuts of."""
-    def __init__(self, model: PieceModel, pairs: frozenset[str], found: dict[str, int | None]):
-        self.pairs, self.found = pairs, found
-        self.own = processor(model.content)
-        self.ids = {p: n for p, n, _ in model.pieces()}
-        self.bytes = [self.own.piece_to_id(f"<0x{n:02X}>") for n in range(256)]
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = b"".join(self.part(p, self.found.get(p)) for p in parts(word, self.pairs))
-        return self[word]
-
-    def part(self, word: str, cuts: int | None) -> bytes:
-        if len(word) > LONGEST:
-            # The library puts a space before a text; before a newline it's a piece by itself.
-            ids = self.own.encode(word[1:]) if word[0] == SPACE else self.own.encode(word)[1:]
-            return array("i", ids).tobytes()
-        if cuts is None:
-            pieces = word
-        else:
-            at = [n for n in range(len(word) + 1) if cuts >> n & 1]
-            pieces = [word[a:b] for a, b in zip(at, at[1:])]
-        ids = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            if known is None:
-                ids += [self.bytes[x] for x in piece.encode()]
-            else:
-                ids.append(known)
-        return array("i", ids).tobytes()
+def distinct_words(texts: DataFrame, model: PieceModel) -> DataFrame:
+    """``word``: every word of 2 to ``LONGEST`` characters of the one column of ``texts``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = Pieces(model), np.zeros(1, np.uint64)
+        for batch in batches:
+            for _, chunk in _chunks(batch.column(0)):
+                letters, _, starts = own.words(chunk)
+                lengths = _lengths(starts, letters)
+                some = np.flatnonzero((lengths > 1) & (lengths <= LONGEST))
+                keys, at = np.unique(_hashes(letters, starts)[some], return_index=True)
+                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys
+                # Two sorted runs: a stable sort merges them.
+                seen = np.sort(np.concatenate((seen if len(seen) < KEPT_WORDS else seen[:1], keys[new])), kind="stable")
+                text, some = _text(letters), some[at[new]]
+                yield pa.record_batch([pa.array([text[a:a + n] for a, n in zip(starts[some].tolist(), lengths[some].tolist())], pa.string())], ["word"])
+
+    return texts.mapInArrow(run, "word string").distinct()
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc`` and ``ids`` of every row."""
-    pieces = model.pieces()
-    pairs = letter_pairs(pieces)
-
-    def distinct_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict[int, set[str]] = defaultdict(set)
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            keys = _hashes(_letters(words), np.cumsum([0, *map(len, words)])[:-1])
+            yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column(1)], ["hash", "value"])
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for block, whole in held.items():
-                own = {p for word in whole for p in parts(word, pairs) if 1 < len(p) <= LONGEST}
-                yield pa.record_batch([pa.array([block] * len(own), pa.int64()), pa.array(list(own), pa.string())], ["block", "word"])
-            held.clear()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    found = segment(distinct_words(texts.select("text"), model), model.pieces(), model.unigram)
+    cuts = store(found.mapInArrow(hashed, "hash long, value long"), "word-cuts")
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Pieces(model)
         for batch in batches:
-            for block, text in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist()):
-                held[block].update(words(text))
-            if sum(map(len, held.values())) > KEPT_WORDS:
-                yield from rows()
-        yield from rows()
-
-    def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
-        of = _Ids(model, pairs, dict(zip(found.column("word").to_pylist(), found.column("cuts").to_pylist()))).__getitem__
-        ids = [b"".join(map(of, words(t))) for t in texts.column("text").to_pylist()]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return pa.table({"doc": texts.column("doc"), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)})
-
-    blocks = docs.count() // BLOCK + 1
-    blocked = docs.select(
-        F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"), F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"),
-    ).repartition("block")
-    own = blocked.mapInArrow(distinct_parts, "block long, word string").repartition("word")
-    # With its block in use, the vocabulary is read from the same shuffle as the blocks' words.
-    vocabulary = own.groupBy("word").agg(F.min("block").alias("block")).where("block >= 0")
-    known = own.join(segment(vocabulary, pieces, model.unigram), "word")  # a word that a block has twice does no harm
-    return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(apply, f"doc {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
+            for start, chunk in _chunks(batch.column(1)):
+                ids, edges = own.encode(chunk, cuts)
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.record_batch([batch.column(0).slice(start, len(chunk)), lists], ["doc", "ids"])
+
+    return texts.mapInArrow(apply, f"doc {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

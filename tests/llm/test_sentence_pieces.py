@@ -1,6 +1,7 @@
 import os
 from itertools import combinations
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def test_ids_are_the_library_s_own_and_decode_to_the_text(spark, path):
     assert sentence_pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_words_are_found_again_after_the_memory_of_seen_ones_is_full(spark, path, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "KEPT_WORDS", 2)
+    monkeypatch.setattr(sentence_pieces, "CHUNK_CHARS", 8)
+    model = sentence_pieces.load(path, unigram=False)
+    texts = spark.createDataFrame([(t,) for t in ["one two", "three four", "one two", "five one"]], "text string").coalesce(1)
+    pieces = sentence_pieces.Pieces(model)
+    letters, _, starts = pieces.words(["one two three four five"])
+    words = [sentence_pieces._text(part) for part in np.split(letters, starts[1:])]
+    assert {r.word for r in sentence_pieces.distinct_words(texts, model).collect()} == {w for w in words if len(w) > 1}
+
+
 def test_unigram_path_is_the_best_of_all(spark):
     # A made-up piece table with log probabilities.
     pieces = [(p, n, s) for n, (p, s) in enumerate({"a": -3.0, "b": -3.5, "ab": -4.0, "ba": -5.1, "aba": -6.2, "bab": -7.0, "abab": -8.5}.items())]
