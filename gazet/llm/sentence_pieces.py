@@ -206,10 +206,16 @@ def segment(vocabulary: DataFrame, pieces: list[tuple[str, int, float]], unigram
     return found.select("word", cuts.alias("cuts"))
 
 
+@lru_cache(2)
+def prepared(model: PieceModel) -> Pieces:
+    """Kept for a worker's later tasks."""
+    return Pieces(model)
+
+
 def distinct_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     """``word``: every word of 2 to ``LONGEST`` characters of the one column of ``texts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Pieces(model), np.zeros(1, np.uint64)
+        own, seen = prepared(model), np.zeros(1, np.uint64)
         for batch in batches:
             for _, chunk in _chunks(batch.column(0)):
                 letters, _, starts = own.words(chunk)
@@ -238,7 +244,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     cuts = store(found.mapInArrow(hashed, "hash long, value long"), "word-cuts")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Pieces(model)
+        own = prepared(model)
         for batch in batches:
             for start, chunk in _chunks(batch.column(1)):
                 ids, edges = own.encode(chunk, cuts)

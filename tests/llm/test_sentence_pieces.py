@@ -34,13 +34,16 @@ def test_ids_are_the_library_s_own_and_decode_to_the_text(spark, path):
 
 def test_words_are_found_again_after_the_memory_of_seen_ones_is_full(spark, path, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "KEPT_WORDS", 2)
-    monkeypatch.setattr(sentence_pieces, "CHUNK_CHARS", 8)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     model = sentence_pieces.load(path, unigram=False)
     texts = spark.createDataFrame([(t,) for t in ["one two", "three four", "one two", "five one"]], "text string").coalesce(1)
     pieces = sentence_pieces.Pieces(model)
     letters, _, starts = pieces.words(["one two three four five"])
     words = [sentence_pieces._text(part) for part in np.split(letters, starts[1:])]
-    assert {r.word for r in sentence_pieces.distinct_words(texts, model).collect()} == {w for w in words if len(w) > 1}
+    try:
+        assert {r.word for r in sentence_pieces.distinct_words(texts, model).collect()} == {w for w in words if len(w) > 1}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_unigram_path_is_the_best_of_all(spark):
