@@ -171,15 +171,20 @@ def merged(word: Column, edges: Column) -> Column:
     ranked = F.transform(F.array_sort(F.transform(edges, lambda e: F.struct((-e["score"]).alias("rank"), e["start"].alias("start"), e["end"].alias("end")))), lambda e: F.struct(
         (_bit(e["start"]) + _bit(e["end"])).alias("ends"), (_bit(e["end"]) - _bit(e["start"] + 1)).alias("inner")))
 
-    def step(cuts: Column, _: Column) -> Column:
-        # Two pieces side by side: both ends are cuts, with one cut between.
-        ready = F.filter(ranked_in(cuts), lambda e: (cuts_in(cuts).bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts_in(cuts).bitwiseAND(e["inner"])) == 1))
-        best = F.coalesce(F.get(ready, F.lit(0))["inner"], F.lit(0).cast("bigint"))
-        return F.struct(cuts_in(cuts).bitwiseAND(F.bitwise_not(best)).alias("cuts"), ranked_in(cuts).alias("edges"))
+    def step(state: Column, _: Column) -> Column:
+        cuts = state["cuts"]
+        # An end that is no cut any more never is one again, so its edges go.
+        open_edges = F.filter(state["edges"], lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (cuts.bitwiseAND(e["inner"]) != 0))
+        # An array of one names the open edges, so that they are found once a step.
+        return F.get(F.transform(F.array(open_edges), lambda left: F.struct(cuts.bitwiseAND(F.bitwise_not(best(cuts, left))).alias("cuts"), left.alias("edges"))), F.lit(0))
+
+    def best(cuts: Column, left: Column) -> Column:
+        """The cut inside the first edge that joins two pieces side by side; 0 if there is none."""
+        ready = F.filter(left, lambda e: F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
+        return F.coalesce(F.get(ready, F.lit(0))["inner"], F.lit(0).cast("bigint"))
 
-    cuts_in, ranked_in = (lambda state: state["cuts"]), (lambda state: state["edges"])
     start = F.struct((_bit(F.length(word) + 1) - 1).alias("cuts"), ranked.alias("edges"))
-    return F.aggregate(F.sequence(F.lit(2), F.length(word)), start, step, cuts_in)
+    return F.aggregate(F.sequence(F.lit(2), F.length(word)), start, step, lambda state: state["cuts"])
 
 
 def best_path(word: Column, edges: Column, unknown: float) -> Column:
