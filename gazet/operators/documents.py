@@ -5,18 +5,16 @@ document of a row joins, in path order, the labels of those ids (the display
 address), their bare terms (the text that is indexed) and their object names
 and house numbers (the geocoder string).
 
-Plan: the path is exploded to (row, position, element) and joined to the
-components of the registry; the rows are then regrouped and each output is a
-fold over the position-sorted elements. The terms of the components are
-analysed once per distinct term, before the join, and a document's lexeme
-positions are the term positions shifted by the positions the earlier terms
-used. Exact repeated hierarchy rows are grouped together and re-expanded, so
-every input row still yields one document.
-
-Skew: every path of a region starts with the region's id, so the element join
-has a few very hot keys. Each meets one row of components, so adaptive execution
-may split a hot key's elements over many tasks, or send the components to every
-task where they turn out small.
+Plan: rows with the same parent share the path above them, and there are far fewer
+such paths than rows. Each is exploded to (path, position, element) once, joined to the
+components of the registry and folded back into its position-sorted parts. A row then
+meets one component, its own, and the parts of the path above it. The terms of the
+components are analysed once per distinct term, before the join, and a document's lexeme
+positions are the term positions shifted by the positions the earlier terms used. Every
+row goes its own way through the joins, so exact repeated rows stay repeated.
+
+Skew: a region's id starts every path of its region, but it is only looked up once for
+each distinct path, and no group grows with a region.
 """
 
 from __future__ import annotations
@@ -31,9 +29,13 @@ from gazet.session import checkpoint_root
 from gazet.sources.store import staged
 from gazet.sources.tables import Registry
 
-# Columns that decide a document; rows equal on them give equal documents.
+# Columns of a hierarchy row that its document is made of.
 DOC_KEY = ["id_", "objectid", "isactive", "updatedate", "regioncode", "path"]
 
+# What each text of a document takes from the components on its path.
+TAKES = {"fulladdress": ("label",), "search_text": ("term",), "for_nominatim": ("geo",), "fts": ("toks", "ntok")}
+PART_FIELDS = ("label", "term", "geo", "kind", "level", "toks", "ntok")
+
 
 def analysed_components(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES) -> DataFrame:
     comp = components(reg)
@@ -57,29 +59,34 @@ def resolve_elements(elements: DataFrame, comp: DataFrame) -> DataFrame:
     return elements.join(renamed, elements["element"] == renamed["_cid"], "left").drop("_cid")
 
 
-def _fold_fts(parts: str) -> Column:
-    """Lexeme vector of the position-sorted parts: ``array<struct<lexeme, positions>>``."""
+def _positioned_lexemes() -> Column:
+    """Lexemes of the position-sorted ``parts`` with their positions in the whole document, repeats included."""
     empty = "cast(array() as array<struct<lexeme:string,pos:int>>)"
-    acc = f"""aggregate({parts},
+    return F.expr(f"""aggregate(parts,
         named_struct('off', 0, 'acc', {empty}),
         (s, x) -> named_struct(
             'off', s.off + coalesce(x.ntok, 0),
             'acc', concat(s.acc, transform(coalesce(x.toks, cast(array() as array<struct<pos:int,lexeme:string>>)),
                                            t -> named_struct('lexeme', t.lexeme, 'pos', t.pos + s.off)))),
-        s -> s.acc)"""
+        s -> s.acc)""")
+
+
+def _lexeme_vector(found: str) -> Column:
+    """``array<struct<lexeme, positions>>`` of the column ``found`` of positioned lexemes."""
     return F.expr(f"""transform(
-        array_sort(array_distinct(transform({acc}, a -> a.lexeme))),
+        array_sort(array_distinct({found}.lexeme)),
         l -> named_struct('lexeme', l, 'positions',
-             array_sort(array_distinct(transform(filter({acc}, a -> a.lexeme = l), a -> a.pos)))))""")
+             array_sort(array_distinct(transform(filter({found}, a -> a.lexeme = l), a -> a.pos)))))""")
 
 
 def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
                    hierarchy: DataFrame | None = None,
-                   comp: DataFrame | None = None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                   comp: DataFrame | None = None, extra_keys: tuple[str, ...] = (),
+                   fields: tuple[str, ...] = PART_FIELDS) -> DataFrame:
     """Per hierarchy row with a path: ``DOC_KEY`` columns and ``parts`` sorted by position.
 
-    ``parts`` holds, for each path element, ``pos, label, term, geo, kind,
-    level, toks, ntok`` (all NULL but ``pos`` when the element is unresolved).
+    ``parts`` holds, for each path element, its ``pos`` and the component's ``fields``
+    (all NULL but ``pos`` when the element is unresolved).
     One output row per input row, exact repeats included. ``extra_keys``
     carries more hierarchy columns through (a row id, for instance). For a
     ``hierarchy`` of its own, only entities on its paths are read further.
@@ -88,55 +95,64 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
     h = h.select(*keys)
     if comp is None:
-        # Cutting the lineage keeps the four entity tables from being scanned
-        # and grouped again if an executor is lost later.
-        comp = analysed_components(reg if hierarchy is None else on_paths(reg, h), stop_words, classes)
-        checkpoint_root(comp.sparkSession)
-        comp = comp.checkpoint(eager=True)
-    el = h.select(*keys, F.posexplode_outer("path").alias("pos0", "element"))
-    joined = resolve_elements(el, comp)
-    part = F.struct(
-        (F.col("pos0") + 1).cast("int").alias("pos"), "label", "term", "geo", "kind", "level", "toks", "ntok",
-    )
-    grouped = joined.groupBy(*keys).agg(
-        F.array_sort(F.collect_set(F.when(F.col("pos0").isNotNull(), part))).alias("parts"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    copies = (F.col("_n") / F.greatest(F.size("path"), F.lit(1))).cast("int")
-    return grouped.select(*keys, "parts", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")).drop("_copy")
+        known = reg if hierarchy is None else on_paths(reg, h)
+        if "toks" in fields:
+            # Cutting the lineage keeps the four entity tables from being scanned
+            # and grouped again if an executor is lost later.
+            checkpoint_root(h.sparkSession)
+            comp = analysed_components(known, stop_words, classes).select("objectid", *fields).checkpoint(eager=True)
+        else:
+            comp = components(known)
+    comp = comp.select("objectid", *fields)
+    above = F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0)))
+    part = F.struct(F.col("pos").cast("int").alias("pos"), *fields)
+    shared = resolve_elements(
+        h.select(above.alias("above")).distinct().select("above", F.posexplode_outer("above").alias("pos0", "element")).withColumn("pos", F.col("pos0") + 1), comp
+    ).groupBy("above").agg(F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), part))).alias("before"))
+    last = h.withColumns({"element": F.try_element_at("path", F.lit(-1)), "pos": F.size("path")})
+    own = resolve_elements(last, comp).select(
+        *[c for c in keys if c != "path"], above.alias("above"), F.when(F.col("pos") > 0, F.array("element")).alias("end"), part.alias("part"))
+    # An empty path has no end and no parts.
+    whole = own.join(shared, "above").withColumns({
+        "path": F.when(F.col("end").isNull(), F.col("above")).otherwise(F.concat("above", "end")),
+        "parts": F.when(F.col("end").isNull(), F.col("before")).otherwise(F.concat("before", F.array("part")))})
+    return whole.select(*keys, "parts")
 
 
 def document_columns(rows: DataFrame) -> DataFrame:
-    """Add ``fulladdress, search_text, for_nominatim, fts`` and the bookkeeping struct."""
+    """Add the bookkeeping struct and those of ``fulladdress, search_text, for_nominatim, fts`` that ``parts`` has the fields for."""
+    held = rows.schema["parts"].dataType.elementType.names
+    texts = {"fulladdress": ("label", ", "), "search_text": ("term", " "), "for_nominatim": ("geo", " ")}
+    made = [F.array_join(F.col("parts")[field], by).alias(name) for name, (field, by) in texts.items() if field in held]
+    if "toks" in held:
+        # A column of its own, so it is made once for a document and not again for each lexeme.
+        rows = rows.withColumn("_found", _positioned_lexemes())
+        made.append(_lexeme_vector("_found").alias("fts"))
     return rows.select(
-        "*",
-        F.array_join(F.transform("parts", lambda x: x["label"]), ", ").alias("fulladdress"),
-        F.array_join(F.transform("parts", lambda x: x["term"]), " ").alias("search_text"),
-        F.array_join(F.transform("parts", lambda x: x["geo"]), " ").alias("for_nominatim"),
-        _fold_fts("parts").alias("fts"),
+        "*", *made,
         F.struct(
             F.col("isactive").alias("isactive"), F.col("updatedate").alias("updatedate"),
             F.col("objectid").alias("objectid"), F.col("id_").alias("id"),
         ).alias("struct"),
-    )
+    ).drop("_found")
 
 
 def search_documents(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
-                     hierarchy: DataFrame | None = None, others: tuple[str, ...] = ()) -> DataFrame:
-    """The search table: ``fulladdress, fts, for_nominatim, struct, regioncode`` and ``others`` of ``DOC_KEY``.
+                     hierarchy: DataFrame | None = None, others: tuple[str, ...] = (),
+                     texts: tuple[str, ...] = ("fulladdress", "fts", "for_nominatim")) -> DataFrame:
+    """The search table: its ``texts``, ``struct, regioncode`` and ``others`` of ``DOC_KEY``.
 
     One document per hierarchy row whose path is not NULL, active or not,
     exact repeats included.
     """
-    rows = assembled_rows(reg, stop_words, classes, hierarchy)
-    return document_columns(rows).select("fulladdress", "fts", "for_nominatim", "struct", "regioncode", *others)
+    rows = assembled_rows(reg, stop_words, classes, hierarchy, fields=tuple(f for t in texts for f in TAKES[t]))
+    return document_columns(rows).select(*texts, "struct", "regioncode", *others)
 
 
 def full_addresses(reg: Registry, hierarchy: DataFrame, *others: str) -> DataFrame:
     """``objectid, fulladdress`` and ``others`` for each row of ``hierarchy``; only entities on its paths are read."""
-    comp = components(on_paths(reg, hierarchy)).withColumns({"toks": F.lit(None), "ntok": F.lit(None)})
-    rows = assembled_rows(reg, hierarchy=hierarchy, comp=comp, extra_keys=tuple(c for c in others if c not in DOC_KEY))
-    return rows.select("objectid", F.array_join(F.transform("parts", lambda x: x["label"]), ", ").alias("fulladdress"), *others)
+    rows = assembled_rows(reg, hierarchy=hierarchy, extra_keys=tuple(c for c in others if c not in DOC_KEY), fields=TAKES["fulladdress"])
+    return document_columns(rows).select("objectid", "fulladdress", *others)
 
 
 def document_json(struct_col: str = "struct") -> Column:

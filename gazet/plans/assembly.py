@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gazet.operators import registry as R
 from gazet.operators.documents import (
+    PART_FIELDS,
+    TAKES,
     assembled_rows,
     document_columns,
     document_json,
@@ -76,13 +78,13 @@ def resolve_path_job(spark: SparkSession, folder: str) -> DataFrame:
                          "element", "label", "term", "geo")
 
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return document_columns(assembled_rows(Registry.from_folder(spark, folder)))
+def _rows(spark: SparkSession, folder: str, fields: tuple[str, ...] = PART_FIELDS) -> DataFrame:
+    return document_columns(assembled_rows(Registry.from_folder(spark, folder), fields=fields))
 
 
 def full_address_job(spark: SparkSession, folder: str) -> DataFrame:
     """Readable full address of every hierarchy row."""
-    return _rows(spark, folder).select(F.col("id_").alias("hier_id"), "objectid", "regioncode",
+    return _rows(spark, folder, TAKES["fulladdress"]).select(F.col("id_").alias("hier_id"), "objectid", "regioncode",
                                        "fulladdress")
 
 

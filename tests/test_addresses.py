@@ -73,3 +73,9 @@ def test_every_path_element_meets_its_component(spark, folder, elements):
 def test_addresses_join_what_is_known_in_path_order(spark, folder, elements, job, column, part, mark):
     got = Counter(map(tuple, job(spark, folder).select("hier_id", "objectid", column).collect()))
     assert got == Counter((row, own, mark.join(p[part] for p in parts if p[part] is not None)) for row, own, parts in elements)
+
+
+def test_a_path_that_rows_share_is_looked_up_once(spark, data_dir):
+    plan = assembly.full_address_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("Generate posexplode")[1].splitlines()[1]
+    assert "Aggregate" in below
