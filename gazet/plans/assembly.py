@@ -101,7 +101,7 @@ def address_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocoder_address_job(spark: SparkSession, folder: str) -> DataFrame:
     """Object names and house numbers of every hierarchy row, for a geocoder."""
-    return _rows(spark, folder).select(F.col("id_").alias("hier_id"), "objectid", "for_nominatim")
+    return _rows(spark, folder, TAKES["for_nominatim"]).select(F.col("id_").alias("hier_id"), "objectid", "for_nominatim")
 
 
 def lexeme_vector_job(spark: SparkSession, folder: str) -> DataFrame:
