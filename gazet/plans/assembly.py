@@ -90,7 +90,7 @@ def full_address_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bare names and numbers of every hierarchy row, the text that is indexed."""
-    return _rows(spark, folder).select(F.col("id_").alias("hier_id"), "objectid",
+    return _rows(spark, folder, TAKES["search_text"]).select(F.col("id_").alias("hier_id"), "objectid",
                                        F.col("search_text").alias("text"))
 
 
