@@ -106,7 +106,7 @@ def geocoder_address_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexeme_vector_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lexemes and positions of every hierarchy row's search text."""
-    return _rows(spark, folder).select(F.col("id_").alias("hier_id"), "objectid", "fts")
+    return _rows(spark, folder, TAKES["fts"]).select(F.col("id_").alias("hier_id"), "objectid", "fts")
 
 
 def hierarchy_levels_job(spark: SparkSession, folder: str) -> DataFrame:
