@@ -111,7 +111,7 @@ def lexeme_vector_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hierarchy_levels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Kind and level of each path element, to audit the registry's shape."""
-    rows = assembled_rows(Registry.from_folder(spark, folder))
+    rows = assembled_rows(Registry.from_folder(spark, folder), fields=("kind", "level"))
     shape = F.transform(
         "parts",
         lambda p: F.when(p["kind"] == "object", p["level"]).when(p["kind"].isNull(), F.lit("?"))
