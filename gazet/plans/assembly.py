@@ -154,7 +154,7 @@ def postings_build_job(spark: SparkSession, folder: str, out: str | None = None)
     from gazet.sources.store import write_postings
 
     out = out or scratch_folder(spark, "postings")
-    docs = search_documents(Registry.from_folder(spark, folder))
+    docs = search_documents(Registry.from_folder(spark, folder), texts=("fts",))
     postings = docs.select(
         F.col("struct.id").alias("hier_id"), F.col("struct.objectid").alias("objectid"), "regioncode",
         F.inline("fts"),
