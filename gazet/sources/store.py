@@ -15,7 +15,6 @@ import hashlib
 import json
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -158,16 +157,13 @@ class BatchTable:
 def write_search_tables(docs: DataFrame, out: str, by_region: bool = True, flat: bool = True) -> None:
     """Write the same documents to a region-partitioned and a flat table.
 
-    The documents are computed once and kept while both writes run.
+    The documents are computed once: with both tables, the one by region is made from the flat one.
     """
-    kept = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if by_region:
-            kept.write.mode("errorifexists").partitionBy("regioncode").parquet(f"{out}/by_region")
-        if flat:
-            kept.write.mode("errorifexists").parquet(f"{out}/flat")
-    finally:
-        kept.unpersist()
+    if flat:
+        docs.write.mode("errorifexists").parquet(f"{out}/flat")
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(f"{out}/flat")
+    if by_region:
+        docs.write.mode("errorifexists").partitionBy("regioncode").parquet(f"{out}/by_region")
 
 
 def read_search_table(spark: SparkSession, out: str, which: str = "flat") -> DataFrame:
