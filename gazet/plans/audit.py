@@ -16,8 +16,8 @@ from gazet.schemas import ENTITY_KINDS, KIND_ORDER
 from gazet.sources.tables import Registry
 
 
-def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return search_documents(Registry.from_folder(spark, folder))
+def _docs(spark: SparkSession, folder: str, *texts: str) -> DataFrame:
+    return search_documents(Registry.from_folder(spark, folder), texts=texts)
 
 
 def duplicate_loads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,27 +62,27 @@ def version_chains_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, active documents, empty addresses, objects and lexemes per region."""
-    return U.region_summary(_docs(spark, folder))
+    return U.region_summary(_docs(spark, folder, "fulladdress", "fts"))
 
 
 def geocoder_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct geocoder strings of active documents per region."""
-    return U.geocoder_export(_docs(spark, folder))
+    return U.geocoder_export(_docs(spark, folder, "for_nominatim"))
 
 
 def lexeme_document_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Document count, occurrences and share of every lexeme."""
-    return U.lexeme_document_frequency(_docs(spark, folder))
+    return U.lexeme_document_frequency(_docs(spark, folder, "fts"))
 
 
 def approx_lexeme_frequency_job(spark: SparkSession, folder: str, phi: float = 0.001) -> DataFrame:
     """Lexemes in at least ``phi`` of the documents, estimated without exact counts."""
-    return U.approx_lexeme_frequency(_docs(spark, folder), phi)
+    return U.approx_lexeme_frequency(_docs(spark, folder, "fts"), phi)
 
 
 def stop_word_candidates_job(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     """Lexemes common enough to be stop-list candidates."""
-    return U.stop_word_candidates(U.lexeme_document_frequency(_docs(spark, folder)), threshold)
+    return U.stop_word_candidates(U.lexeme_document_frequency(_docs(spark, folder, "fts")), threshold)
 
 
 # --- statements of the same results in plain SQL (DuckDB dialect) --------------
