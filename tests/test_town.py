@@ -120,3 +120,20 @@ def test_quality_counts_places(spark, town):
     best = search.S.ranked(index, search.S.query_plans(texts.select("text").distinct())).join(texts, "text").where("objectid = own").groupBy("text", "own").agg(F.min("pos").alias("pos")).collect()
     assert (region.regioncode, region.addresses, region.found, region.first) == ("69", texts.count(), len(best), sum(r.pos == 1 for r in best))
     assert region.mean_reciprocal_rank == pytest.approx(sum(1 / r.pos for r in best) / texts.count())
+
+
+def test_streams_read_tables_that_are_folders(spark, town):
+    # Here each table is a folder of files.
+    built = search_documents(search.Registry.from_folder(spark, town)).select("fulladdress", "struct.objectid")
+    added = updates.incremental_search_job(spark, town).select("fulladdress", "struct.objectid")
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, built.collect())) != []
+    answered = updates.query_stream_lookup_job(spark, town)
+    assert sorted(map(tuple, answered.select("query_id", "pos", "objectid").collect())) == sorted(
+        map(tuple, search.search_top_k_job(spark, town).select("query_id", "pos", "objectid").collect())) != []
+
+
+def test_stored_queries_are_not_sent_to_every_task(spark, town):
+    terms = search.query_terms_job(spark, town)
+    assert {r.lexeme for r in terms.where("query_id = 8").collect()} == {"ржев", "лесн", "5"}
+    last_join = next(line for line in terms._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join
