@@ -300,11 +300,11 @@ def stop_words_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stem_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lexeme of every distinct non-stop token in the stored queries and the search texts."""
-    from gazet.operators.documents import assembled_rows, document_columns
+    from gazet.operators.documents import TAKES, assembled_rows, document_columns
 
     reg = Registry.from_folder(spark, folder)
     q = stemmed_token_rows(read_queries(spark, folder), ["query_id"], "text").where(~F.col("stop"))
-    texts = document_columns(assembled_rows(reg)).select("search_text").distinct()
+    texts = document_columns(assembled_rows(reg, fields=TAKES["search_text"])).select("search_text").distinct()
     d = stemmed_token_rows(texts, ["search_text"], "search_text").where(~F.col("stop"))
     return stem_vocabulary(q.select("token").unionByName(d.select("token")))
 
