@@ -58,10 +58,14 @@ def index_layers(spark: SparkSession, folder: str, classes: tuple[str, ...] = DE
     return stored_once(spark, folder, "-".join(classes), write).split("\n")
 
 
-def documents_by_region(spark: SparkSession, folder: str, codes: list[str]) -> DataFrame:
-    """The search documents of the regions ``codes``, from a table that is kept by region; only their files are read."""
+def documents_by_region(spark: SparkSession, folder: str, codes: list[str], docs: DataFrame | None = None) -> DataFrame:
+    """The search documents of the regions ``codes``, from a table that is kept by region; only their files are read.
+
+    On first use it is made from ``docs`` where the caller has the registry's documents at hand.
+    """
     def write(path: str) -> None:
-        write_search_tables(stored_index(spark, folder).docs.select(*SEARCH_COLUMNS), path, flat=False)
+        every = search_documents(Registry.from_folder(spark, folder)) if docs is None else docs.select(*SEARCH_COLUMNS)
+        write_search_tables(every, path, flat=False)
 
     stored = read_search_table(spark, stored_once(spark, folder, "by-region", write), "by_region")
     return stored.where(F.col("regioncode").isin(codes))
@@ -158,10 +162,11 @@ def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None
     chosen, so the restricted answer is the part of the full one a regional
     user would see.
     """
-    plans = S.query_plans(_query(spark, folder, q, None))
+    plans, docs = S.query_plans(_query(spark, folder, q, None)).persist(), None
     if codes is None:
-        codes = regions_with_most_matches(stored_index(spark, folder).of_query(plans), plans)
-    found = S.ranked(S.SearchIndex.build(documents_by_region(spark, folder, list(codes))), plans)
+        index = stored_index(spark, folder)
+        codes, docs = regions_with_most_matches(index.of_query(plans), plans), index.docs
+    found = S.ranked(S.SearchIndex.build(documents_by_region(spark, folder, list(codes), docs)), plans)
     return found.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
 
 
