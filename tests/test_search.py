@@ -95,3 +95,14 @@ def test_rank_of_hand_made_documents(spark):
     ranks = frame.withColumn("qlex", F.array(F.lit("ленин"), F.lit("5"))).select("name", S.relevance().alias("rank")).collect()
     # (span - words + 1) / words: nearer words, smaller distance.
     assert {r.name: r["rank"] for r in ranks} == {"a": 0.5, "b": 1.0, "c": 1.0, "d": None}
+
+
+def test_postings_lead_only_to_documents_that_may_match(spark):
+    vector = lambda *words: [(w, [n]) for n, w in enumerate(words, 1)]
+    docs = [((True, None, n, n), vector("5", f"улиц{n}")) for n in range(50)]
+    index = S.SearchIndex.build(spark.createDataFrame(
+        docs, "struct struct<isactive:boolean,updatedate:date,objectid:bigint,id:bigint>, fts array<struct<lexeme:string,positions:array<int>>>"))
+    wanted = F.expr(S.signature("array('5', 'улиц7')"))
+    left = index.postings.where((F.col("lexeme") == "5") & (F.col("signature").bitwiseAND(wanted) == wanted)).select("doc_id").collect()
+    own = index.docs.where("objectid = 7").first().doc_id
+    assert own in {r.doc_id for r in left} and len(left) < 15

@@ -137,3 +137,9 @@ def test_stored_queries_are_not_sent_to_every_task(spark, town):
     assert {r.lexeme for r in terms.where("query_id = 8").collect()} == {"ржев", "лесн", "5"}
     last_join = next(line for line in terms._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
     assert "SortMergeJoin" in last_join
+
+
+def test_one_search_leaves_the_documents_where_they_are(spark, town):
+    found = search.search_all_terms_job(spark, town, "Ржев Садовая")
+    assert {r.objectid for r in found.collect()} == {30, 40, 41}
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
