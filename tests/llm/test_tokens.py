@@ -69,7 +69,7 @@ def test_perfect_hash_gives_each_key_its_own_slot():
 def test_files_read_back(spark, scratch, whole, monkeypatch):
     monkeypatch.setattr(token_files, "SHARD_BYTES", 1000)
     monkeypatch.setattr(token_files, "BUCKET_KEYS", 5)
-    rows = [(n * 7 % 17 - 3, t) for n, t in enumerate([*TEXTS, None])]
+    rows = [(n * 7 % 101 - 3, t) for n, t in enumerate([*TEXTS, None])]
     spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
     start, want = 0, []
     for doc, text in sorted(rows):
