@@ -106,3 +106,11 @@ def test_postings_lead_only_to_documents_that_may_match(spark):
     left = index.postings.where((F.col("lexeme") == "5") & (F.col("signature").bitwiseAND(wanted) == wanted)).select("doc_id").collect()
     own = index.docs.where("objectid = 7").first().doc_id
     assert own in {r.doc_id for r in left} and len(left) < 15
+
+
+def test_texts_that_ask_for_the_same_are_one_search(spark):
+    texts = ["ул. Ленина, д. 7", "7 ленина", "ленина 7 -9", '"ленина 7"', '"ленина" 7', "ленина or 7"]
+    searches, asked = S.shared_searches(S.query_plans(spark.createDataFrame([(t,) for t in texts], "text string")))
+    search = {r.text: r.search for r in asked.collect()}
+    assert searches.count() == 4 and len(search) == len(texts)
+    assert search[texts[0]] == search[texts[1]] == search[texts[4]]
