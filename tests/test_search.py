@@ -114,3 +114,13 @@ def test_texts_that_ask_for_the_same_are_one_search(spark):
     search = {r.text: r.search for r in asked.collect()}
     assert searches.count() == 4 and len(search) == len(texts)
     assert search[texts[0]] == search[texts[1]] == search[texts[4]]
+
+
+def test_bulk_search_in_pieces_gives_every_text_its_ranked_matches(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(search, "PIECE", 3)
+    folder = f"{data_dir}/sf0.001"
+    queries = spark.read.parquet(f"{folder}/address_queries.parquet")
+    alone = S.ranked(search.stored_index(spark, folder), S.query_plans(S.distinct_texts(queries)))
+    columns = ["query_id", "pos", "objectid", "hier_id", "rank"]
+    want = queries.join(alone, "text").select(*columns)
+    assert sorted(map(str, search.bulk_search_job(spark, folder).select(*columns).collect())) == sorted(map(str, want.collect()))
