@@ -10,7 +10,9 @@ such paths than rows. Each is exploded to (path, position, element) once, joined
 components of the registry and folded back into its position-sorted parts. A row then
 meets one component, its own, and the parts of the path above it. The terms of the
 components are analysed once per distinct term, before the join, and a document's lexeme
-positions are the term positions shifted by the positions the earlier terms used. Every
+positions are the term positions shifted by the positions the earlier terms used. For
+search documents, the texts and lexemes of a path above are made once, too, and a row only
+adds its own component to them. Every
 row goes its own way through the joins, so exact repeated rows stay repeated.
 
 Skew: a region's id starts every path of its region, but it is only looked up once for
@@ -32,6 +34,9 @@ from gazet.sources.tables import Registry
 # Columns of a hierarchy row that its document is made of.
 DOC_KEY = ["id_", "objectid", "isactive", "updatedate", "regioncode", "path"]
 
+# Texts that join one field of the components on a path.
+JOINED = {"fulladdress": ("label", ", "), "search_text": ("term", " "), "for_nominatim": ("geo", " ")}
+
 # What each text of a document takes from the components on its path.
 TAKES = {"fulladdress": ("label",), "search_text": ("term",), "for_nominatim": ("geo",), "fts": ("toks", "ntok")}
 PART_FIELDS = ("label", "term", "geo", "kind", "level", "toks", "ntok")
@@ -79,19 +84,13 @@ def _lexeme_vector(found: str) -> Column:
              array_sort(array_distinct(transform(filter({found}, a -> a.lexeme = l), a -> a.pos)))))""")
 
 
-def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
-                   hierarchy: DataFrame | None = None,
-                   comp: DataFrame | None = None, extra_keys: tuple[str, ...] = (),
-                   fields: tuple[str, ...] = PART_FIELDS) -> DataFrame:
-    """Per hierarchy row with a path: ``DOC_KEY`` columns and ``parts`` sorted by position.
+def resolved_rows(reg: Registry, stop_words, classes, hierarchy: DataFrame | None, comp: DataFrame | None,
+                  keys: list[str], fields: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Hierarchy rows with their own component, and the distinct paths ``above`` them with their ``parts``.
 
-    ``parts`` holds, for each path element, its ``pos`` and the component's ``fields``
-    (all NULL but ``pos`` when the element is unresolved).
-    One output row per input row, exact repeats included. ``extra_keys``
-    carries more hierarchy columns through (a row id, for instance). For a
-    ``hierarchy`` of its own, only entities on its paths are read further.
+    A row has its ``keys`` without ``path``, the path ``above`` it, its last element as ``end``
+    (NULL for an empty path) and that element's ``part``.
     """
-    keys = DOC_KEY + list(extra_keys)
     h = (hierarchy if hierarchy is not None else reg.item_adm).where(F.col("path").isNotNull())
     h = h.select(*keys)
     if comp is None:
@@ -108,45 +107,96 @@ def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
     part = F.struct(F.col("pos").cast("int").alias("pos"), *fields)
     shared = resolve_elements(
         h.select(above.alias("above")).distinct().select("above", F.posexplode_outer("above").alias("pos0", "element")).withColumn("pos", F.col("pos0") + 1), comp
-    ).groupBy("above").agg(F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), part))).alias("before"))
+    ).groupBy("above").agg(F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), part))).alias("parts"))
     last = h.withColumns({"element": F.try_element_at("path", F.lit(-1)), "pos": F.size("path")})
     own = resolve_elements(last, comp).select(
         *[c for c in keys if c != "path"], above.alias("above"), F.when(F.col("pos") > 0, F.array("element")).alias("end"), part.alias("part"))
+    return own, shared
+
+
+def whole_path() -> Column:
+    """The path of a row of ``resolved_rows``."""
+    return F.when(F.col("end").isNull(), F.col("above")).otherwise(F.concat("above", "end"))
+
+
+def assembled_rows(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
+                   hierarchy: DataFrame | None = None,
+                   comp: DataFrame | None = None, extra_keys: tuple[str, ...] = (),
+                   fields: tuple[str, ...] = PART_FIELDS) -> DataFrame:
+    """Per hierarchy row with a path: ``DOC_KEY`` columns and ``parts`` sorted by position.
+
+    ``parts`` holds, for each path element, its ``pos`` and the component's ``fields``
+    (all NULL but ``pos`` when the element is unresolved).
+    One output row per input row, exact repeats included. ``extra_keys``
+    carries more hierarchy columns through (a row id, for instance). For a
+    ``hierarchy`` of its own, only entities on its paths are read further.
+    """
+    keys = DOC_KEY + list(extra_keys)
+    own, shared = resolved_rows(reg, stop_words, classes, hierarchy, comp, keys, fields)
     # An empty path has no end and no parts.
-    whole = own.join(shared, "above").withColumns({
-        "path": F.when(F.col("end").isNull(), F.col("above")).otherwise(F.concat("above", "end")),
-        "parts": F.when(F.col("end").isNull(), F.col("before")).otherwise(F.concat("before", F.array("part")))})
-    return whole.select(*keys, "parts")
+    parts = F.when(F.col("end").isNull(), F.col("parts")).otherwise(F.concat("parts", F.array("part")))
+    return own.join(shared, "above").withColumns({"path": whole_path(), "parts": parts}).select(*keys, "parts")
 
 
 def document_columns(rows: DataFrame) -> DataFrame:
     """Add the bookkeeping struct and those of ``fulladdress, search_text, for_nominatim, fts`` that ``parts`` has the fields for."""
     held = rows.schema["parts"].dataType.elementType.names
-    texts = {"fulladdress": ("label", ", "), "search_text": ("term", " "), "for_nominatim": ("geo", " ")}
-    made = [F.array_join(F.col("parts")[field], by).alias(name) for name, (field, by) in texts.items() if field in held]
+    made = [F.array_join(F.col("parts")[field], by).alias(name) for name, (field, by) in JOINED.items() if field in held]
     if "toks" in held:
         # A column of its own, so it is made once for a document and not again for each lexeme.
         rows = rows.withColumn("_found", _positioned_lexemes())
         made.append(_lexeme_vector("_found").alias("fts"))
     return rows.select(
-        "*", *made,
-        F.struct(
-            F.col("isactive").alias("isactive"), F.col("updatedate").alias("updatedate"),
-            F.col("objectid").alias("objectid"), F.col("id_").alias("id"),
-        ).alias("struct"),
+        "*", *made, bookkeeping(),
     ).drop("_found")
 
 
+def bookkeeping() -> Column:
+    return F.struct("isactive", "updatedate", "objectid", F.col("id_").alias("id")).alias("struct")
+
+
+def _texts_above(shared: DataFrame, texts: tuple[str, ...]) -> DataFrame:
+    """``above`` and what its parts give to each of ``texts``: a text is NULL when no part has a value for it."""
+    made = []
+    for name in texts:
+        if name in JOINED:
+            field, by = JOINED[name]
+            made.append(F.when(F.exists(F.col("parts")[field], lambda x: x.isNotNull()), F.array_join(F.col("parts")[field], by)).alias(f"_{name}"))
+    if "fts" in texts:
+        shared = shared.withColumn("_found", _positioned_lexemes())
+        made += [_lexeme_vector("_found").alias("_fts"), F.expr("aggregate(parts, 0, (n, x) -> n + coalesce(x.ntok, 0))").alias("_ntok")]
+    return shared.select("above", *made)
+
+
+def _with_own_lexemes(rows: DataFrame) -> DataFrame:
+    """Add ``fts``: the vector ``_fts`` of the path above, which takes ``_ntok`` positions, and the lexemes of the row's own part.
+
+    Most parts bring one or two lexemes that the path above lacks. Only for the others the vector is made anew.
+    """
+    toks = "coalesce(part.toks, cast(array() as array<struct<pos:int,lexeme:string>>))"
+    rows = rows.withColumn("_own", F.expr(f"transform({toks}, t -> named_struct('lexeme', t.lexeme, 'pos', t.pos + _ntok))"))
+    new = "NOT arrays_overlap(_fts.lexeme, _own.lexeme) AND size(array_distinct(_own.lexeme)) = size(_own)"
+    above = "flatten(transform(_fts, v -> transform(v.positions, p -> named_struct('lexeme', v.lexeme, 'pos', p))))"
+    rows = rows.withColumn("_all", F.expr(f"CASE WHEN NOT ({new}) THEN concat({above}, _own) END"))
+    joined = F.expr("sort_array(concat(_fts, transform(_own, t -> named_struct('lexeme', t.lexeme, 'positions', array(t.pos)))))")
+    return rows.withColumn("fts", F.when(F.col("_all").isNull(), joined).otherwise(_lexeme_vector("_all")))
+
+
 def search_documents(reg: Registry, stop_words=None, classes=DEFAULT_CLASSES,
                      hierarchy: DataFrame | None = None, others: tuple[str, ...] = (),
                      texts: tuple[str, ...] = ("fulladdress", "fts", "for_nominatim")) -> DataFrame:
-    """The search table: its ``texts``, ``struct, regioncode`` and ``others`` of ``DOC_KEY``.
+    """The search table: its ``texts``, ``struct, regioncode`` and ``others`` of the hierarchy's columns.
 
     One document per hierarchy row whose path is not NULL, active or not,
     exact repeats included.
     """
-    rows = assembled_rows(reg, stop_words, classes, hierarchy, fields=tuple(f for t in texts for f in TAKES[t]))
-    return document_columns(rows).select(*texts, "struct", "regioncode", *others)
+    keys = DOC_KEY + [c for c in others if c not in DOC_KEY]
+    own, shared = resolved_rows(reg, stop_words, classes, hierarchy, None, keys, tuple(f for t in texts for f in TAKES[t]))
+    rows = own.join(_texts_above(shared, texts), "above").withColumn("path", whole_path())
+    if "fts" in texts:
+        rows = _with_own_lexemes(rows)
+    made = [F.concat_ws(JOINED[t][1], f"_{t}", F.col("part")[JOINED[t][0]]).alias(t) if t in JOINED else F.col(t) for t in texts]
+    return rows.select(*made, bookkeeping(), "regioncode", *others)
 
 
 def full_addresses(reg: Registry, hierarchy: DataFrame, *others: str) -> DataFrame:
