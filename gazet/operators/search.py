@@ -19,6 +19,9 @@ Bulk plan (also used for a single query):
 
 Clauses made only of exclusions have no lexeme to start from; they are
 checked against every document, as their meaning requires.
+
+A single query with many candidates tests the documents where they are stored
+(``scan``), so it moves nothing but its matches.
 """
 
 from __future__ import annotations
@@ -211,8 +214,8 @@ def relevance_sql(qlex_col: str) -> str:
 
 def signature(lexemes: str) -> str:
     """SQL: two of 64 bits for each of ``lexemes``. A document that lacks a bit of a query's signature can't match it."""
-    bit = "shiftleft(1L, cast(pmod({}, 64) AS INT))"
-    return f"aggregate({lexemes}, 0L, (bits, x) -> bits | {bit.format('xxhash64(x)')} | {bit.format('shiftright(xxhash64(x), 32)')})"
+    bit = "shiftleft(1L, cast({} & 63 AS INT))"
+    return f"aggregate(transform({lexemes}, x -> xxhash64(x)), 0L, (bits, h) -> bits | {bit.format('h')} | {bit.format('shiftright(h, 32)')})"
 
 
 @dataclass
@@ -223,8 +226,8 @@ class SearchIndex:
     """
 
     docs: DataFrame
-    postings: DataFrame
-    lexeme_docs: DataFrame
+    postings: DataFrame | None
+    lexeme_docs: DataFrame | None
     one_query: bool = False
 
     @classmethod
@@ -235,24 +238,34 @@ class SearchIndex:
         reliable checkpoint (in the session's checkpoint folder), so every
         later join sees the same numbering even if tasks are re-run.
         """
-        docs = documents.select(
-            F.monotonically_increasing_id().alias("doc_id"), "*",
-            F.col("struct.objectid").alias("objectid"), F.col("struct.id").alias("hier_id"),
-            F.size("fts").alias("nlex"),
-        )
+        docs = cls.numbered(documents)
         if materialize:
             checkpoint_root(documents.sparkSession)
             docs = docs.checkpoint(eager=True)
-        postings = docs.select("doc_id", F.expr(signature("fts.lexeme")).alias("signature"), F.inline("fts"))
+        postings = docs.select("doc_id", "signature", F.inline("fts"))
         lexeme_docs = postings.groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"))
         return cls(docs, postings, lexeme_docs)
 
+    @staticmethod
+    def numbered(documents: DataFrame) -> DataFrame:
+        """The documents with an id, their signature and the columns that order results."""
+        return documents.select(
+            F.monotonically_increasing_id().alias("doc_id"), "*",
+            F.col("struct.objectid").alias("objectid"), F.col("struct.id").alias("hier_id"),
+            F.size("fts").alias("nlex"), F.expr(signature("fts.lexeme")).alias("signature"),
+        )
+
+    @classmethod
+    def for_one_query(cls, documents: DataFrame) -> "SearchIndex":
+        """Documents without postings, which are not worth making for a single query."""
+        return cls(cls.numbered(documents), None, None, one_query=True)
+
     def save(self, path: str) -> None:
         """Write the three tables below ``path``, postings and counts sorted by lexeme."""
         self.docs.write.parquet(f"{path}/docs")
         stored = self.docs.sparkSession.read.parquet(f"{path}/docs")
         # With the document in the key, a lexeme that most documents hold fills many files.
-        postings = stored.select("doc_id", F.expr(signature("fts.lexeme")).alias("signature"), F.explode("fts.lexeme").alias("lexeme")).repartitionByRange("lexeme", "doc_id").sortWithinPartitions("lexeme", "doc_id")
+        postings = stored.select("doc_id", "signature", F.explode("fts.lexeme").alias("lexeme")).repartitionByRange("lexeme", "doc_id").sortWithinPartitions("lexeme", "doc_id")
         postings.write.parquet(f"{path}/postings")
         counts = self.docs.sparkSession.read.parquet(f"{path}/postings").groupBy("lexeme").agg(F.count(F.lit(1)).alias("docs"))
         counts.repartitionByRange("lexeme").sortWithinPartitions("lexeme").write.parquet(f"{path}/lexeme_docs")
@@ -287,7 +300,7 @@ class SearchIndex:
         return SearchIndex(self.docs, self.postings.where(own), self.lexeme_docs.where(own), one_query=True)
 
 
-# So many candidates of one query are sent to all documents at once.
+# So many candidates of one query are sent to all documents at once. With more, every document is tested.
 FEW_CANDIDATES = 50_000
 
 
@@ -304,7 +317,7 @@ def lexeme_pairs(index: SearchIndex) -> DataFrame:
     ``pair`` is a hash of both, as the words themselves would make most of what is shuffled.
     """
     pairs = F.expr("flatten(transform(fts, (a, i) -> transform(slice(fts, i + 2, size(fts)), b -> xxhash64(a.lexeme, b.lexeme))))")
-    return index.docs.select("doc_id", F.expr(signature("fts.lexeme")).alias("signature"), F.explode(pairs).alias("pair"))
+    return index.docs.select("doc_id", "signature", F.explode(pairs).alias("pair"))
 
 
 # The document holds no lexeme of the query but the clause's only one, so it matches, and its rank is 1.
@@ -317,10 +330,18 @@ def lone_matches(index: SearchIndex, lone: DataFrame, key: str) -> DataFrame:
     These are most of all matches. They are made where the documents of a lexeme come together, so
     whoever counts or compares them next to this does so before anything is sent on.
     """
-    holders = index.docs.select("doc_id", "nlex", "objectid", "hier_id", F.expr(signature("fts.lexeme")).alias("signature"), F.explode("fts.lexeme").alias("lexeme"))
+    holders = index.docs.select("doc_id", "nlex", "objectid", "hier_id", "signature", F.explode("fts.lexeme").alias("lexeme"))
     return lone.join(holders, "lexeme").where(_SURE).select(key, "doc_id", F.lit(1.0).alias("rank"), "nlex", "objectid", "hier_id")
 
 
+def scan(index: SearchIndex, plans: DataFrame, key: str, *others: str) -> DataFrame:
+    """The matches of one query, as ``match`` returns them, by a test of every document where it is stored."""
+    lexemes = "flatten(transform(filter(c.groups, g -> NOT g.negated), g -> transform(g.terms, t -> t.lexeme)))"
+    query = plans.select(key, "clauses", positive_lexemes().alias("qlex"), F.expr(f"transform(clauses, c -> {signature(lexemes)})").alias("wanted"))
+    found = index.docs.join(F.broadcast(query), F.expr("exists(wanted, w -> signature & w = w)") & query_matches())
+    return found.select(key, "doc_id", relevance().alias("rank"), "nlex", "objectid", "hier_id", *others)
+
+
 def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str, by_pairs: bool = False) -> DataFrame:
     """Matching ``(key, doc_id)`` pairs, each once, with ``rank`` and the columns that order results: ``nlex, objectid, hier_id``.
 
@@ -328,6 +349,8 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str,
     rarest lexemes instead of one: that pays once there are about as many queries as documents.
     """
     plans = plans.checkpoint()
+    if index.postings is None:
+        return scan(index, plans, key, *others)
     # Most clauses ask for lexemes alone. Those need no groups, so little is carried to the documents.
     plain = F.col("plain")
     clauses = plans.select(key, "clauses", is_plain().alias("plain"), positive_lexemes().alias("qlex"), F.explode("clauses").alias("c")).select(
@@ -364,7 +387,8 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str,
         candidates = candidates.unionByName(two.join(lexeme_pairs(index), "pair").where(may_match).select(*start))
     if index.one_query:
         candidates = candidates.checkpoint()
-    if index.one_query and candidates.count() <= FEW_CANDIDATES:
+        if candidates.count() > FEW_CANDIDATES:
+            return scan(index, plans, key, *others)
         # One query's few candidates go to the documents, which stay where they are.
         met = docs.join(F.broadcast(candidates), "doc_id")
     else:

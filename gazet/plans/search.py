@@ -55,7 +55,7 @@ def index_layers(spark: SparkSession, folder: str, classes: tuple[str, ...] = DE
         registry = Registry.from_folder(spark, folder)
         S.SearchIndex.build(search_documents(registry, classes=classes, others=("path",)), materialize=False).save(path)
 
-    return stored_once(spark, folder, "-".join(("signed", *classes)), write).split("\n")
+    return stored_once(spark, folder, "-".join(("signed-documents", *classes)), write).split("\n")
 
 
 def documents_by_region(spark: SparkSession, folder: str, codes: list[str], docs: DataFrame | None = None) -> DataFrame:

@@ -124,3 +124,17 @@ def test_bulk_search_in_pieces_gives_every_text_its_ranked_matches(spark, data_d
     columns = ["query_id", "pos", "objectid", "hier_id", "rank"]
     want = queries.join(alone, "text").select(*columns)
     assert sorted(map(str, search.bulk_search_job(spark, folder).select(*columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_one_popular_query_leaves_documents_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(S, "FEW_CANDIDATES", 3)
+    vector = lambda *words: [(w, [n]) for n, w in enumerate(words, 1)]
+    docs = [((True, None, n, n), vector("ленин", str(n % 4), "дом" if n % 3 else "сад")) for n in range(60)]
+    index = S.SearchIndex.build(spark.createDataFrame(
+        docs, "struct struct<isactive:boolean,updatedate:date,objectid:bigint,id:bigint>, fts array<struct<lexeme:string,positions:array<int>>>"))
+    for text in ("ленина", "ленина 3", "ленина or 2", '"ленина 1"'):
+        plans = S.query_plans(spark.createDataFrame([(text,)], "text string"))
+        found = S.match(index.of_query(plans), plans)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, S.match(index, plans).collect())) != []
