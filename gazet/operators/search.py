@@ -489,7 +489,9 @@ def ranked(index: SearchIndex, plans: DataFrame, key: str = "text", k: int | Non
     numbered by ``dense_positions``, which never sorts a key in one task.
     """
     if k is None:
-        return dense_positions(match(index, plans, key, *columns), key, result_order())
+        found = match(index, plans, key, *columns)
+        # A sort reads its input twice. One query's matches are few next to the documents that were searched for them.
+        return dense_positions(found.checkpoint() if index.one_query else found, key, result_order())
     w = Window.partitionBy(key).orderBy(*result_order())
     first = match(index, plans, key).withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
     return first.join(index.docs.select("doc_id", *columns), "doc_id") if columns else first

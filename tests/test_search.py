@@ -138,3 +138,24 @@ def test_one_popular_query_leaves_documents_where_they_are(spark, monkeypatch):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, S.match(index, plans).collect())) != []
+
+
+def test_one_query_is_matched_once_before_its_results_are_sorted(spark, monkeypatch):
+    tested, match = spark.sparkContext.accumulator(0), S.match
+
+    def counted(batches):
+        for b in batches:
+            tested.add(len(b))
+            yield b
+
+    def watched(*args):
+        found = match(*args)
+        return found.mapInPandas(counted, found.schema)
+
+    monkeypatch.setattr(S, "match", watched)
+    docs = [((True, None, n, n), [("ленин", [1])]) for n in range(30)]
+    index = S.SearchIndex.build(spark.createDataFrame(
+        docs, "struct struct<isactive:boolean,updatedate:date,objectid:bigint,id:bigint>, fts array<struct<lexeme:string,positions:array<int>>>").repartition(3))
+    plans = S.query_plans(spark.createDataFrame([("ленина",)], "text string"))
+    found = S.ranked(index.of_query(plans), plans)
+    assert [r.objectid for r in found.orderBy("pos").collect()] == list(range(30)) and tested.value == 30
