@@ -367,6 +367,8 @@ def match(index: SearchIndex, plans: DataFrame, key: str = "text", *others: str,
     clauses = clauses.withColumn("rest", F.when(lone & F.lit(apart), rest)).drop("positive", "before")
     positive = clauses.where(F.size("clex") > 0)
     exclusions_only = clauses.where(F.size("clex") == 0)
+    if index.one_query and not exclusions_only.isEmpty():
+        return scan(index, plans, key, *others)
     found = [key, "doc_id", relevance().alias("rank"), "nlex", "objectid", "hier_id", *others]
     docs = index.docs.select("doc_id", "fts", "nlex", "objectid", "hier_id", *[c for c in others if c != "fts"])
 

@@ -159,3 +159,14 @@ def test_one_query_is_matched_once_before_its_results_are_sorted(spark, monkeypa
     plans = S.query_plans(spark.createDataFrame([("ленина",)], "text string"))
     found = S.ranked(index.of_query(plans), plans)
     assert [r.objectid for r in found.orderBy("pos").collect()] == list(range(30)) and tested.value == 30
+
+
+def test_one_query_with_an_alternative_of_exclusions_moves_no_documents(spark):
+    vector = lambda *words: [(w, [n]) for n, w in enumerate(words, 1)]
+    docs = [((True, None, n, n), vector(*(["ленин"] if n % 2 else ["садов"]), str(n % 4))) for n in range(40)]
+    index = S.SearchIndex.build(spark.createDataFrame(
+        docs, "struct struct<isactive:boolean,updatedate:date,objectid:bigint,id:bigint>, fts array<struct<lexeme:string,positions:array<int>>>"))
+    plans = S.query_plans(spark.createDataFrame([("ленина 3 or -ленина",)], "text string"))
+    found = S.match(index.of_query(plans), plans)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.objectid for r in found.collect()) == sorted(n for n in range(40) if n % 4 == 3 or n % 2 == 0)
