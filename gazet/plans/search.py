@@ -166,7 +166,7 @@ def search_in_regions_job(spark: SparkSession, folder: str, q: str | None = None
     if codes is None:
         index = stored_index(spark, folder)
         codes, docs = regions_with_most_matches(index.of_query(plans), plans), index.docs
-    found = S.ranked(S.SearchIndex.build(documents_by_region(spark, folder, list(codes), docs)), plans, columns=("fulladdress", "fts", "for_nominatim", "regioncode"))
+    found = S.ranked(S.SearchIndex.for_one_query(documents_by_region(spark, folder, list(codes), docs)), plans, columns=("fulladdress", "fts", "for_nominatim", "regioncode"))
     return found.select("pos", "objectid", "hier_id", "fulladdress", "fts", "for_nominatim", "regioncode", "rank")
 
 

@@ -170,3 +170,17 @@ def test_one_query_with_an_alternative_of_exclusions_moves_no_documents(spark):
     found = S.match(index.of_query(plans), plans)
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.objectid for r in found.collect()) == sorted(n for n in range(40) if n % 4 == 3 or n % 2 == 0)
+
+
+def test_search_in_regions_makes_no_postings(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    text = search.most_asked(spark, folder).first().text
+    everywhere = search.ranked_search_job(spark, folder, text).select("objectid", "hier_id").collect()
+    codes = [r.regioncode for r in search.stored_index(spark, folder).docs.select("regioncode").distinct().collect()]
+
+    def refuse(*_, **__):
+        raise AssertionError("an index is built for one search")
+
+    monkeypatch.setattr(S.SearchIndex, "build", refuse)
+    found = search.search_in_regions_job(spark, folder, text, codes).select("objectid", "hier_id").collect()
+    assert sorted(map(str, found)) == sorted(map(str, everywhere)) != []
