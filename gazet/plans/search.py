@@ -32,6 +32,10 @@ QUERY_FORMS = {
 }
 
 
+# So many of the most frequent texts are analysed before all others.
+MOST_FREQUENT = 1_000
+
+
 def stored_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
     """What ``write`` has stored for the folder's registry: written on first use and kept below the shared folder.
 
@@ -89,10 +93,17 @@ def most_asked(spark: SparkSession, folder: str, form: str | None = None) -> Dat
     queries = read_queries(spark, folder).where(F.col("text").isNotNull())
     if form is not None:
         queries = queries.where(F.col("text").rlike(QUERY_FORMS[form]))
+    checkpoint_root(spark)
     counts = queries.groupBy("text").agg(F.count(F.lit(1)).alias("n"))
-    analysable = S.query_plans(counts.select("text")).select("text")
-    return (counts.join(analysable, "text", "left_semi")
-            .orderBy(F.col("n").desc(), F.col("text").asc()).limit(1).select("text"))
+    order = [F.col("n").desc(), F.col("text").asc()]
+
+    def first_of(texts: DataFrame) -> DataFrame:
+        analysable = S.query_plans(texts.select("text")).select("text")
+        return texts.join(analysable, "text", "left_semi").orderBy(*order).limit(1).select("text").checkpoint()
+
+    # Nearly always one of the most frequent texts has a lexeme, so the others need no analysis.
+    found = first_of(counts.orderBy(*order).limit(MOST_FREQUENT).checkpoint())
+    return first_of(counts) if found.isEmpty() else found
 
 
 def _query(spark, folder, q, form):

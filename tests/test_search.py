@@ -184,3 +184,14 @@ def test_search_in_regions_makes_no_postings(spark, data_dir, monkeypatch):
     monkeypatch.setattr(S.SearchIndex, "build", refuse)
     found = search.search_in_regions_job(spark, folder, text, codes).select("objectid", "hier_id").collect()
     assert sorted(map(str, found)) == sorted(map(str, everywhere)) != []
+
+
+def test_most_asked_text_is_found_beyond_the_first_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "MOST_FREQUENT", 2)
+    analysed, plans = [], S.query_plans
+    monkeypatch.setattr(S, "query_plans", lambda texts, *a, **k: (analysed.append(texts.count()), plans(texts, *a, **k))[1])
+    for name, texts, want, sizes in (("a", ["д."] * 3 + ["Ленина"] * 2 + ["Садовая", "5"], "Ленина", [2]), ("b", ["д."] * 3 + ["ул."] * 2 + ["Садовая", "5"], "5", [2, 4])):
+        spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "query_id long, text string").write.parquet(f"{scratch}/{name}/address_queries.parquet")
+        analysed.clear()
+        assert search.most_asked(spark, f"{scratch}/{name}").first().text == want
+        assert analysed == sizes
