@@ -18,6 +18,7 @@ from gazet.operators import registry as R
 from gazet.schemas import KIND_ORDER, ENTITY_KINDS, TABLES
 from gazet.session import checkpoint_root
 from gazet.sources.tables import Registry
+from gazet.sources.store import staged
 
 # Tables checked for repeated loads, in the order they are reported.
 LOADED_TABLES = ("object", "house", "apartment", "room", "item_adm")
@@ -111,12 +112,15 @@ def path_consistency(hierarchy: DataFrame) -> DataFrame:
 def region_summary(docs: DataFrame) -> DataFrame:
     """Per region: documents, active ones, empty addresses, distinct objects and lexemes."""
     base = docs.groupBy("regioncode").agg(
+    # Written once, as documents cost far more to make than to read for each of the two counts.
+    docs = staged(docs.select("regioncode", F.col("struct.isactive").alias("active"), (F.col("fulladdress") == "").alias("empty"),
+                              F.col("struct.objectid").alias("objectid"), F.col("fts.lexeme").alias("lexemes")), "region-summary")
         F.count(F.lit(1)).alias("docs"),
-        F.count(F.when(F.col("struct.isactive"), 1)).alias("active"),
-        F.count(F.when(F.col("fulladdress") == "", 1)).alias("empty_address"),
-        F.countDistinct("struct.objectid").alias("objects"),
+        F.count_if("active").alias("active"),
+        F.count_if("empty").alias("empty_address"),
+        F.countDistinct("objectid").alias("objects"),
     )
-    lex = (docs.select("regioncode", F.explode("fts.lexeme").alias("lexeme")).distinct()
+    lex = (docs.select("regioncode", F.explode("lexemes").alias("lexeme")).distinct()
            .groupBy("regioncode").agg(F.count(F.lit(1)).alias("lexemes")))
     return base.join(lex, "regioncode", "left").select(
         "regioncode", *[F.col(c).cast("bigint").alias(c) for c in ("docs", "active", "empty_address", "objects")],

@@ -39,3 +39,18 @@ def test_frequent_summary_is_bounded_per_partition(spark):
     got = {r.lexeme: r.est_docs for r in U.approx_lexeme_frequency(docs, phi=0.2, error=0.01).collect()}
     assert set(got) == {"hot"}
     assert 3000 - 0.01 * 3000 <= got["hot"] <= 3000
+
+
+def test_region_summary_makes_documents_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            made.add(len(b))
+            yield b
+
+    schema = "regioncode string, fulladdress string, struct struct<isactive:boolean,objectid:bigint>, fts array<struct<lexeme:string,positions:array<int>>>"
+    rows = [("05", "a", (True, 1), [("a", [1]), ("b", [2])]), ("05", "", (False, 1), []), ("05", "b", (None, 2), [("b", [1])]), ("77", "c", (True, 3), [])]
+    docs = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    assert {tuple(r) for r in U.region_summary(docs).collect()} == {("05", 3, 1, 1, 2, 2), ("77", 1, 1, 0, 1, 0)}
+    assert made.value == len(rows)
