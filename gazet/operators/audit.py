@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +18,8 @@ from pyspark.sql import types as T
 from gazet.operators import registry as R
 from gazet.schemas import KIND_ORDER, ENTITY_KINDS, TABLES
 from gazet.session import checkpoint_root
-from gazet.sources.tables import Registry
 from gazet.sources.store import staged
+from gazet.sources.tables import Registry
 
 # Tables checked for repeated loads, in the order they are reported.
 LOADED_TABLES = ("object", "house", "apartment", "room", "item_adm")
@@ -111,10 +112,10 @@ def path_consistency(hierarchy: DataFrame) -> DataFrame:
 
 def region_summary(docs: DataFrame) -> DataFrame:
     """Per region: documents, active ones, empty addresses, distinct objects and lexemes."""
-    base = docs.groupBy("regioncode").agg(
     # Written once, as documents cost far more to make than to read for each of the two counts.
     docs = staged(docs.select("regioncode", F.col("struct.isactive").alias("active"), (F.col("fulladdress") == "").alias("empty"),
                               F.col("struct.objectid").alias("objectid"), F.col("fts.lexeme").alias("lexemes")), "region-summary")
+    base = docs.groupBy("regioncode").agg(
         F.count(F.lit(1)).alias("docs"),
         F.count_if("active").alias("active"),
         F.count_if("empty").alias("empty_address"),
@@ -158,6 +159,13 @@ FREQUENT_SCHEMA = T.StructType([
 ])
 
 
+def _summary_rows(lexemes: list[str], counts: list[int], n_docs: int) -> pa.RecordBatch:
+    """Counters, and a row without lexeme that holds the number of documents."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([*lexemes, None], pa.string()), pa.array([*counts, 0], pa.int64()), pa.array([0] * len(lexemes) + [n_docs], pa.int64())],
+        names=["lexeme", "count", "n_docs"])
+
+
 def _frequent_summary(error: float):
     """Per-partition Misra-Gries summary, scaled so its error stays below ``error`` per document.
 
@@ -172,12 +180,13 @@ def _frequent_summary(error: float):
         counts: dict[str, int] = {}
         n_docs = 0
         for b in batches:
-            n_docs += len(b)
-            for lex in b["lexemes"]:
-                for x in lex:
-                    counts[x] = counts.get(x, 0) + 1
+            n_docs += b.num_rows
+            # Arrow counts a batch, so Python sees each of its lexemes once.
+            found = b.column(0).flatten().value_counts()
+            for x, n in zip(found.field("values").to_pylist(), found.field("counts").to_pylist()):
+                counts[x] = counts.get(x, 0) + n
         if not counts:
-            yield pd.DataFrame({"lexeme": [None], "count": [0], "n_docs": [n_docs]})
+            yield _summary_rows([], [], n_docs)
             return
         s = pd.Series(counts)
         total = int(s.sum())
@@ -185,9 +194,7 @@ def _frequent_summary(error: float):
         if len(s) > k:
             cut = int(s.nlargest(k + 1).iloc[-1])
             s = s[s > cut] - cut
-        yield pd.DataFrame({"lexeme": list(s.index) + [None],
-                            "count": list(s.astype("int64")) + [0],
-                            "n_docs": [0] * len(s) + [n_docs]})
+        yield _summary_rows(list(s.index), s.tolist(), n_docs)
 
     return run
 
@@ -199,7 +206,7 @@ def approx_lexeme_frequency(docs: DataFrame, phi: float = 0.001, error: float =
     at most ``error`` times the number of documents, so every lexeme at or
     above ``phi`` is reported and none below ``phi - error``.
     """
-    summaries = docs.select(F.col("fts.lexeme").alias("lexemes")).mapInPandas(
+    summaries = docs.select(F.col("fts.lexeme").alias("lexemes")).mapInArrow(
         _frequent_summary(error), FREQUENT_SCHEMA)
     merged = summaries.groupBy("lexeme").agg(F.sum("count").alias("est_docs"), F.sum("n_docs").alias("n"))
     checkpoint_root(docs.sparkSession)

@@ -1,5 +1,6 @@
 """Estimates against exact counts: distinct objects per region and frequent lexemes."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gazet.operators import audit as U
@@ -54,3 +55,9 @@ def test_region_summary_makes_documents_once(spark):
     docs = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
     assert {tuple(r) for r in U.region_summary(docs).collect()} == {("05", 3, 1, 1, 2, 2), ("77", 1, 1, 0, 1, 0)}
     assert made.value == len(rows)
+
+
+def test_frequent_summary_counts_whole_batches():
+    batches = [pa.RecordBatch.from_arrays([pa.array([["a", "b"], ["a"], []], pa.list_(pa.string()))], names=["lexemes"])] * 2
+    found = [tuple(r.values()) for b in U._frequent_summary(0.1)(iter(batches)) for r in b.to_pylist()]
+    assert sorted(found, key=str) == [("a", 4, 0), ("b", 2, 0), (None, 0, 6)]
