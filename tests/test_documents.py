@@ -1,6 +1,7 @@
 """Search documents of hand-made registry rows."""
 
 from gazet.operators import documents
+from gazet.plans import updates
 from gazet.sources.tables import Registry
 
 
@@ -17,3 +18,14 @@ def test_texts_of_a_shared_path_are_made_once(spark, write_registry, scratch, mo
         1: ("дом 7", [("7", [1])]), 2: ("", []), 6: ("дом 7, кв 6", [("6", [2]), ("7", [1])]), 7: ("дом 7, кв 7", [("7", [1, 2])]),
         8: ("дом 7, кв 8", [("7", [1]), ("8", [2])]), 9: ("дом 7, кв 9", [("7", [1]), ("9", [2])])}
     assert shared == [2]  # the house, and the empty path above it
+
+
+def test_refresh_carries_only_what_documents_are_made_of(spark, write_registry, scratch):
+    house = {"objectid": 5, "housetype": 1}
+    base = Registry.from_folder(spark, write_registry(
+        f"{scratch}/base", housetype=[{"name": "Дом"}], house=[house | {"housenum": "7"}],
+        item_adm=[{"id_": 1, "objectid": 5, "path": [5]}, {"id_": 2, "objectid": 6, "path": [6]}]))
+    newer = write_registry(f"{scratch}/new", house=[house | {"id_": 2, "housenum": "8"}])
+    refreshed, rows = updates.refreshed_documents(base, base.replace(house=base.house.unionByName(Registry.from_folder(spark, newer).house)))
+    assert [(r.old_fulladdress, r.fulladdress) for r in refreshed.collect()] == [("дом 7", "дом 8")]
+    assert rows.columns == [*documents.DOC_KEY, "_rid"] and rows.count() == 2
